@@ -1,0 +1,22 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a side may have to be broadcast. The sides passed here are
+# model-sized tables (itemsets, candidate sets, per-room summaries); above this
+# bound the join falls back to a shuffle join that AQE may still convert.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Return ``small`` with a broadcast hint if it holds at most ``max_rows`` rows.
+
+    Counting runs one job over ``small``; callers cache it first when it is
+    reused. A side over the bound is returned unhinted, so Spark shuffles both
+    sides instead of shipping an unbounded table to every executor.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
