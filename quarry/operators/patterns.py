@@ -114,9 +114,8 @@ def extend_itemsets(itemsets: DataFrame, k: int) -> DataFrame:
 
 def _prune_to_frequent(baskets: DataFrame, singles: DataFrame) -> DataFrame:
     """Remove infrequent items from every basket."""
-    vocab = [r["item"] for r in singles.select("item").collect()] if (
-        singles.limit(LITERAL_VOCABULARY_MAX + 1).count() <= LITERAL_VOCABULARY_MAX
-    ) else None
+    head = [r["item"] for r in singles.select("item").limit(LITERAL_VOCABULARY_MAX + 1).collect()]
+    vocab = head if len(head) <= LITERAL_VOCABULARY_MAX else None
     if vocab is not None:
         lit = F.array(*[F.lit(v) for v in sorted(vocab)]) if vocab else F.array().cast("array<string>")
         return baskets.select(F.array_sort(F.array_intersect("items", lit)).alias("items"))
@@ -144,7 +143,9 @@ def frequent_itemsets(
     Returns ``items ARRAY<STRING>, size INT, freq BIGINT, support DOUBLE``.
     """
     spark = baskets.sparkSession
-    b = baskets.select(clean_items(F.col(items_col)).alias("items"))
+    b = baskets.select(clean_items(F.col(items_col)).alias("items")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     n = b.count() if n_baskets is None else n_baskets
     schema = "items array<string>, size int, freq bigint, support double"
     if n == 0 or max_size < 1:

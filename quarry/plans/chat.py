@@ -12,10 +12,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import audience, extract
+from quarry.operators import audience, extract, patterns
 from quarry.session import work_dir
-from quarry.sources.tables import read_table
 from quarry.sources.chat_table import read_chat_table, write_partitions
+from quarry.sources.tables import read_table
 
 PAYLOAD_COLUMNS = ["room_id", "received_at", "seq", "payload"]
 
@@ -135,3 +135,30 @@ def viewer_count_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct senders; repeated payloads need no de-duplicating shuffle."""
     msgs = extract.chat_messages(payloads(spark, root), dedupe=False)
     return audience.viewer_count_approx(msgs)
+
+
+# Character-set job: support 0.5% for single characters, halved at each
+# larger size, sets of up to four characters, the top 20 per size.
+CHAR_MIN_SUPPORT = 0.005
+CHAR_DECAY = 0.5
+CHAR_MAX_SIZE = 4
+CHAR_TOP = 20
+CHAR_MIN_CONFIDENCE = 1.0
+
+
+def character_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    """All frequent character sets of chat messages under the halving threshold."""
+    baskets = patterns.baskets_from_text(chat(spark, root), "content")
+    return patterns.frequent_itemsets(
+        baskets, CHAR_MIN_SUPPORT, CHAR_MAX_SIZE, decay=CHAR_DECAY
+    )
+
+
+def hot_characters(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most frequent character sets of each size (1 to 4)."""
+    return patterns.top_itemsets(character_itemsets(spark, root), CHAR_TOP)
+
+
+def hot_character_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Character rules that always hold (confidence 1) over all frequent sets."""
+    return patterns.association_rules(character_itemsets(spark, root), CHAR_MIN_CONFIDENCE)

@@ -33,14 +33,17 @@ def write_partitions(
 ) -> None:
     """Write ``df`` partitioned by room and day; overwrite replaces only written partitions.
 
-    Rows are clustered by partition key and ``seq`` within each task, so a
-    partition's file lists rows in ``seq`` order and each task opens one
-    writer at a time.
+    A rebalance on the partition keys sends each room-day to few tasks (so
+    few files per partition), while adaptive execution splits a hot room-day
+    over several tasks and merges small ones. Rows are sorted by key and
+    ``seq`` within each task, so files list rows in ``seq`` order and each
+    task keeps one writer open at a time.
     """
     keys = list(partition_by)
     order = [*keys, "seq"] if "seq" in df.columns else keys
     (
-        df.sortWithinPartitions(*order)
+        df.hint("rebalance", *keys)
+        .sortWithinPartitions(*order)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
