@@ -157,7 +157,7 @@ def element_text(df: DataFrame, col: str, tag: str = "a", css_class: str = "zb-n
 
     token = rf"(^|\s){css_class}(\s|$)"
     hits = F.filter(elements, lambda e: class_value(e).rlike(token))
-    first = F.element_at(hits, 1)
+    first = F.try_element_at(hits, F.lit(1))
     inner = F.regexp_extract(first, rf"(?is)^<{tag}(?:\s[^>]*)?>(.*)</{tag}\s*>$", 1)
     text = F.regexp_replace(inner, r"<[^>]*>", "")
     decoded = F.when(text.contains("&"), _unescape_html(text)).otherwise(text)

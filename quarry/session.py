@@ -28,11 +28,9 @@ def work_dir(spark: SparkSession) -> str:
     Outputs that must outlive an executor (tables, checkpoints, models) go
     there, so every executor of a cluster can reach them.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder shared by the cluster"
