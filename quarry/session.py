@@ -50,3 +50,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet under a fresh folder of the work folder and read it back.
+
+    Iterative jobs use this to cut lineage each round: the result's plan is
+    a plain file scan whose size estimate comes from the written files, so
+    planning cost does not grow with the number of rounds, and a lost
+    executor only recomputes the current round. Returns the DataFrame and
+    the folder, which the caller removes (``remove_own_output``) once the
+    next round no longer needs it.
+    """
+    spark = df.sparkSession
+    path = new_output_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created with ``new_output_path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
