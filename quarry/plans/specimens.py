@@ -236,3 +236,29 @@ def specimen_som_assign(spark: SparkSession, root: str) -> DataFrame:
     """Each specimen's winning unit (largest dot product) on the fitted map."""
     pts, model = _som(spark, root)
     return pts.select("specimen_id", model.winner(F.col("x")).alias("unit"))
+
+
+# Reference SQL (DuckDB): each of the four positions rescaled to [0, 1].
+SPECIMEN_MINMAX_SQL = """
+WITH r AS (SELECT specimen_id, species, features FROM specimens WHERE features IS NOT NULL),
+b AS (SELECT min(features[1]) AS l1, max(features[1]) AS h1, min(features[2]) AS l2, max(features[2]) AS h2,
+             min(features[3]) AS l3, max(features[3]) AS h3, min(features[4]) AS l4, max(features[4]) AS h4
+      FROM r)
+SELECT specimen_id, species,
+       [CASE WHEN h1 = l1 THEN 0.0 ELSE (features[1] - l1) / (h1 - l1) END,
+        CASE WHEN h2 = l2 THEN 0.0 ELSE (features[2] - l2) / (h2 - l2) END,
+        CASE WHEN h3 = l3 THEN 0.0 ELSE (features[3] - l3) / (h3 - l3) END,
+        CASE WHEN h4 = l4 THEN 0.0 ELSE (features[4] - l4) / (h4 - l4) END] AS scaled
+FROM r, b
+"""
+
+# Reference SQL (DuckDB): set a (x < 5.8) as labelled, set b with flipped labels.
+FLIPPED_UNION_SQL = """
+WITH p AS (
+  SELECT specimen_id, features[1] AS x, features[2] AS y, CAST(species = 1 AS INTEGER) AS label
+  FROM specimens WHERE features IS NOT NULL AND species IS NOT NULL
+)
+SELECT specimen_id, 'a' AS source, x, y, label FROM p WHERE x < 5.8
+UNION ALL
+SELECT specimen_id, 'b' AS source, x, y, 1 - label FROM p WHERE NOT (x < 5.8)
+"""
