@@ -83,3 +83,45 @@ DIGIT_ONE_HOT_SQL = """
 SELECT image_id, list_transform(range(10), lambda i: CASE WHEN i = digit THEN 1 ELSE 0 END)::INTEGER[] AS one_hot
 FROM digit_images
 """
+
+
+CNN_STEPS = 600
+CNN_BATCH = 200
+CNN_RATE = 0.5
+_trained: dict[tuple[str, str], object] = {}
+
+
+def _train_cnn(spark: SparkSession, root: str):
+    """Train once per session and table folder; the weights are saved to the work folder."""
+    from quarry.operators import cnn
+    from quarry.session import new_output_path
+
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _trained:
+        eval_ids = features.head_rows(images(spark, root, ("image_id",)), "image_id", EVAL_ROWS).select("image_id")
+        train_images = images(spark, root).join(eval_ids, "image_id", "left_anti")
+        result = cnn.train(train_images, steps=CNN_STEPS, batch=CNN_BATCH, rate=CNN_RATE)
+        weights = [(k, [float(v) for v in result.params[k].ravel()]) for k in cnn.ORDER]
+        spark.createDataFrame(weights, "name string, values array<double>").write.parquet(
+            new_output_path(spark, "digit_cnn_weights")
+        )
+        _trained[key] = result
+    return _trained[key]
+
+
+def digit_cnn(spark: SparkSession, root: str) -> DataFrame:
+    """Scores and predicted digit for each evaluation image from the trained network."""
+    from quarry.operators import cnn
+
+    result = _train_cnn(spark, root)
+    head = digit_eval_head(spark, root)
+    scored = cnn.score(head, result.params)
+    out = head.select("image_id", "digit").join(scored, "image_id").select("image_id", "digit", "scores", "prediction")
+    log.info("CNN evaluation accuracy: %.4f", features.accuracy(out, "digit", "prediction"))
+    return out
+
+
+def digit_cnn_training_log(spark: SparkSession, root: str) -> DataFrame:
+    """Loss and running training accuracy every 50 steps of the network's training."""
+    result = _train_cnn(spark, root)
+    return spark.createDataFrame(result.log_rows, "step int, loss double, running_accuracy double")

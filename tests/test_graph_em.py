@@ -65,3 +65,26 @@ def test_em_fixed_point_and_likelihood(spark):
     assert r.theta_a == pytest.approx(0.722253, abs=1e-5)
     assert r.theta_b == pytest.approx(0.555435, abs=1e-5)
     assert r.rounds > 1
+
+
+def test_cnn_gradient_matches_finite_differences():
+    from quarry.operators import cnn
+
+    rng = np.random.default_rng(0)
+    p = {k: rng.normal(0, 0.2, size=cnn.SHAPES[k]) for k in cnn.ORDER}
+    x = rng.uniform(0, 1, size=(3, 28, 28, 1))
+    y = np.array([1, 4, 7])
+
+    def loss(q):
+        out, _ = cnn.forward(q, x)
+        return ((out - np.eye(10)[y]) ** 2).sum() / 30
+
+    g, _, _ = cnn.gradient(p, x, y, 3)
+    for k in cnn.ORDER:
+        for _ in range(3):
+            idx = tuple(int(rng.integers(0, s)) for s in cnn.SHAPES[k])
+            plus = {kk: v.copy() for kk, v in p.items()}
+            minus = {kk: v.copy() for kk, v in p.items()}
+            plus[k][idx] += 1e-5
+            minus[k][idx] -= 1e-5
+            assert (loss(plus) - loss(minus)) / 2e-5 == pytest.approx(g[k][idx], rel=1e-4, abs=1e-7)
