@@ -42,12 +42,16 @@ def empty_partitions(spark: SparkSession, table: str, room_days: Iterable[tuple[
     )
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        cols = ", ".join(c for c in LOG_COLUMNS if c not in ("room_id", "day"))
+        data_schema = ", ".join(
+            f for f in LOG_TABLE_SCHEMA.split(", ") if not f.startswith(("room_id ", "day "))
+        )
+        spark.createDataFrame([], data_schema).createOrReplaceTempView("quarry_no_rows")
         for room, day in pairs:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (room_id = '{room}', day = DATE '{day}') "
-                f"SELECT {cols} FROM {name} WHERE false"
+                "SELECT * FROM quarry_no_rows"
             )
+        spark.catalog.dropTempView("quarry_no_rows")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
