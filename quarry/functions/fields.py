@@ -7,28 +7,34 @@ value holds a bare ``/``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every complete field: a key at the start or right after '/', then '@=',
-# then a value closed by '/'. A trailing field without its '/' never matches.
-_FIELD = r"(?<=^|/)([^/@]+)@=([^/]*)/"
-
 # A strict integer: optional sign and digits, nothing else.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
-def protocol_fields(payload: Column) -> tuple[Column, Column]:
-    """Parallel arrays of the keys and values of every complete field, in order."""
-    keys = F.regexp_extract_all(payload, F.lit(_FIELD), 1)
-    values = F.regexp_extract_all(payload, F.lit(_FIELD), 2)
-    return keys, values
+def _field_pattern(key: str) -> str:
+    # The key at the payload start or right after '/', then '@=', then a value
+    # closed by '/'; a trailing field without its '/' never matches.
+    return rf"(?:^|/){re.escape(key)}@=([^/]*)/"
+
+
+def field_text(payload: Column, key: str) -> Column:
+    """Value of the first complete field named ``key``; empty when absent.
+
+    Values never hold a bare ``/`` (it is escaped), so a match starting at
+    ``/`` is always a field boundary and the leftmost match is the first
+    occurrence.
+    """
+    return F.regexp_extract(payload, _field_pattern(key), 1)
 
 
-def field_value(keys: Column, values: Column, key: str) -> Column:
-    """Value of the first field named ``key``; null when the key is absent."""
-    pos = F.array_position(keys, key)
-    return F.when(pos > 0, F.element_at(values, pos.cast("int")))
+def field_value(payload: Column, key: str) -> Column:
+    """Value of the first complete field named ``key``; null when absent."""
+    return F.when(payload.rlike(_field_pattern(key)), field_text(payload, key))
 
 
 def strict_int(value: Column, data_type: str = "int") -> Column:

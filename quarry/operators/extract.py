@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.fields import field_value, protocol_fields, strict_int, utc_date
+from quarry.functions.fields import field_text, field_value, strict_int, utc_date
+from quarry.operators.joins import spread
 
 CHAT_COLUMNS = [
     "room_id",
@@ -44,33 +45,25 @@ def chat_messages(payloads: DataFrame, col: str = "payload", dedupe: bool = True
     ``seq`` (a payload delivered twice) gives one row; the filter runs
     before the de-duplicating shuffle, so only messages are shuffled.
     """
-    keys, values = protocol_fields(F.col(col))
-    parsed = payloads.select(
-        "room_id", "seq", "received_at", keys.alias("_k"), values.alias("_v")
-    )
-
-    def fv(key: str):
-        return field_value(F.col("_k"), F.col("_v"), key)
+    p = F.col(col)
 
     def iv(key: str):
-        return F.coalesce(strict_int(fv(key)), F.lit(0))
+        return F.coalesce(strict_int(field_text(p, key)), F.lit(0))
 
-    badge = fv("bnn")
-    msgs = parsed.select(
+    badge = field_text(p, "bnn")
+    msgs = spread(payloads).select(
         "room_id",
         utc_date(F.col("received_at")).alias("day"),
         "seq",
         "received_at",
-        fv("uid").alias("user_id"),
-        fv("nn").alias("nickname"),
+        field_text(p, "uid").alias("user_id"),
+        field_value(p, "nn").alias("nickname"),
         iv("level").alias("level"),
-        fv("txt").alias("content"),
-        F.when(badge.isNull() | (badge == ""), F.lit(NO_BADGE)).otherwise(badge).alias("badge"),
+        field_text(p, "txt").alias("content"),
+        F.when(badge == "", F.lit(NO_BADGE)).otherwise(badge).alias("badge"),
         iv("bl").alias("badge_level"),
         iv("col").alias("color"),
-    ).where(
-        (F.length("content") > 0) & (F.length("user_id") > 0)
-    )
+    ).where((F.length("content") > 0) & (F.length("user_id") > 0))
     if dedupe:
         msgs = msgs.dropDuplicates(["seq"])
     return msgs.select(*CHAT_COLUMNS)
