@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.colors import color_name
 from quarry.operators.extract import NO_BADGE
-from quarry.operators.joins import sized_broadcast
 
 BY = ("room_id", "day")
 
@@ -124,7 +123,8 @@ def leading_badge_holders(holders: DataFrame, leading: DataFrame, by: Sequence[s
     """Holders of the group's leading badge (a semi-join on group and badge)."""
     by = list(by)
     keys = leading.where(F.col("top_badge").isNotNull()).select(*by, F.col("top_badge").alias("badge"))
-    return holders.join(sized_broadcast(keys), [*by, "badge"], "left_semi")
+    # One row per group: adaptive execution broadcasts it when its measured size is small.
+    return holders.join(keys, [*by, "badge"], "left_semi")
 
 
 def audience_report(chat: DataFrame, by: Sequence[str] = BY) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.features import argmax, dot, squared_distance
-from quarry.operators.joins import sized_broadcast
 from quarry.session import materialize, remove_own_output
 
 log = logging.getLogger(__name__)
@@ -52,7 +51,7 @@ def cluster_summary(assigned: DataFrame, features: str, cluster: str = "cluster"
     centres = means.groupBy(cluster).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("j", "mu"))), lambda s: s["mu"]).alias("centre")
     )
-    joined = assigned.select(cluster, features).join(sized_broadcast(centres), cluster)
+    joined = assigned.select(cluster, features).join(F.broadcast(centres), cluster)
     sq = F.aggregate(
         F.zip_with(features, "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v
     )

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def sized_broadcast(
+    small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None
+) -> DataFrame:
     """Return ``small`` with a broadcast hint if it holds at most ``max_rows`` rows.
 
-    Counting runs one job over ``small``; callers cache it first when it is
-    reused. A side over the bound is returned unhinted, so Spark shuffles both
-    sides instead of shipping an unbounded table to every executor.
+    ``known_rows`` is an upper bound the caller already has (a level size, a
+    parameter such as k); without it one counting job runs over ``small``.
+    A side over the bound is returned unhinted, so Spark shuffles both sides
+    instead of shipping an unbounded table to every executor.
     """
-    n = small.limit(max_rows + 1).count()
+    n = known_rows if known_rows is not None else small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 
 

@@ -78,7 +78,7 @@ def _frequent(counts: DataFrame, n: int, thr: float) -> DataFrame:
     return counts.withColumn("support", support).where(F.col("support") >= F.lit(thr))
 
 
-def extend_itemsets(itemsets: DataFrame, k: int) -> DataFrame:
+def extend_itemsets(itemsets: DataFrame, k: int, prev_rows: int | None = None) -> DataFrame:
     """Candidate k-sets: every k-set all of whose (k-1)-subsets are in ``itemsets``.
 
     Two (k-1)-sets sharing their first k-2 items are joined on that prefix
@@ -108,21 +108,23 @@ def extend_itemsets(itemsets: DataFrame, k: int) -> DataFrame:
             )
         ).alias("sub"),
     )
-    present = subsets.join(sized_broadcast(prev.withColumnRenamed("items", "sub")), "sub", "left_semi")
+    present = subsets.join(
+        sized_broadcast(prev.withColumnRenamed("items", "sub"), known_rows=prev_rows), "sub", "left_semi"
+    )
     return present.groupBy("items").count().where(F.col("count") == k).select("items")
 
 
-def _prune_to_frequent(baskets: DataFrame, singles: DataFrame) -> DataFrame:
-    """Remove infrequent items from every basket."""
+def _prune_to_frequent(baskets: DataFrame, singles: DataFrame) -> tuple[DataFrame, int | None]:
+    """Remove infrequent items from every basket; also returns the vocabulary size when small."""
     head = [r["item"] for r in singles.select("item").limit(LITERAL_VOCABULARY_MAX + 1).collect()]
     vocab = head if len(head) <= LITERAL_VOCABULARY_MAX else None
     if vocab is not None:
         lit = F.array(*[F.lit(v) for v in sorted(vocab)]) if vocab else F.array().cast("array<string>")
-        return baskets.select(F.array_sort(F.array_intersect("items", lit)).alias("items"))
+        return baskets.select(F.array_sort(F.array_intersect("items", lit)).alias("items")), len(vocab)
     keyed = baskets.select(F.monotonically_increasing_id().alias("_bid"), "items")
     exploded = keyed.select("_bid", F.explode("items").alias("item"))
     kept = exploded.join(sized_broadcast(singles.select("item")), "item", "left_semi")
-    return kept.groupBy("_bid").agg(F.array_sort(F.collect_list("item")).alias("items")).select("items")
+    return kept.groupBy("_bid").agg(F.array_sort(F.collect_list("item")).alias("items")).select("items"), None
 
 
 def frequent_itemsets(
@@ -164,8 +166,11 @@ def frequent_itemsets(
 
     if max_size >= 2:
         # Weighted baskets: infrequent items removed, identical baskets merged.
+        pruned, len_singles = _prune_to_frequent(b, singles)
+        if len_singles is None:
+            len_singles = singles.count()
         weighted = (
-            _prune_to_frequent(b, singles)
+            pruned
             .where(F.size("items") >= 2)
             .groupBy("items")
             .agg(F.count("*").alias("w"))
@@ -180,7 +185,7 @@ def frequent_itemsets(
             F.array("x").alias("prefix"),
             F.expr("slice(_all, p + 2, size(_all))").alias("rest"),
         ).where(F.size("rest") > 0)
-        frequent_prev = levels[0]
+        frequent_prev, prev_rows = levels[0], len_singles
         for k in range(2, max_size + 1):
             ext = state.select(
                 "w", "prefix", F.posexplode("rest").alias("p", "x"), "rest"
@@ -190,21 +195,25 @@ def frequent_itemsets(
                 F.expr("slice(rest, p + 2, size(rest))").alias("rest"),
             )
             if k >= 3:
-                cands = extend_itemsets(frequent_prev, k).persist(StorageLevel.MEMORY_AND_DISK)
+                # At most prev_rows^2 / 2 candidates: a bound known without a job.
+                cands = extend_itemsets(frequent_prev, k, prev_rows)
                 ext = ext.join(
-                    sized_broadcast(cands.withColumnRenamed("items", "prefix")), "prefix", "left_semi"
+                    sized_broadcast(cands.withColumnRenamed("items", "prefix"), known_rows=prev_rows * prev_rows // 2),
+                    "prefix",
+                    "left_semi",
                 )
             counts = ext.groupBy(F.col("prefix").alias("items")).agg(F.sum("w").alias("freq"))
             level = _frequent(counts, n, _threshold(min_support, decay, k)).select(
                 "items", F.lit(k).alias("size"), "freq", "support"
             ).persist(StorageLevel.MEMORY_AND_DISK)
-            if level.limit(1).count() == 0:
+            level_rows = level.count()
+            if level_rows == 0:
                 break
             levels.append(level)
-            frequent_prev = level
+            frequent_prev, prev_rows = level, level_rows
             if k < max_size:
                 state = ext.where(F.size("rest") > 0).join(
-                    sized_broadcast(level.select(F.col("items").alias("prefix"))),
+                    sized_broadcast(level.select(F.col("items").alias("prefix")), known_rows=level_rows),
                     "prefix",
                     "left_semi",
                 ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -257,7 +266,8 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
         F.expr("filter(items, (x, i) -> ((m >> i) & 1) = 0)").alias("consequent"),
         "support",
     )
-    lhs = sized_broadcast(sets.select(F.col("items").alias("antecedent"), F.col("support").alias("sx")))
+    # The planner broadcasts the itemsets when their (cached, measured) size is small.
+    lhs = sets.select(F.col("items").alias("antecedent"), F.col("support").alias("sx"))
     rules = splits.join(lhs, "antecedent").select(
         "antecedent", "consequent", "support", (F.col("support") / F.col("sx")).alias("confidence")
     )
@@ -290,6 +300,6 @@ def frequent_itemsets_seeded(
     """
     vocab = seeds.select(F.col("items")[0].alias("item"))
     restricted = baskets.select(clean_items(F.col("items")).alias("items"))
-    restricted = _prune_to_frequent(restricted, vocab)
+    restricted, _ = _prune_to_frequent(restricted, vocab)
     mined = frequent_itemsets(restricted, min_support, max_size, n_baskets=n_baskets)
     return seeds.select("items", "size", "freq", "support").unionByName(mined.where(F.col("size") >= 2))

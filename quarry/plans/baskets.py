@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import patterns
-from quarry.operators.joins import sized_broadcast
 from quarry.sources.tables import read_table
 
 # Thresholds of the brand job (which brands are bought together).
@@ -28,8 +27,9 @@ def brand_baskets(spark: SparkSession, root: str) -> DataFrame:
     """One basket per order: the distinct brands of the parts on its lines.
 
     Orders whose lines match no brand keep an empty basket (left join), so
-    they count in the support denominator. The part table is broadcast only
-    when its size is within the checked bound.
+    they count in the support denominator. Spark broadcasts the two-column
+    part projection only when its estimated size is under the broadcast
+    threshold, and shuffles both sides otherwise.
     """
     lines = read_table(spark, root, "lineitem", ["l_orderkey", "l_partkey"]).where(
         F.col("l_orderkey").isNotNull()
@@ -37,7 +37,7 @@ def brand_baskets(spark: SparkSession, root: str) -> DataFrame:
     parts = read_table(spark, root, "part", ["p_partkey", "p_brand"]).where(
         F.col("p_brand").isNotNull()
     )
-    pairs = lines.join(sized_broadcast(parts), lines.l_partkey == parts.p_partkey, "left")
+    pairs = lines.join(parts, lines.l_partkey == parts.p_partkey, "left")
     return patterns.baskets_from_pairs(pairs, "l_orderkey", "p_brand")
 
 
