@@ -78,55 +78,61 @@ def pagerank(
     tol: float = 1e-8,
     max_iter: int = 1000,
     id_col: str = "id",
-    rounds_per_job: int = 10,
+    write_every: int = 10,
 ) -> PageRankResult:
     """Unnormalized PageRank: ``r <- (1 - d) + d * sum_u P(u, v) r(u)`` from all ones.
 
     Dead ends pass nothing on, so ranks need not sum to the vertex count.
-    Rounds run in batches of ``rounds_per_job`` inside one plan; after each
-    batch the ranks are written to the work folder and read back (constant
-    lineage and planning cost; a lost executor recomputes one batch) and the
-    Euclidean norm of the last round's change is tested against ``tol``.
-    Iteration stops at the first batch whose last change is below ``tol``
-    (the extra rounds of that batch only move closer to the fixed point) or
-    after ``max_iter`` rounds.
+    A round is one shuffle: every link sends ``share * rank`` to its target,
+    every vertex sends its old rank to itself, and one ``groupBy`` on the
+    vertex sums the messages (partial aggregation first, so a hub receiving
+    many links gets one row per map task). The round's ranks are cached and
+    its change (Euclidean norm) computed in the same job; every
+    ``write_every`` rounds the ranks are written to the work folder and read
+    back, which bounds lineage and planning cost and means a lost executor
+    recomputes at most that many rounds. Stops at the first round whose
+    change is below ``tol``, or after ``max_iter`` rounds.
     """
     spark = vertices.sparkSession
-    trans = transition_weights(edges).select("src", "dst", "share").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    verts = vertices.select(F.col(id_col).alias("id")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-
-    def step(ranks: DataFrame) -> DataFrame:
-        contrib = (
-            trans.join(ranks.withColumnRenamed("id", "src"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("share") * F.col("rank")).alias("_in"))
-        )
-        return verts.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")
-        )
-
-    ranks = verts.select("id", F.lit(1.0).alias("rank"))
-    previous = None
+    trans = transition_weights(edges).select("src", "dst", "share")
+    trans = trans.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    verts = vertices.select(F.col(id_col).alias("id")).distinct()
+    ranks, path = materialize(verts.select("id", F.lit(1.0).alias("rank")), "pagerank_round")
+    written = [path]
+    cached = []
     rounds, change = 0, float("inf")
     while rounds < max_iter:
-        n = min(rounds_per_job, max_iter - rounds)
-        cur = ranks
-        for _ in range(n):
-            before, cur = cur, step(cur)
-        new = cur.join(before.withColumnRenamed("rank", "_old"), "id").withColumn(
-            "_d2", F.pow(F.col("rank") - F.col("_old"), 2)
+        sent = trans.join(ranks.withColumnRenamed("id", "src"), "src").select(
+            F.col("dst").alias("id"), (F.col("share") * F.col("rank")).alias("_in"), F.lit(None).cast("double").alias("_old")
+        )
+        own = ranks.select("id", F.lit(0.0).alias("_in"), F.col("rank").alias("_old"))
+        new = (
+            sent.unionByName(own)
+            .groupBy("id")
+            .agg(F.sum("_in").alias("_in"), F.max("_old").alias("_old"))
+            .where(F.col("_old").isNotNull())
+            .select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")).alias("rank"), "_old")
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        new, path = materialize(new.select("id", "rank", "_d2"), "pagerank_round")
-        if previous is not None:
-            remove_own_output(spark, previous)
-        previous = path
-        change = float(new.agg(F.sum("_d2")).first()[0] or 0.0) ** 0.5
+        change = float(new.agg(F.sum(F.pow(F.col("rank") - F.col("_old"), 2))).first()[0] or 0.0) ** 0.5
+        rounds += 1
+        cached.append(new)
         ranks = new.select("id", "rank")
-        rounds += n
-        if change < tol:
+        if change < tol or rounds >= max_iter:
             break
+        if rounds % write_every == 0:
+            ranks, path = materialize(ranks, "pagerank_round")
+            for df in cached:
+                df.unpersist()
+            cached = []
+            for old in written:
+                remove_own_output(spark, old)
+            written = [path]
+    ranks, path = materialize(ranks, "pagerank_round")
+    for df in cached:
+        df.unpersist()
+    for old in written:
+        remove_own_output(spark, old)
     log.info("pagerank: %d rounds, final change %.3g", rounds, change)
     trans.unpersist()
     return PageRankResult(ranks=ranks, rounds=rounds, change=change)

@@ -73,6 +73,31 @@ def keyword_rules(spark: SparkSession, root: str) -> DataFrame:
     return patterns.association_rules(keyword_itemsets(spark, root), TAG_MIN_CONFIDENCE)
 
 
+def keyword_itemsets_seeded(spark: SparkSession, root: str) -> DataFrame:
+    """Tag sets up to three, mined from single tags whose supports count rows.
+
+    This is how the original keyword job seeds its miner: single tags are
+    counted over the rows of the tag table (so a repeated pair counts twice
+    for its tag), kept at support 0.05, and passed in as the first level;
+    larger sets are then mined over baskets restricted to those tags.
+    """
+    pairs = read_table(spark, root, "project_tags", ["project_id", "tag_name"])
+    n = patterns.basket_count(pairs, "project_id")
+    rows = pairs.where(F.col("project_id").isNotNull() & F.col("tag_name").isNotNull())
+    seeds = (
+        rows.groupBy("tag_name").agg(F.count("*").alias("freq"))
+        .select(
+            F.array("tag_name").alias("items"),
+            F.lit(1).alias("size"),
+            F.col("freq").cast("bigint").alias("freq"),
+            (F.col("freq").cast("double") / F.lit(float(max(n, 1)))).alias("support"),
+        )
+        .where(F.col("support") >= F.lit(TAG_MIN_SUPPORT))
+    )
+    baskets = tag_baskets(spark, root)
+    return patterns.frequent_itemsets_seeded(baskets, seeds, TAG_MIN_SUPPORT, TAG_MAX_SIZE, n)
+
+
 def tag_triple_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Three-tag sets whose three pairs are all frequent: the level-3 candidates."""
     pairs = patterns.frequent_itemsets(tag_baskets(spark, root), TAG_MIN_SUPPORT, 2)
