@@ -78,61 +78,50 @@ def pagerank(
     tol: float = 1e-8,
     max_iter: int = 1000,
     id_col: str = "id",
-    write_every: int = 10,
 ) -> PageRankResult:
     """Unnormalized PageRank: ``r <- (1 - d) + d * sum_u P(u, v) r(u)`` from all ones.
 
     Dead ends pass nothing on, so ranks need not sum to the vertex count.
-    A round is one shuffle: every link sends ``share * rank`` to its target,
-    every vertex sends its old rank to itself, and one ``groupBy`` on the
-    vertex sums the messages (partial aggregation first, so a hub receiving
-    many links gets one row per map task). The round's ranks are cached and
-    its change (Euclidean norm) computed in the same job; every
-    ``write_every`` rounds the ranks are written to the work folder and read
-    back, which bounds lineage and planning cost and means a lost executor
-    recomputes at most that many rounds. Stops at the first round whose
-    change is below ``tol``, or after ``max_iter`` rounds.
+    The transition table gets one extra self-row per vertex (share 0, flagged
+    ``_own``) and is partitioned by ``src`` and cached once. A round is then a
+    single join of the ranks to that table and one ``groupBy`` on the target:
+    every link sends ``share * rank`` and every self-row carries the old rank,
+    so the new rank and its squared change come out of the same aggregation
+    (partial aggregation first, so a hub receiving many links gets one row per
+    map task). Each round's ranks are written to the work folder and read
+    back: the plan of every round is one join over a file scan, a lost
+    executor recomputes one round, and the change is a one-column scan of the
+    written files. Stops at the first round whose change (Euclidean norm) is
+    below ``tol``, or after ``max_iter`` rounds.
     """
     spark = vertices.sparkSession
-    trans = transition_weights(edges).select("src", "dst", "share")
-    trans = trans.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     verts = vertices.select(F.col(id_col).alias("id")).distinct()
-    ranks, path = materialize(verts.select("id", F.lit(1.0).alias("rank")), "pagerank_round")
-    written = [path]
-    cached = []
+    links = transition_weights(edges).select("src", "dst", "share", F.lit(False).alias("_own"))
+    selfs = verts.select(
+        F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("_own")
+    )
+    trans = links.unionByName(selfs).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    ranks, previous = materialize(verts.select("id", F.lit(1.0).alias("rank")), "pagerank_round")
     rounds, change = 0, float("inf")
     while rounds < max_iter:
-        sent = trans.join(ranks.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), (F.col("share") * F.col("rank")).alias("_in"), F.lit(None).cast("double").alias("_old")
-        )
-        own = ranks.select("id", F.lit(0.0).alias("_in"), F.col("rank").alias("_old"))
         new = (
-            sent.unionByName(own)
-            .groupBy("id")
-            .agg(F.sum("_in").alias("_in"), F.max("_old").alias("_old"))
-            .where(F.col("_old").isNotNull())
+            trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(
+                F.sum(F.col("share") * F.col("rank")).alias("_in"),
+                F.max(F.when(F.col("_own"), F.col("rank"))).alias("_old"),
+            )
             .select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")).alias("rank"), "_old")
-            .persist(StorageLevel.MEMORY_AND_DISK)
+            .select("id", "rank", F.pow(F.col("rank") - F.col("_old"), 2).alias("_d2"))
         )
-        change = float(new.agg(F.sum(F.pow(F.col("rank") - F.col("_old"), 2))).first()[0] or 0.0) ** 0.5
+        ranks, path = materialize(new, "pagerank_round")
+        remove_own_output(spark, previous)
+        previous = path
+        change = float(ranks.agg(F.sum("_d2")).first()[0] or 0.0) ** 0.5
         rounds += 1
-        cached.append(new)
-        ranks = new.select("id", "rank")
-        if change < tol or rounds >= max_iter:
+        if change < tol:
             break
-        if rounds % write_every == 0:
-            ranks, path = materialize(ranks, "pagerank_round")
-            for df in cached:
-                df.unpersist()
-            cached = []
-            for old in written:
-                remove_own_output(spark, old)
-            written = [path]
-    ranks, path = materialize(ranks, "pagerank_round")
-    for df in cached:
-        df.unpersist()
-    for old in written:
-        remove_own_output(spark, old)
+    ranks = ranks.select("id", "rank")
     log.info("pagerank: %d rounds, final change %.3g", rounds, change)
     trans.unpersist()
     return PageRankResult(ranks=ranks, rounds=rounds, change=change)
