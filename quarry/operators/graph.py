@@ -78,6 +78,7 @@ def pagerank(
     tol: float = 1e-8,
     max_iter: int = 1000,
     id_col: str = "id",
+    rounds_per_job: int = 10,
 ) -> PageRankResult:
     """Unnormalized PageRank: ``r <- (1 - d) + d * sum_u P(u, v) r(u)`` from all ones.
 
@@ -88,11 +89,14 @@ def pagerank(
     every link sends ``share * rank`` and every self-row carries the old rank,
     so the new rank and its squared change come out of the same aggregation
     (partial aggregation first, so a hub receiving many links gets one row per
-    map task). Each round's ranks are written to the work folder and read
-    back: the plan of every round is one join over a file scan, a lost
-    executor recomputes one round, and the change is a one-column scan of the
-    written files. Stops at the first round whose change (Euclidean norm) is
-    below ``tol``, or after ``max_iter`` rounds.
+    map task). Each round reads the previous round once, so a plan of
+    ``rounds_per_job`` rounds grows linearly; it is written to the work folder
+    and read back, which keeps lineage and planning cost flat and means a
+    lost executor recomputes at most one batch. The change (Euclidean norm)
+    of each batch's last round is a one-column scan of the written files;
+    iteration stops at the first batch whose last change is below ``tol``
+    (the batch's extra rounds only move closer to the fixed point) or after
+    ``max_iter`` rounds.
     """
     spark = vertices.sparkSession
     verts = vertices.select(F.col(id_col).alias("id")).distinct()
@@ -101,10 +105,9 @@ def pagerank(
         F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("_own")
     )
     trans = links.unionByName(selfs).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    ranks, previous = materialize(verts.select("id", F.lit(1.0).alias("rank")), "pagerank_round")
-    rounds, change = 0, float("inf")
-    while rounds < max_iter:
-        new = (
+
+    def step(ranks: DataFrame) -> DataFrame:
+        return (
             trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(
@@ -112,13 +115,21 @@ def pagerank(
                 F.max(F.when(F.col("_own"), F.col("rank"))).alias("_old"),
             )
             .select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")).alias("rank"), "_old")
-            .select("id", "rank", F.pow(F.col("rank") - F.col("_old"), 2).alias("_d2"))
         )
-        ranks, path = materialize(new, "pagerank_round")
+
+    ranks, previous = materialize(verts.select("id", F.lit(1.0).alias("rank")), "pagerank_round")
+    rounds, change = 0, float("inf")
+    while rounds < max_iter:
+        n = min(rounds_per_job, max_iter - rounds)
+        cur = ranks
+        for _ in range(n):
+            cur = step(cur.select("id", "rank"))
+        cur = cur.select("id", "rank", F.pow(F.col("rank") - F.col("_old"), 2).alias("_d2"))
+        ranks, path = materialize(cur, "pagerank_round")
         remove_own_output(spark, previous)
         previous = path
         change = float(ranks.agg(F.sum("_d2")).first()[0] or 0.0) ** 0.5
-        rounds += 1
+        rounds += n
         if change < tol:
             break
     ranks = ranks.select("id", "rank")
