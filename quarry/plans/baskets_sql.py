@@ -100,3 +100,20 @@ hits AS (
 SELECT items, CAST(freq AS BIGINT) AS freq, CAST(freq AS DOUBLE) / n.n AS support FROM hits, n
 """
 )
+
+# Seeded keyword sets: single tags count every non-null (project, tag) row, repeats
+# included; larger sets count projects, as in KEYWORD_ITEMSETS_SQL.
+KEYWORD_ITEMSETS_SEEDED_SQL = (
+    _itemsets(_TAG_PAIRS, _TAG_N, 0.05)
+    + """,
+seeds AS (
+  SELECT [tag_name] AS items, 1 AS size, count(*) AS freq FROM project_tags
+  WHERE project_id IS NOT NULL AND tag_name IS NOT NULL GROUP BY tag_name
+)
+SELECT items, CAST(size AS INTEGER) AS size, CAST(freq AS BIGINT) AS freq,
+       CAST(freq AS DOUBLE) / n.n AS support
+FROM seeds, n WHERE CAST(freq AS DOUBLE) / n.n >= 0.05
+UNION ALL
+SELECT * FROM its WHERE size >= 2
+"""
+)

@@ -4,6 +4,7 @@ the chat table back to pipe-joined text logs.
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Iterable
 
@@ -31,8 +32,9 @@ def empty_partitions(spark: SparkSession, table: str, room_days: Iterable[tuple[
     partition is overwritten statically with an empty result through a
     catalog view of the table.
     """
-    pairs = list(room_days)
-    if not pairs:
+    pairs = iter(room_days)
+    first = next(pairs, None)
+    if first is None:
         return
     name = "quarry_log_table"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -46,7 +48,7 @@ def empty_partitions(spark: SparkSession, table: str, room_days: Iterable[tuple[
             f for f in LOG_TABLE_SCHEMA.split(", ") if not f.startswith(("room_id ", "day "))
         )
         spark.createDataFrame([], data_schema).createOrReplaceTempView("quarry_no_rows")
-        for room, day in pairs:
+        for room, day in itertools.chain([first], pairs):
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (room_id = '{room}', day = DATE '{day}') "
                 "SELECT * FROM quarry_no_rows"
@@ -57,12 +59,14 @@ def empty_partitions(spark: SparkSession, table: str, room_days: Iterable[tuple[
 
 
 def load_chat_logs(spark: SparkSession, lines: DataFrame, table: str,
-                   room_days: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+                   room_days: DataFrame | Iterable[tuple[str, str]] | None = None) -> DataFrame:
     """Load log lines into ``table``, replacing each loaded room-day partition whole.
 
     Lines without exactly seven fields are dropped and counted (logged).
-    ``room_days`` names partitions to clear when they get no kept line.
-    Returns the kept rows as written.
+    ``room_days`` (a DataFrame of ``room_id, day`` or a list of pairs) names
+    partitions whose files were loaded; those that get no kept line are
+    cleared. They are found with an anti-join, so only the partitions to
+    clear reach the driver. Returns the kept rows as written.
     """
     parsed = text_logs.parse_chat_log(lines).persist(StorageLevel.MEMORY_AND_DISK)
     tally = parsed.groupBy((F.col("fields") == 7).alias("ok")).count().collect()
@@ -71,11 +75,13 @@ def load_chat_logs(spark: SparkSession, lines: DataFrame, table: str,
     kept = parsed.where(F.col("fields") == 7).select(*LOG_COLUMNS)
     write_partitions(kept, table)
     if room_days is not None:
-        present = {
-            (r["room_id"], r["day"].isoformat())
-            for r in kept.select("room_id", "day").distinct().collect()
-        }
-        empty_partitions(spark, table, [rd for rd in room_days if rd not in present])
+        if not isinstance(room_days, DataFrame):
+            room_days = spark.createDataFrame(list(room_days), "room_id string, day string")
+        named = room_days.select("room_id", F.col("day").cast("date").alias("day")).distinct()
+        missing = named.join(kept.select("room_id", "day").distinct(), ["room_id", "day"], "left_anti")
+        empty_partitions(
+            spark, table, ((r["room_id"], r["day"].isoformat()) for r in missing.toLocalIterator())
+        )
     parsed.unpersist()
     return read_chat_table(spark, table, LOG_TABLE_SCHEMA).select(*LOG_COLUMNS)
 
@@ -83,12 +89,12 @@ def load_chat_logs(spark: SparkSession, lines: DataFrame, table: str,
 def chat_log_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the stored chat-log lines into a room-day partitioned chat table."""
     lines = read_table(spark, root, "chat_log_lines", ["file_name", "line_no", "line"])
-    named = lines.select("file_name").distinct()
     room, day = text_logs.room_and_day(F.col("file_name"))
-    room_days = [
-        (r["room_id"], r["day"].isoformat())
-        for r in named.select(room.alias("room_id"), day.alias("day")).where("room_id IS NOT NULL AND day IS NOT NULL").collect()
-    ]
+    room_days = (
+        lines.select(room.alias("room_id"), day.alias("day"))
+        .where("room_id IS NOT NULL AND day IS NOT NULL")
+        .distinct()
+    )
     table = chat_plans.table_location(spark, "chat_log", root)
     return load_chat_logs(spark, lines, table, room_days)
 
