@@ -195,16 +195,26 @@ def legacy_level_histogram(profiles: DataFrame, by: Sequence[str] = BY) -> DataF
     ``E``; levels above ``E`` are not counted; no bins when ``E <= lo``.
     """
     by = list(by)
-    levels = profiles.where(F.col("level").isNotNull())
-    bounds = levels.groupBy(*by).agg(F.min("level").alias("lo"), F.max("level").alias("hi")).withColumn(
+    # Senders per level first (partial aggregation), so the bounds join and
+    # the re-binning see one row per level, however many senders a group has.
+    counts = (
+        profiles.where(F.col("level").isNotNull())
+        .groupBy(*by, "level")
+        .agg(F.count("*").alias("n"))
+    )
+    bounds = counts.groupBy(*by).agg(F.min("level").alias("lo"), F.max("level").alias("hi")).withColumn(
         "E", F.when(F.col("hi") % 2 == 0, F.col("hi")).otherwise(F.col("hi") - 1)
     )
     binned = (
-        levels.join(bounds, by)
+        counts.join(bounds, by)
         .where(F.col("level") <= F.col("E"))
-        .select(*by, F.when(F.col("level") == F.col("E"), F.col("E") - 1).otherwise(F.col("level")).alias("bin_start"))
+        .select(
+            *by,
+            F.when(F.col("level") == F.col("E"), F.col("E") - 1).otherwise(F.col("level")).alias("bin_start"),
+            "n",
+        )
         .groupBy(*by, "bin_start")
-        .agg(F.count("*").alias("senders"))
+        .agg(F.sum("n").alias("senders"))
     )
     bins = bounds.where(F.col("E") > F.col("lo")).select(
         *by, F.explode(F.sequence("lo", F.col("E") - 1)).alias("bin_start")
