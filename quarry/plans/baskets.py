@@ -98,6 +98,15 @@ def keyword_itemsets_seeded(spark: SparkSession, root: str) -> DataFrame:
     return patterns.frequent_itemsets_seeded(baskets, seeds, TAG_MIN_SUPPORT, TAG_MAX_SIZE, n)
 
 
+def keyword_rules_seeded(spark: SparkSession, root: str) -> DataFrame:
+    """Tag rules at confidence 0.7 from the seeded tag sets.
+
+    A single-tag antecedent's support counts rows, as the original keyword
+    job's reports did, so these confidences can be compared with old reports.
+    """
+    return patterns.association_rules(keyword_itemsets_seeded(spark, root), TAG_MIN_CONFIDENCE)
+
+
 def tag_triple_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Three-tag sets whose three pairs are all frequent: the level-3 candidates."""
     pairs = patterns.frequent_itemsets(tag_baskets(spark, root), TAG_MIN_SUPPORT, 2)

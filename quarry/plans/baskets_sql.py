@@ -117,3 +117,19 @@ UNION ALL
 SELECT * FROM its WHERE size >= 2
 """
 )
+
+# Rules over the seeded keyword sets: a single-tag antecedent's support counts rows.
+KEYWORD_RULES_SEEDED_SQL = (
+    "WITH seeded AS ("
+    + KEYWORD_ITEMSETS_SEEDED_SQL
+    + """)
+SELECT r.antecedent, r.consequent, r.support, r.support / x.support AS confidence
+FROM (
+  SELECT list_filter(items, lambda x, i: ((m >> (i - 1)) & 1) = 1) AS antecedent,
+         list_filter(items, lambda x, i: ((m >> (i - 1)) & 1) = 0) AS consequent,
+         support
+  FROM seeded, range(1, (1 << size) - 1) t(m) WHERE size >= 2
+) r JOIN seeded x ON x.items = r.antecedent
+WHERE r.support / x.support >= 0.7
+"""
+)
