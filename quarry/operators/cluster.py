@@ -187,19 +187,22 @@ def dbscan(points: DataFrame, id_col: str, features: str, eps: float = 0.1, min_
     )
 
 
-def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Smallest node id of each connected component, for every node.
 
     Each round takes the minimum label over a node's neighbours, then jumps
     every label to its own label (pointer jumping), which roughly halves the
     remaining distance; rounds are written out until no label changes.
+    Labels only decrease, so this ends; a ``max_rounds`` that is reached
+    first raises rather than return unfinished labels.
     """
     spark = nodes.sparkSession
     und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     und = und.persist(StorageLevel.MEMORY_AND_DISK)
     labels = nodes.select("sid", F.col("sid").alias("label"))
     previous = None
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
         neigh = und.join(labels.withColumnRenamed("sid", "b").withColumnRenamed("label", "lb"), "b").groupBy(
             F.col("a").alias("sid")
         ).agg(F.min("lb").alias("m"))
@@ -215,8 +218,11 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> Da
         previous = path
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("sid", "label")
+        rounds += 1
         if changed == 0:
             break
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     und.unpersist()
     return labels
 
