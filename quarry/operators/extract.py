@@ -101,19 +101,22 @@ LISTING_SCHEMA = (
 )
 
 
-def room_listing(listings: DataFrame, col: str = "payload") -> DataFrame:
+def room_listing(listings: DataFrame, col: str = "payload", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per room listed in directory responses.
 
     ``room_id`` is the decimal text whether JSON gives a number or a string;
-    ``file_name`` is ``nickname_roomid.jpg`` with nothing cleaned.
+    ``file_name`` is ``nickname_roomid.jpg`` with nothing cleaned. Columns
+    named in ``keep`` are carried from each response to its rows.
     """
     env = F.from_json(F.col(col), LISTING_SCHEMA)
+    kept = list(keep)
     return (
-        listings.select("listing_id", env.alias("_env"))
+        listings.select("listing_id", *kept, env.alias("_env"))
         .where(F.col("_env.error") == 0)
-        .select("listing_id", F.posexplode("_env.data").alias("position", "_r"))
+        .select("listing_id", *kept, F.posexplode("_env.data").alias("position", "_r"))
         .select(
             "listing_id",
+            *kept,
             F.col("position").cast("int").alias("position"),
             F.col("_r.room_id").alias("room_id"),
             F.col("_r.nickname").alias("nickname"),
