@@ -226,13 +226,16 @@ def legacy_level_histogram(profiles: DataFrame, by: Sequence[str] = BY) -> DataF
     )
 
 
-def viewer_count_approx(chat: DataFrame, by: Sequence[str] = BY, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct senders per group.
-
-    Sketches merge map-side, so no sender list is ever shuffled; repeated
-    rows and row order do not change the estimate.
+def viewer_count_approx(chat: DataFrame, by: Sequence[str] = BY, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct senders per group (DataSketches sketches).
+
+    A sketch keeps small groups as a list of 26-bit hash coupons, so counts
+    up to a few thousand are exact in practice (no register collisions), and
+    switches to 2**lg_config_k registers beyond (relative standard error
+    about 1.04 / sqrt(2**14), under 1%). Sketches merge map-side, so no sender
+    list is ever shuffled; repeated rows and row order do not change the
+    estimate.
     """
     by = list(by)
-    return chat.groupBy(*by).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers_approx")
-    )
+    sketch = F.hll_sketch_agg("user_id", lg_config_k)
+    return chat.groupBy(*by).agg(F.hll_sketch_estimate(sketch).cast("double").alias("viewers_approx"))
