@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import patterns
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_csv_column, read_table
 
 # Thresholds of the brand job (which brands are bought together).
 BRAND_MIN_SUPPORT = 0.003
@@ -131,6 +131,13 @@ def genre_baskets(spark: SparkSession, root: str) -> DataFrame:
     return patterns.baskets_from_delimited(films, "genres", "|")
 
 
+def genre_rules_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Genre rules (support 0.05, up to three genres, confidence 0.7) from a film-list CSV export."""
+    baskets = patterns.baskets_from_delimited(read_csv_column(spark, path, "genres"), "genres", "|")
+    itemsets = patterns.frequent_itemsets(baskets, TAG_MIN_SUPPORT, TAG_MAX_SIZE)
+    return patterns.association_rules(itemsets, TAG_MIN_CONFIDENCE)
+
+
 def genre_itemsets(spark: SparkSession, root: str) -> DataFrame:
     """Genre sets of up to three in at least 5% of the films with genres."""
     return patterns.frequent_itemsets(genre_baskets(spark, root), TAG_MIN_SUPPORT, TAG_MAX_SIZE)

@@ -99,6 +99,22 @@ def chat_log_load(spark: SparkSession, root: str) -> DataFrame:
     return load_chat_logs(spark, lines, table, room_days)
 
 
+def load_chat_log_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Load ``<room>_<DD_MM_YYYY>.txt`` GBK log files under ``path`` into ``table``.
+
+    Each file replaces its room-day partition, as ``chat_log_load`` does for
+    stored log lines.
+    """
+    lines = text_logs.read_chat_log_files(spark, path)
+    room, day = text_logs.room_and_day(F.col("file_name"))
+    room_days = (
+        lines.select(room.alias("room_id"), day.alias("day"))
+        .where("room_id IS NOT NULL AND day IS NOT NULL")
+        .distinct()
+    )
+    return load_chat_logs(spark, lines, table, room_days)
+
+
 def chat_log_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the messages as text logs, one folder per room and day.
 

@@ -29,3 +29,19 @@ def read_table(
     if where is not None:
         df = df.where(where)
     return df
+
+
+def read_csv_column(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """One column of a CSV export with a header row, nulls dropped.
+
+    Quoted fields may hold commas and doubled quotes; values are not
+    trimmed; only ``column`` is parsed (the CSV reader prunes the others).
+    """
+    df = (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    return df.select(column).where(df[column].isNotNull())

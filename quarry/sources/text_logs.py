@@ -8,7 +8,7 @@ pipe-separated fields per line; room-statistics files are named
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,42 @@ def decode_gbk(raw: pd.Series) -> pd.Series:
     return raw.map(lambda b: None if b is None else bytes(b).decode("gbk", errors="ignore"))
 
 
+def read_chat_log_files(spark: SparkSession, path: str, glob: str = "*.txt") -> DataFrame:
+    """Lines of chat-log files as ``file_name, line_no, line`` (the bytes, without ``\n``).
+
+    The text reader splits on ``\n`` only and keeps each line's bytes as
+    they are (no decoding), so GBK text and a trailing CR survive; a GBK
+    trail byte is never ``\n``. Line numbers start at 1 in each file and are
+    exact even when a large file is read by several tasks: rows of one file
+    split get consecutive ids, a small table of rows per split gives each
+    split's offset in its file (a running sum over the splits), and the
+    lines are numbered from that, so no file is ever gathered into one task.
+    """
+    raw = (
+        spark.read.option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").cast("binary").alias("line"),
+        )
+    )
+    splits = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    )
+    return raw.join(offsets, ["_path", "_block"]).select(
+        "file_name",
+        (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).alias("line_no"),
+        "line",
+    )
+
+
 def room_and_day(name: Column, pattern: str = LOG_NAME) -> tuple[Column, Column]:
     room = F.regexp_extract(name, pattern, 1)
     day = F.to_date(F.regexp_extract(name, pattern, 2), "dd_MM_yyyy")
