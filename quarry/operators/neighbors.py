@@ -111,18 +111,21 @@ def knn_ivf(
     probes: int = 6,
     block_rows: int = 2048,
     seed: int = 42,
+    kmeans_iter: int = 5,
 ) -> DataFrame:
     """Approximate k nearest neighbours with an inverted file over k-means cells.
 
     Training rows are clustered (MLlib k-means) into ``cells`` cells; every
     query probes its ``probes`` nearest cells and is compared exactly with
     the training rows there. Cells larger than ``block_rows`` are split into
-    sub-blocks and the probing query is sent to each.
+    sub-blocks and the probing query is sent to each. The cells only route
+    queries, so a few k-means rounds (``kmeans_iter``) suffice: probing
+    several cells makes up for centres that have not fully settled.
     """
     train = train.select("id", "x", F.col("label").cast("int").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
     nt = train.count()
     c = cells or max(2, int(round(math.sqrt(nt) / 2)))
-    km = KMeans(k=c, seed=seed, maxIter=20, featuresCol="v").fit(train.select(array_to_vector("x").alias("v")))
+    km = KMeans(k=c, seed=seed, maxIter=kmeans_iter, featuresCol="v").fit(train.select(array_to_vector("x").alias("v")))
     centres = np.array([np.asarray(v) for v in km.clusterCenters()])
     c = len(centres)
 
