@@ -188,7 +188,7 @@ def level_histogram(df: DataFrame, value: str, count_name: str, by: Sequence[str
 
 
 def legacy_level_histogram(profiles: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Sender levels in the original report's bins.
+    """Sender levels in the legacy report's bins, for comparison with old charts.
 
     Edges run from the smallest level ``lo`` to ``E``, the largest even value
     not above the maximum; the last bin is closed and takes levels ``E-1`` and

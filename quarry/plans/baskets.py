@@ -76,8 +76,8 @@ def keyword_rules(spark: SparkSession, root: str) -> DataFrame:
 def keyword_itemsets_seeded(spark: SparkSession, root: str) -> DataFrame:
     """Tag sets up to three, mined from single tags whose supports count rows.
 
-    This is how the original keyword job seeds its miner: single tags are
-    counted over the rows of the tag table (so a repeated pair counts twice
+    This is the legacy keyword report's counting: single tags are counted
+    over the rows of the tag table (so a repeated pair counts twice
     for its tag), kept at support 0.05, and passed in as the first level;
     larger sets are then mined over baskets restricted to those tags.
     """
@@ -101,8 +101,8 @@ def keyword_itemsets_seeded(spark: SparkSession, root: str) -> DataFrame:
 def keyword_rules_seeded(spark: SparkSession, root: str) -> DataFrame:
     """Tag rules at confidence 0.7 from the seeded tag sets.
 
-    A single-tag antecedent's support counts rows, as the original keyword
-    job's reports did, so these confidences can be compared with old reports.
+    A single-tag antecedent's support counts rows, as in the legacy keyword
+    report, so these confidences can be compared with older reports.
     """
     return patterns.association_rules(keyword_itemsets_seeded(spark, root), TAG_MIN_CONFIDENCE)
 
