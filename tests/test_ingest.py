@@ -80,6 +80,7 @@ def test_element_text(spark):
 
 
 def test_listing_and_room_stats(spark):
+    # Made-up directory and room-info responses, including error and truncated ones.
     listing = spark.createDataFrame(
         [(1, '{"error": 0, "data": [{"room_id": 7, "nickname": "a", "room_src": "http://example.com/7.jpg"},'
              ' {"room_id": "8", "nickname": "b c"}]}'),
