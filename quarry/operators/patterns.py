@@ -195,10 +195,12 @@ def frequent_itemsets(
                 F.expr("slice(rest, p + 2, size(rest))").alias("rest"),
             )
             if k >= 3:
-                # At most prev_rows^2 / 2 candidates: a bound known without a job.
-                cands = extend_itemsets(frequent_prev, k, prev_rows)
+                # Candidates come from the frequent (k-1)-sets alone, so they are
+                # cached and counted exactly (a job over model-sized rows); the
+                # crude bound prev_rows^2 / 2 would often rule out a broadcast.
+                cands = extend_itemsets(frequent_prev, k, prev_rows).persist(StorageLevel.MEMORY_AND_DISK)
                 ext = ext.join(
-                    sized_broadcast(cands.withColumnRenamed("items", "prefix"), known_rows=prev_rows * prev_rows // 2),
+                    sized_broadcast(cands.withColumnRenamed("items", "prefix"), known_rows=cands.count()),
                     "prefix",
                     "left_semi",
                 )
