@@ -221,9 +221,19 @@ def specimen_dbscan(spark: SparkSession, root: str) -> DataFrame:
     return cluster.dbscan(pts, "specimen_id", "x", DBSCAN_EPS, DBSCAN_MIN_SAMPLES)
 
 
+_som_models: dict[tuple[str, str], object] = {}
+
+
 def _som(spark: SparkSession, root: str):
-    pts = cluster_points(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    return pts, cluster.som_fit(pts, "x", SOM_ROWS, SOM_COLS, SOM_EPOCHS)
+    """The scaled points and the map fitted to them, fitted once per session and table folder.
+
+    The fit is seeded, so the assignment job reuses the codebook of the fit job.
+    """
+    pts = cluster_points(spark, root)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _som_models:
+        _som_models[key] = cluster.som_fit(pts, "x", SOM_ROWS, SOM_COLS, SOM_EPOCHS)
+    return pts, _som_models[key]
 
 
 def specimen_som_fit(spark: SparkSession, root: str) -> DataFrame:
