@@ -8,9 +8,11 @@ executors inside generated code.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -65,26 +67,83 @@ def train_test_split(df: DataFrame, id_col: str, seed: int = 42, test_size: floa
     return df.withColumn("is_test", is_test_row(id_col, seed, test_size))
 
 
-def sample_rows(df: DataFrame, id_col: str, n: int, seed: int = 42, columns: Sequence[str] = ()) -> DataFrame:
+SAMPLE_MAX_BUCKETS = 1 << 20
+
+
+def sample_rows(
+    df: DataFrame,
+    id_col: str,
+    n: int,
+    seed: int = 42,
+    columns: Sequence[str] = (),
+    bucket_rows: int = 50_000,
+) -> DataFrame:
     """Exactly ``n`` draws with replacement, each row equally likely.
 
-    Draw ``d`` picks the row with the smallest hash of ``(seed, d, id)``:
-    for every draw each row is equally likely and draws are independent, so
-    a row can be picked twice. Each partition keeps only its best row per
-    draw before the shuffle (partial ``min_by``), so the shuffle holds at
-    most ``n`` rows per partition.
+    Rows are put in a random order that depends only on ``seed`` and the id
+    (a 64-bit hash, ties by id), so the result does not depend on
+    partitioning. Draw ``d`` takes the row at position ``floor(v_d * N)`` of
+    that order, with ``v_d`` a seeded hash of ``d`` in [0, 1): every row is
+    equally likely and draws are independent, so a row can be picked twice.
+
+    The work is linear in the rows: one pass counts rows per hash bucket
+    (about ``bucket_rows`` rows each, at most ``SAMPLE_MAX_BUCKETS`` buckets,
+    whose counts are the only thing the driver sees), each draw's position is
+    turned into a bucket and an offset, and rows are numbered only inside
+    the at most ``n`` buckets drawn.
     """
+    spark = df.sparkSession
     keep = [id_col, *columns]
-    draws = df.select(*keep, F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("draw"))
-    key = F.struct(F.xxhash64(F.lit(seed), F.col("draw"), F.col(id_col)).alias("h"), F.col(id_col).alias("i"))
-    picked = draws.groupBy("draw").agg(F.min_by(F.struct(*keep), key).alias("r"))
-    return picked.select(F.col("draw").cast("int").alias("draw"), *[F.col(f"r.{c}").alias(c) for c in keep])
+    rows = df.select(*keep, F.xxhash64(F.lit(seed), F.col(id_col)).alias("_h"))
+    total = rows.count()
+    schema = ", ".join(["draw int", *[f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keep).schema]])
+    if total == 0 or n <= 0:
+        return spark.createDataFrame([], schema)
+    bits = max(0, min(20, math.ceil(math.log2(max(1, total / bucket_rows)))))
+    # Flipping the sign bit makes unsigned order equal signed order, so the
+    # top bits give buckets in hash order.
+    flipped = F.col("_h").bitwiseXOR(F.lit(-(1 << 63)).cast("long"))
+    bucket = F.shiftrightunsigned(flipped, 64 - bits).cast("int") if bits else F.lit(0)
+    rows = rows.withColumn("_b", bucket)
+    counts = dict(rows.groupBy("_b").count().collect())
+    starts, acc = {}, 0
+    for b in sorted(counts):
+        starts[b] = acc
+        acc += counts[b]
+    order = sorted(starts)
+    targets = []
+    for d in range(n):
+        pos = min(int(xxhash_unit(seed, d) * total), total - 1)
+        b = _bucket_of(order, starts, pos)
+        targets.append((d, b, pos - starts[b]))
+    tdf = spark.createDataFrame(targets, "draw int, _b int, _pos long")
+    chosen = rows.join(F.broadcast(tdf.select("_b").distinct()), "_b", "left_semi")
+    w = Window.partitionBy("_b").orderBy("_h", id_col)
+    numbered = chosen.withColumn("_pos", (F.row_number().over(w) - 1).cast("long"))
+    picked = F.broadcast(tdf).join(numbered, ["_b", "_pos"])
+    return picked.select(F.col("draw").cast("int").alias("draw"), *keep)
+
+
+def _bucket_of(order: list[int], starts: dict[int, int], pos: int) -> int:
+    """The bucket whose rows cover position ``pos`` (buckets in hash order)."""
+    lo, hi = 0, len(order) - 1
+    while lo < hi:
+        mid = (lo + hi + 1) // 2
+        if starts[order[mid]] <= pos:
+            lo = mid
+        else:
+            hi = mid - 1
+    return order[lo]
+
+
+def xxhash_unit(seed: int, d: int) -> float:
+    """A number in [0, 1) from a seeded 64-bit hash of the draw number."""
+    h = xxhash.xxh64_intdigest(f"{seed}:{d}".encode(), seed=seed)
+    return (h >> 11) / float(1 << 53)
 
 
 def head_rows(df: DataFrame, order: str, n: int) -> DataFrame:
     """The first ``n`` rows by ``order`` with their 0-based ``position`` (a top-n, not a sort)."""
-    from pyspark.sql import Window
-
     top = df.orderBy(order).limit(n)
     return top.withColumn("position", (F.row_number().over(Window.orderBy(order)) - 1).cast("int"))
 
