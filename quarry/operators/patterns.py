@@ -195,12 +195,13 @@ def frequent_itemsets(
                 F.expr("slice(rest, p + 2, size(rest))").alias("rest"),
             )
             if k >= 3:
-                # Candidates come from the frequent (k-1)-sets alone, so they are
-                # cached and counted exactly (a job over model-sized rows); the
-                # crude bound prev_rows^2 / 2 would often rule out a broadcast.
-                cands = extend_itemsets(frequent_prev, k, prev_rows).persist(StorageLevel.MEMORY_AND_DISK)
+                # At most prev_rows^2 / 2 candidates: a bound known without a job.
+                # Above the broadcast limit the join is left unhinted, and adaptive
+                # execution still broadcasts the candidates if their measured size
+                # turns out small.
+                cands = extend_itemsets(frequent_prev, k, prev_rows)
                 ext = ext.join(
-                    sized_broadcast(cands.withColumnRenamed("items", "prefix"), known_rows=cands.count()),
+                    sized_broadcast(cands.withColumnRenamed("items", "prefix"), known_rows=prev_rows * prev_rows // 2),
                     "prefix",
                     "left_semi",
                 )
