@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import itertools
 import logging
+import uuid
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
@@ -36,7 +37,7 @@ def empty_partitions(spark: SparkSession, table: str, room_days: Iterable[tuple[
     first = next(pairs, None)
     if first is None:
         return
-    name = "quarry_log_table"
+    name = f"quarry_log_table_{uuid.uuid4().hex}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({LOG_TABLE_SCHEMA}) USING parquet "
@@ -47,13 +48,14 @@ def empty_partitions(spark: SparkSession, table: str, room_days: Iterable[tuple[
         data_schema = ", ".join(
             f for f in LOG_TABLE_SCHEMA.split(", ") if not f.startswith(("room_id ", "day "))
         )
-        spark.createDataFrame([], data_schema).createOrReplaceTempView("quarry_no_rows")
+        empty = f"quarry_no_rows_{uuid.uuid4().hex}"
+        spark.createDataFrame([], data_schema).createOrReplaceTempView(empty)
         for room, day in itertools.chain([first], pairs):
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (room_id = '{room}', day = DATE '{day}') "
-                "SELECT * FROM quarry_no_rows"
+                f"SELECT * FROM {empty}"
             )
-        spark.catalog.dropTempView("quarry_no_rows")
+        spark.catalog.dropTempView(empty)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
