@@ -40,16 +40,12 @@ class Stretches:
     """Distinct stretches of text that a shard compares, as parallel arrays.
 
     ``first`` is where a stretch begins in ``pool``; it holds ``windows``
-    overlapping windows, so it is ``windows + window - 1`` units long. ``low``
-    is the smallest document id of its batch that holds it, ``copies`` how
-    often the batch has it.
+    overlapping windows, so it is ``windows + window - 1`` units long.
     """
 
     name: np.ndarray
     first: np.ndarray
     windows: np.ndarray
-    low: np.ndarray
-    copies: np.ndarray
     pool: np.ndarray
 
 
@@ -183,7 +179,7 @@ def _names_step(how: Repeats, shards: int):
     def step(table: pa.Table) -> pa.Table:
         batch = table["batch"][0].as_py()
         _, _, units, ends = _load(table, how)
-        name, times = np.unique(_runs(units, ends, how)[3], return_counts=True)
+        name, times = counted(_runs(units, ends, how)[3])
         name = np.repeat(name, np.minimum(times, 2))
         return _sent(_shard(name, shards), shards, batch, [name])
 
@@ -200,7 +196,7 @@ def _repeated_step(table: pa.Table) -> pa.Table:
     repeated = np.zeros(len(name), bool)
     repeated[order] = same[1:] | same[:-1]
     cuts = np.cumsum([len(s) for s in sent])[:-1]
-    rows = [np.unique(n[r]) for n, r in zip(sent, np.split(repeated, cuts))]
+    rows = [counted(n[r])[0] for n, r in zip(sent, np.split(repeated, cuts))]
     return _answers(table["batch"].to_pylist(), [[r] for r in rows])
 
 
@@ -222,16 +218,54 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.multiply.accumulate(np.concatenate([one, np.full(max(n - 1, 0), b)])) for b in (BASE, inverse))
 
 
+def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and how often each occurs."""
+    values = np.sort(values)
+    at = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return values[at], np.diff(np.append(at, len(values)))
+
+
+def _groups(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place of each distinct key, and the group number of each row."""
+    order = np.argsort(key)
+    new = np.append(True, key[order][1:] != key[order][:-1])[: len(key)]
+    group = np.empty(len(key), np.int64)
+    group[order] = np.cumsum(new) - 1
+    return np.minimum.reduceat(order, np.flatnonzero(new)), group
+
+
 def _distinct(units: np.ndarray, name: np.ndarray, start: np.ndarray, n: np.ndarray, window: int):
-    """First place, group of each run, and group sizes of runs with equal name and text."""
+    """First place and group number of runs with equal name and text; ``start`` ascends.
+
+    Texts are told apart by their polynomial hashes, and runs that seem equal
+    are compared unit by unit: one that differs after all gets its own group.
+    """
     if not len(start):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    origin, stop = start[0], start[-1] + n[-1] + window
-    up, down = powers(stop - origin)
-    total = np.concatenate([np.zeros(1, U64), np.cumsum((units[origin : stop - 1].astype(U64) + U64(1)) * up[:-1], dtype=U64)])
-    text = (total[start + n + window - 1 - origin] - total[start - origin]) * down[start - origin]
-    _, first, group, copies = np.unique(mix(name ^ mix(text + n.astype(U64))), return_index=True, return_inverse=True, return_counts=True)
-    return first, group, copies
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    low, low_inverse = powers(1 << 12)
+    origin, length = start[0], n + window - 1
+    high, high_inverse = powers((int(start[-1] + length[-1] - origin) >> 12) + 2)
+    for table, step in ((high, low[-1:] * low[1]), (high_inverse, low_inverse[-1:] * low_inverse[1])):
+        table[1:] = step
+        np.multiply.accumulate(table, out=table)
+    body = units[origin : start[-1] + length[-1]]
+    up = (high[:, None] * low[None, :]).ravel()[: len(body)]
+    total = np.concatenate([np.zeros(1, U64), np.cumsum((body.astype(U64) + U64(1)) * up, dtype=U64)])
+    s = start - origin
+    text = (total[s + length] - total[s]) * high_inverse[s >> 12] * low_inverse[s & 4095]
+    first, group = _groups(mix(name ^ mix(text + n.astype(U64))))
+
+    copy = np.flatnonzero(first[group] != np.arange(len(group)))
+    differs = n[copy] != n[first[group[copy]]]
+    for c in np.array_split(np.arange(len(copy)), int(length[copy].sum()) // (1 << 20) + 1):
+        if len(c):
+            own, size = start[copy[c]], length[copy[c]]
+            other = np.minimum(start[first[group[copy[c]]]], len(units) - size)
+            same = units[spread(own, size)] == units[spread(other, size)]
+            differs[c] |= ~np.logical_and.reduceat(same, np.cumsum(size) - size)
+    alone = copy[differs]
+    group[alone] = len(first) + np.arange(len(alone))
+    return np.append(first, alone), group
 
 
 def _stretches_step(how: Repeats, shards: int):
@@ -243,7 +277,8 @@ def _stretches_step(how: Repeats, shards: int):
         name, start, n, _ = _runs(units, ends, how)
         hit = _within(name, np.sort(np.concatenate([unpack(p)[0] for p in answers["payload"]])))
         name, start, n = name[hit], start[hit], n[hit]
-        first, _, copies = _distinct(units, name, start, n, how.window)
+        first, group = _distinct(units, name, start, n, how.window)
+        copies = np.bincount(group, minlength=len(first))
         order = np.argsort(name[first], kind="stable")
         first, copies = first[order], copies[order]
         name, start, n = name[first], start[first], n[first]
@@ -273,18 +308,20 @@ def _compare_step(how: Repeats):
         name, at, n, low, copies, pool = (np.concatenate(c) for c in zip(*sent))
         n = n.astype(np.int64)
         length = n + how.window - 1
-        stretches = Stretches(name, np.cumsum(length) - length, n, low, copies, pool)
-        owner = np.repeat(np.arange(len(n)), n)  # the stretch of each window
-        lowest = low[owner]
-        repeated = copies[owner] > 1
-        for window, group in how.classes(stretches, how.window):
-            least = np.full(group.max() + 1, np.iinfo(np.int64).max)
-            np.minimum.at(least, group, low[owner[window]])
-            lowest[window] = least[group]
+        begin = np.cumsum(length) - length
+        first, group = _distinct(pool, name, begin, n, how.window)
+        least = np.full(len(first), np.iinfo(np.int64).max)
+        np.minimum.at(least, group, low)
+        distinct = Stretches(name[first], begin[first], n[first], pool)
+        owner = np.repeat(np.arange(len(first)), n[first])  # the distinct stretch of each window
+        lowest = least[owner]
+        repeated = np.bincount(group, copies, len(first))[owner] > 1
+        for window, number in how.classes(distinct, how.window):
+            best = np.full(number.max() + 1, np.iinfo(np.int64).max)
+            np.minimum.at(best, number, least[owner[window]])
+            lowest[window] = best[number]
             repeated[window] = True
-        if how.later_only:
-            repeated &= (lowest < low[owner]) | (copies[owner] > 1)
-        else:
+        if not how.later_only:
             lowest[:] = 0
         # Neighbouring windows with the same answer travel as one.
         new = np.ones(len(owner) + 1, bool)
@@ -292,9 +329,15 @@ def _compare_step(how: Repeats):
         b = np.flatnonzero(new)
         count, b = np.diff(b), b[:-1]
         count, b = count[repeated[b]], b[repeated[b]]
-        skip = b - (np.cumsum(n) - n)[owner[b]]
-        cuts = np.searchsorted(owner[b], np.cumsum([len(s[0]) for s in sent])[:-1])
-        columns = [at[owner[b]], skip.astype("<u4"), count.astype("<u4"), lowest[b]]
+        skip = b - (np.cumsum(n[first]) - n[first])[owner[b]]
+        # Each stretch takes the answers of its distinct one.
+        from_, to = np.searchsorted(owner[b], group), np.searchsorted(owner[b], group, "right")
+        asked, answer = np.repeat(np.arange(len(group)), to - from_), spread(from_, to - from_)
+        if how.later_only:
+            told = (lowest[b][answer] < low[asked]) | (copies[asked] > 1)
+            asked, answer = asked[told], answer[told]
+        cuts = np.searchsorted(asked, np.cumsum([len(s[0]) for s in sent])[:-1])
+        columns = [at[asked], skip[answer].astype("<u4"), count[answer].astype("<u4"), lowest[b][answer]]
         return _answers(table["batch"].to_pylist(), list(zip(*(np.split(c, cuts) for c in columns))))
 
     return step
@@ -307,9 +350,9 @@ def _covered(ids, units, ends, answers: pa.Table, how: Repeats) -> np.ndarray:
     at, skip, count, lowest = (np.concatenate(c) for c in zip(*(unpack(p) for p in answers["payload"])))
     at = at.astype(np.int64)
     name, start, n, _ = _runs(units, ends, how)
-    hit = _within(name, np.unique(name[np.searchsorted(start, at)]))
+    hit = _within(name, np.sort(name[np.searchsorted(start, at)]))
     name, start, n = name[hit], start[hit], n[hit]
-    first, group, _ = _distinct(units, name, start, n, how.window)
+    _, group = _distinct(units, name, start, n, how.window)
     # Every run takes the answers given to the first run with the same text.
     asked = group[np.searchsorted(start, at)]
     order = np.argsort(asked, kind="stable")

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.repeats import U64, Repeats, Stretches, spread, find_repeats, mix, powers
+from quarry.llm.repeats import U64, Repeats, Stretches, counted, find_repeats, mix, powers, spread
 from quarry.sources.tables import read_table
 
 PART = 1 << 19  # suffixes sorted at a time
@@ -24,12 +24,15 @@ PART = 1 << 19  # suffixes sorted at a time
 class SuffixOrder:
     """Compares suffixes of a shard's stretches to a fixed depth."""
 
-    def __init__(self, pool: np.ndarray, first: np.ndarray, length: np.ndarray, depth: int):
+    def __init__(self, pool: np.ndarray, first: np.ndarray, depth: int):
         self.depth = depth
         self.pool = np.concatenate([pool, np.zeros(8, pool.dtype)])
-        self.place = np.arange(len(pool), dtype=np.int64) - np.repeat(first, length)
-        up, self.down = powers(int(length.max(initial=0)) + 1)
-        self.total = np.concatenate([np.zeros(1, U64), np.cumsum((pool.astype(U64) + U64(1)) * up[self.place], dtype=U64)])
+        by = np.argsort(first)
+        begin = np.append(first[by], len(pool))
+        self.place = np.zeros(len(pool) + 1, np.int64)  # of each byte in its stretch
+        self.place[begin[0] : -1] = np.arange(begin[0], len(pool)) - np.repeat(begin[:-1], np.diff(begin))
+        up, self.down = powers(int(self.place.max()) + 2)
+        self.total = np.concatenate([np.zeros(1, U64), np.cumsum((pool.astype(U64) + U64(1)) * up[self.place[:-1]], dtype=U64)])
         lead, size = self.pool.astype(U64), 1
         while size < 8:
             lead = (lead[:-size] << U64(8 * size)) | lead[size:]
@@ -91,40 +94,41 @@ class SuffixOrder:
 
 def suffix_classes(s: Stretches, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows whose bytes occur in several stretches, with a class number for equal ones."""
-    order = SuffixOrder(s.pool, s.first, s.windows + depth - 1, depth)
-    new = np.append(True, s.name[np.argsort(s.name, kind="stable")][1:] != np.sort(s.name)[:-1])
-    shelf = np.empty(len(s.name), np.int64)
-    shelf[np.argsort(s.name, kind="stable")] = np.cumsum(new)
-    crowded = np.bincount(shelf)[shelf] > 1  # a name with one stretch has nothing to compare
+    order = SuffixOrder(s.pool, s.first, depth)
+    name, times = counted(s.name)
+    crowded = times[np.searchsorted(name, s.name)] > 1  # a name with one stretch has nothing to compare
     window = spread((np.cumsum(s.windows) - s.windows)[crowded], s.windows[crowded])
     place = spread(s.first[crowded], s.windows[crowded])
-    shelf = np.repeat(shelf[crowded], s.windows[crowded])
     parts = len(window) // PART + 1
-    part = mix(order.lead[place]) % U64(parts)
+    part = mix(order.lead[place]) % U64(parts) if parts > 1 else np.zeros(len(window), U64)
     for p in range(parts):
-        chosen = np.flatnonzero(part == p) if parts > 1 else np.arange(len(window))
-        w, at, g = window[chosen], place[chosen], shelf[chosen]
-        lead = order.lead[at]
-        by = np.lexsort((lead, g))
-        w, at, g, lead = w[by], at[by], g[by], lead[by]
-        if not len(w):
-            continue
-        edge = np.append(True, (g[1:] != g[:-1]) | (lead[1:] != lead[:-1]))
+        chosen = np.flatnonzero(part == p)
+        lead, second = order.lead[place[chosen]], order.lead[place[chosen] + 8]
+        by = np.lexsort((second, lead))  # by 16 bytes; the mergesort settles what ties
+        chosen, lead, second = chosen[by], lead[by], second[by]
+        edge = np.append(True, (lead[1:] != lead[:-1]) | (second[1:] != second[:-1]))[: len(lead)]
         tied = ~(edge & np.append(edge[1:], True))
-        w, at, edge = w[tied], at[tied], edge[tied]
+        w, at, edge = window[chosen[tied]], place[chosen[tied]], edge[tied]
         if not len(w):
             continue
-        run = np.flatnonzero(edge)[np.cumsum(edge) - 1]
-        by = order.sort(at, run)
-        w, at = w[by], at[by]
-        same = np.append(False, ~edge[1:])
-        near = np.flatnonzero(same)
-        same[near] = order.common(at[near - 1], at[near]) >= depth
-        near = np.flatnonzero(same)
-        same[near] = order.equal(at[near - 1], at[near])
+        # Runs whose suffixes are all equal are in order already.
+        run = np.cumsum(edge) - 1
+        same = np.append(False, order.equal(at[:-1], at[1:])) & ~edge
+        mixed = np.zeros(run[-1] + 1, bool)
+        mixed[run[~same & ~edge]] = True
+        if (m := np.flatnonzero(mixed[run])).size:
+            begin = np.flatnonzero(edge[m])
+            by = m[order.sort(at[m], begin[np.cumsum(edge[m]) - 1])]
+            w[m], at[m] = w[by], at[by]
+            near = m[~edge[m]]
+            near = near[order.common(at[near - 1], at[near]) >= depth]
+            same[m] = False
+            same[near] = order.equal(at[near - 1], at[near])
         group = np.cumsum(~same) - 1
         many = np.bincount(group)[group] > 1
-        yield w[many], np.unique(group[many], return_inverse=True)[1]
+        if many.any():
+            number = np.cumsum(~same[many]) - 1
+            yield w[many], number
 
 
 def _bytes_of(text: bytes) -> np.ndarray:
@@ -145,7 +149,7 @@ def remove_earlier_strings(
 
     Returns the other columns of ``docs``, then ``kept`` (binary: what remains,
     joined), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs).
-    Strings are judged on the input. Null and empty texts keep nothing and
+    Strings are judged on the input; ``length`` is 17 bytes at least. Null and empty texts keep nothing and
     remove nothing; texts shorter than ``length`` stay whole. Copies under one
     id keep each other. ``batch_bytes`` of text are held in memory at a time.
     """

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.repeats import Repeats, Stretches, spread, find_repeats
+from quarry.llm.repeats import Repeats, Stretches, find_repeats, spread
 from quarry.sources.tables import read_table
 
 GROUP = 1 << 19  # suffixes whose subtree is grown at a time
