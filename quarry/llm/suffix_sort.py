@@ -39,6 +39,9 @@ class SuffixOrder:
             size *= 2
         self.lead = lead  # the next eight bytes, as a number that sorts like them
 
+    def hashed(self, a: np.ndarray) -> np.ndarray:
+        return (self.total[a + self.depth] - self.total[a]) * self.down[self.place[a]]
+
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes the suffixes at ``a`` and ``b`` share, up to the depth."""
         shared = np.zeros(len(a), np.int64)
@@ -92,6 +95,11 @@ class SuffixOrder:
         return order
 
 
+def edge_of(x: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it."""
+    return np.append(True, x[1:] != x[:-1])[: len(x)]
+
+
 def suffix_classes(s: Stretches, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows whose bytes occur in several stretches, with a class number for equal ones."""
     order = SuffixOrder(s.pool, s.first, depth)
@@ -106,7 +114,7 @@ def suffix_classes(s: Stretches, depth: int) -> Iterator[tuple[np.ndarray, np.nd
         lead, second = order.lead[place[chosen]], order.lead[place[chosen] + 8]
         by = np.lexsort((second, lead))  # by 16 bytes; the mergesort settles what ties
         chosen, lead, second = chosen[by], lead[by], second[by]
-        edge = np.append(True, (lead[1:] != lead[:-1]) | (second[1:] != second[:-1]))[: len(lead)]
+        edge = edge_of(lead) | edge_of(second)
         tied = ~(edge & np.append(edge[1:], True))
         w, at, edge = window[chosen[tied]], place[chosen[tied]], edge[tied]
         if not len(w):
@@ -117,9 +125,15 @@ def suffix_classes(s: Stretches, depth: int) -> Iterator[tuple[np.ndarray, np.nd
         mixed = np.zeros(run[-1] + 1, bool)
         mixed[run[~same & ~edge]] = True
         if (m := np.flatnonzero(mixed[run])).size:
-            begin = np.flatnonzero(edge[m])
-            by = m[order.sort(at[m], begin[np.cumsum(edge[m]) - 1])]
-            w[m], at[m] = w[by], at[by]
+            # Suffixes with one hash to the full depth move together.
+            text = order.hashed(at[m])
+            i = np.lexsort((text, run[m]))
+            text, i = text[i], m[i]
+            head = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | edge_of(run[i])[1:]))
+            of_run = run[i[head]]
+            by = order.sort(at[i[head]], np.searchsorted(of_run, of_run))
+            i = i[spread(head[by], np.diff(np.append(head, len(i)))[by])]
+            w[m], at[m] = w[i], at[i]
             near = m[~edge[m]]
             near = near[order.common(at[near - 1], at[near]) >= depth]
             same[m] = False
