@@ -1,7 +1,7 @@
 """Score toxicity by weak supervision.
 
 Terms (beginnings of words) that set known toxic texts apart are dealt into
-lexicons, and each lexicon is a voter. A generative model estimates from their
+lexicons, and each lexicon is a voter, as is the given label. A generative model estimates from their
 votes how accurate every voter is, and how far voters merely repeat each other.
 Its posterior labels train a linear classifier over the terms, which scores
 every text.
@@ -130,15 +130,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [blank.present(t.as_buffer() if t.is_valid else b"").tolist() for t in batch.column(1)]
-            yield pa.record_batch([pa.array(found, pa.list_(pa.int64()))], names=["terms"])
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["toxic", "terms"])
 
-    rows = sorted(r.terms for r in texts.mapInArrow(look, "terms array<long>").collect())
+    rows = sorted(tuple(r) for r in texts.mapInArrow(look, "toxic int, terms array<long>").collect())
     present = np.zeros((len(rows), len(terms)))
-    for i, r in enumerate(rows):
-        present[i, r] = 1
+    for i, (_, found) in enumerate(rows):
+        present[i, found] = 1
     # Each lexicon takes every eighth term of one length.
     lexicon = (terms >> U64(56)).astype(np.int64) * 8 + np.arange(len(terms)) % 8
-    votes = np.column_stack([present[:, lexicon == v].max(axis=1) for v in np.unique(lexicon)])
+    voters = [present[:, lexicon == v].max(axis=1) for v in np.unique(lexicon)]
+    votes = np.column_stack([*voters, [kind for kind, _ in rows]])  # the given label votes too
     posterior = label_model(votes, sizes[1] / (sizes[0] + sizes[1]))
     return ToxicityModel(terms, fit_linear(present, posterior))
 
