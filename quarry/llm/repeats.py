@@ -156,19 +156,24 @@ def _sent(shard: np.ndarray, shards: int, batch: int, columns: Sequence[np.ndarr
     return pa.table({"shard": pa.array(hit, pa.int64()), "batch": pa.array(np.full(len(hit), batch), pa.int64()), "payload": pa.array(rows, pa.binary())})
 
 
+KINDS = ("|u1", "<u4", "<u8", "<i8")
+
+
 def pack(*arrays: np.ndarray) -> bytes:
-    """Arrays as one compressed Arrow message."""
-    columns = [pa.array([a.tobytes()], pa.large_binary()) for a in arrays]
-    sink = pa.BufferOutputStream()
-    batch = pa.record_batch(columns, names=[a.dtype.str + str(i) for i, a in enumerate(arrays)])
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+    """Arrays as one compressed message: types and lengths, then the values."""
+    head = np.array([[KINDS.index(a.dtype.str), len(a)] for a in arrays], "<u4").tobytes()
+    body = b"".join(a.tobytes() for a in arrays)
+    return bytes([len(arrays)]) + head + pa.compress(body, "zstd", asbytes=True)
 
 
 def unpack(payload: pa.Scalar) -> list[np.ndarray]:
-    batch = pa.ipc.open_stream(payload.as_buffer()).read_next_batch()
-    return [np.frombuffer(c[0].as_buffer(), name[:3]) for name, c in zip(batch.schema.names, batch.columns)]
+    data = payload.as_buffer()
+    n = data[0]
+    head = np.frombuffer(data, "<u4", 2 * n, 1).reshape(n, 2)
+    kinds = [np.dtype(KINDS[k]) for k in head[:, 0]]
+    ends = np.cumsum([kind.itemsize * int(c) for kind, c in zip(kinds, head[:, 1])])
+    body = pa.decompress(data.slice(1 + 8 * n), int(ends[-1]), "zstd")
+    return [np.frombuffer(body, kind, int(c), int(end) - kind.itemsize * int(c)) for kind, c, end in zip(kinds, head[:, 1], ends)]
 
 
 def _shard(name: np.ndarray, shards: int) -> np.ndarray:

@@ -157,7 +157,7 @@ def _keep(text: bytes, covered: np.ndarray) -> tuple[bytes, int, int, int]:
 
 
 def remove_earlier_strings(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, batch_bytes: int = 8 << 20
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, batch_bytes: int = 6 << 20
 ) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also starts in a document with a smaller id.
 

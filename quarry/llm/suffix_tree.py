@@ -102,7 +102,7 @@ def _keep(text: bytes, covered: np.ndarray) -> tuple[str, int, int]:
 
 
 def remove_repeated_words(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35, batch_bytes: int = 8 << 20
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35, batch_bytes: int = 6 << 20
 ) -> DataFrame:
     """Cut every word covered by a sequence of ``window`` words that starts anywhere else too.
 
