@@ -239,3 +239,26 @@ def viewer_count_approx(chat: DataFrame, by: Sequence[str] = BY, lg_config_k: in
     by = list(by)
     sketch = F.hll_sketch_agg("user_id", lg_config_k)
     return chat.groupBy(*by).agg(F.hll_sketch_estimate(sketch).cast("double").alias("viewers_approx"))
+
+
+def hourly_activity(chat: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Messages and distinct senders per group and UTC hour; hours without messages have no row.
+
+    Messages are counted per sender first, so a busy hour is never gathered whole.
+    """
+    hour = F.pmod(F.floor(F.unix_seconds("received_at") / 3600), F.lit(24)).cast("int").alias("hour")
+    per_sender = chat.groupBy(*by, hour, "user_id").agg(F.count("*").alias("n"))
+    return per_sender.groupBy(*by, "hour").agg(F.sum("n").alias("messages"), F.count("*").alias("viewers"))
+
+
+def badge_retention(holders: DataFrame, chat: DataFrame) -> DataFrame:
+    """Holders per room, day and badge, and those of them who chat in the room on a later day.
+
+    A sender returns if their last day in the room is later, so one date per
+    room and sender is all that is joined.
+    """
+    last = chat.groupBy("room_id", "user_id").agg(F.max("day").alias("last_day"))
+    returned = F.count_if(F.col("last_day") > F.col("day"))
+    seen = holders.select("room_id", "day", "badge", "user_id").join(last, ["room_id", "user_id"])
+    out = seen.groupBy("room_id", "day", "badge").agg(F.count("*").alias("holders"), returned.alias("returned"))
+    return out.withColumn("retention", F.col("returned") / F.col("holders"))

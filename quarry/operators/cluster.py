@@ -75,44 +75,39 @@ def minibatch_kmeans(
     rounds: int = 100,
     seed: int = 42,
 ) -> tuple[list[list[float]], np.ndarray]:
-    """Mini-batch k-means (Sculley 2010) centres from seeded samples.
-
-    One distributed top-n picks the ``rounds * batch_size`` points with the
-    smallest seeded hash of their id (a uniform sample, bounded by the batch
-    settings, not by the data); the rounds then run on that sample: each
-    round assigns its batch to the nearest centres and moves each centre to
-    the running mean of every point ever assigned to it. Centres start from
-    k-means++ on the first batches.
+    """Mini-batch k-means (Sculley 2010): centres, and how many draws moved each.
+
+    A seeded hash deals each point into at most a few of the rounds, so that a
+    round draws about ``batch_size`` points; small tables are drawn from
+    repeatedly. Each round assigns its points to the nearest centres and sums
+    them per centre, all distributed; a centre then moves to the running mean of
+    everything ever assigned to it. Centres start from one round of k-means
+    over all drawn points.
     """
+    n = points.count()
     want = rounds * batch_size
-    sample = (
-        points.select(F.xxhash64(F.col(id_col), F.lit(seed)).alias("_h"), F.col(id_col), features)
-        .orderBy("_h", id_col)
-        .limit(want)
-        .collect()
+    turns = max(1, -(-want // max(n, 1)))
+    share = F.xxhash64(F.lit(seed), F.col(id_col), F.col("turn")).bitwiseAND(F.lit((1 << 52) - 1)) / float(1 << 52)
+    drawn = (
+        points.select(id_col, features, F.explode(F.sequence(F.lit(1), F.lit(turns))).alias("turn"))
+        .select(features, F.floor(share * (rounds * n * turns / want)).alias("round"))
+        .where(F.col("round") < rounds)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    x = np.array([r[features] for r in sample], dtype=float)
-    rng = np.random.default_rng(seed)
-    if len(x) < want:
-        x = x[rng.integers(0, len(x), size=want)]
-    centres = _kmeans_pp(x[: max(3 * batch_size, k)], k, rng)
+    centres = np.array(kmeans(drawn, features, k, seed, max_iter=1).clusterCenters(), dtype=float)
     counts = np.zeros(k)
+    d = centres.shape[1]
     for r in range(rounds):
-        batch = x[r * batch_size:(r + 1) * batch_size]
-        nearest = np.argmin(((batch[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
-        for p, c in zip(batch, nearest):
-            counts[c] += 1
-            centres[c] += (p - centres[c]) / counts[c]
-    return [list(map(float, c)) for c in centres], counts
-
-
-def _kmeans_pp(x: np.ndarray, k: int, rng) -> np.ndarray:
-    centres = [x[rng.integers(0, len(x))]]
-    for _ in range(1, k):
-        d = np.min(((x[:, None, :] - np.array(centres)[None, :, :]) ** 2).sum(axis=2), axis=1)
-        p = d / d.sum() if d.sum() > 0 else np.full(len(x), 1.0 / len(x))
-        centres.append(x[rng.choice(len(x), p=p)])
-    return np.array(centres, dtype=float)
+        moved = (
+            drawn.where(F.col("round") == r)
+            .groupBy(nearest_centre(F.col(features), centres.tolist()).alias("c"))
+            .agg(F.count("*"), *(F.sum(F.element_at(features, j + 1)) for j in range(d)))
+        )
+        for c, m, *total in moved.collect():  # one row per centre
+            counts[c] += m
+            centres[c] += (np.array(total) - m * centres[c]) / counts[c]
+    drawn.unpersist()
+    return centres.tolist(), counts
 
 
 def inertia(assigned: DataFrame, features: str, centres: Sequence[Sequence[float]], cluster: str = "cluster") -> float:

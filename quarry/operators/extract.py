@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.fields import field_text, field_value, strict_int, utc_date
-from quarry.operators.joins import spread
 
 CHAT_COLUMNS = [
     "room_id",
@@ -51,7 +50,7 @@ def chat_messages(payloads: DataFrame, col: str = "payload", dedupe: bool = True
         return F.coalesce(strict_int(field_text(p, key)), F.lit(0))
 
     badge = field_text(p, "bnn")
-    msgs = spread(payloads).select(
+    msgs = payloads.where(p.contains("txt@=")).select(
         "room_id",
         utc_date(F.col("received_at")).alias("day"),
         "seq",

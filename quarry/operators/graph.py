@@ -95,8 +95,8 @@ def pagerank(
     lost executor recomputes at most one batch. The change (Euclidean norm)
     of each batch's last round is a one-column scan of the written files;
     iteration stops at the first batch whose last change is below ``tol``
-    (the batch's extra rounds only move closer to the fixed point) or after
-    ``max_iter`` rounds.
+    (the batch's extra rounds only move closer to the fixed point) and
+    reaching ``max_iter`` rounds first is an error.
     """
     spark = vertices.sparkSession
     verts = vertices.select(F.col(id_col).alias("id")).distinct()
@@ -132,6 +132,8 @@ def pagerank(
         rounds += n
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle in {max_iter} rounds (last change {change:.3g})")
     ranks = ranks.select("id", "rank")
     log.info("pagerank: %d rounds, final change %.3g", rounds, change)
     trans.unpersist()

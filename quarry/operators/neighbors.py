@@ -25,7 +25,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import sized_broadcast
 
 CANDIDATE_SCHEMA = "qid long, tid long, dist double, tlabel int"
 
@@ -142,7 +141,6 @@ def knn_ivf(
     sizes = tcell.groupBy("cell").count().withColumn(
         "subs", F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(block_rows))).cast("int")
     ).select("cell", "subs")
-    sizes = sized_broadcast(sizes, known_rows=c)
     tsub = tcell.join(sizes, "cell").withColumn("sub", F.pmod(F.xxhash64("id", F.lit(3)), F.col("subs")).cast("int"))
     qprobe = queries.select("id", "x", F.explode(nearest_cells("x")).alias("cell"))
     qsub = qprobe.join(sizes, "cell").select("id", "x", "cell", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub"))

@@ -20,11 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import sized_broadcast
-
-# Frequent single items up to this count are removed from baskets with an
-# in-expression array intersection; beyond it a broadcast semi-join is used.
-LITERAL_VOCABULARY_MAX = 1024
+from quarry.session import materialize
 
 
 def clean_items(items: Column) -> Column:
@@ -78,7 +74,7 @@ def _frequent(counts: DataFrame, n: int, thr: float) -> DataFrame:
     return counts.withColumn("support", support).where(F.col("support") >= F.lit(thr))
 
 
-def extend_itemsets(itemsets: DataFrame, k: int, prev_rows: int | None = None) -> DataFrame:
+def extend_itemsets(itemsets: DataFrame, k: int) -> DataFrame:
     """Candidate k-sets: every k-set all of whose (k-1)-subsets are in ``itemsets``.
 
     Two (k-1)-sets sharing their first k-2 items are joined on that prefix
@@ -109,22 +105,17 @@ def extend_itemsets(itemsets: DataFrame, k: int, prev_rows: int | None = None) -
         ).alias("sub"),
     )
     present = subsets.join(
-        sized_broadcast(prev.withColumnRenamed("items", "sub"), known_rows=prev_rows), "sub", "left_semi"
+        prev.withColumnRenamed("items", "sub"), "sub", "left_semi"
     )
     return present.groupBy("items").count().where(F.col("count") == k).select("items")
 
 
-def _prune_to_frequent(baskets: DataFrame, singles: DataFrame) -> tuple[DataFrame, int | None]:
-    """Remove infrequent items from every basket; also returns the vocabulary size when small."""
-    head = [r["item"] for r in singles.select("item").limit(LITERAL_VOCABULARY_MAX + 1).collect()]
-    vocab = head if len(head) <= LITERAL_VOCABULARY_MAX else None
-    if vocab is not None:
-        lit = F.array(*[F.lit(v) for v in sorted(vocab)]) if vocab else F.array().cast("array<string>")
-        return baskets.select(F.array_sort(F.array_intersect("items", lit)).alias("items")), len(vocab)
-    keyed = baskets.select(F.monotonically_increasing_id().alias("_bid"), "items")
-    exploded = keyed.select("_bid", F.explode("items").alias("item"))
-    kept = exploded.join(sized_broadcast(singles.select("item")), "item", "left_semi")
-    return kept.groupBy("_bid").agg(F.array_sort(F.collect_list("item")).alias("items")).select("items"), None
+def _prune_to_frequent(weighted: DataFrame, singles: DataFrame) -> DataFrame:
+    """Remove infrequent items from weighted baskets and merge those that become equal."""
+    items = weighted.select(F.col("items").alias("_all"), "w", F.explode("items").alias("item"))
+    kept = items.join(singles.select("item"), "item", "left_semi")
+    pruned = kept.groupBy("_all", "w").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    return pruned.where(F.size("items") >= 2).groupBy("items").agg(F.sum("w").alias("w"))
 
 
 def frequent_itemsets(
@@ -145,19 +136,22 @@ def frequent_itemsets(
     Returns ``items ARRAY<STRING>, size INT, freq BIGINT, support DOUBLE``.
     """
     spark = baskets.sparkSession
-    b = baskets.select(clean_items(F.col(items_col)).alias("items")).persist(
-        StorageLevel.MEMORY_AND_DISK
+    merged = (
+        baskets.groupBy(clean_items(F.col(items_col)).alias("items")).agg(F.count("*").alias("w"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    n = b.count() if n_baskets is None else n_baskets
+    cached = [merged]
+    n = (merged.agg(F.sum("w")).first()[0] or 0) if n_baskets is None else n_baskets
     schema = "items array<string>, size int, freq bigint, support double"
     if n == 0 or max_size < 1:
         return spark.createDataFrame([], schema)
 
     singles = _frequent(
-        b.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("freq")),
+        merged.select("w", F.explode("items").alias("item")).groupBy("item").agg(F.sum("w").alias("freq")),
         n,
         _threshold(min_support, decay, 1),
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    cached.append(singles)
     levels = [
         singles.select(
             F.array("item").alias("items"), F.lit(1).alias("size"), "freq", "support"
@@ -165,17 +159,8 @@ def frequent_itemsets(
     ]
 
     if max_size >= 2:
-        # Weighted baskets: infrequent items removed, identical baskets merged.
-        pruned, len_singles = _prune_to_frequent(b, singles)
-        if len_singles is None:
-            len_singles = singles.count()
-        weighted = (
-            pruned
-            .where(F.size("items") >= 2)
-            .groupBy("items")
-            .agg(F.count("*").alias("w"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        weighted = _prune_to_frequent(merged, singles).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(weighted)
         # Each state row is a frequent (k-1)-set inside a basket, with the
         # basket's items that sort after the set's last item.
         state = weighted.select(
@@ -185,7 +170,7 @@ def frequent_itemsets(
             F.array("x").alias("prefix"),
             F.expr("slice(_all, p + 2, size(_all))").alias("rest"),
         ).where(F.size("rest") > 0)
-        frequent_prev, prev_rows = levels[0], len_singles
+        frequent_prev = levels[0]
         for k in range(2, max_size + 1):
             ext = state.select(
                 "w", "prefix", F.posexplode("rest").alias("p", "x"), "rest"
@@ -195,13 +180,9 @@ def frequent_itemsets(
                 F.expr("slice(rest, p + 2, size(rest))").alias("rest"),
             )
             if k >= 3:
-                # At most prev_rows^2 / 2 candidates: a bound known without a job.
-                # Above the broadcast limit the join is left unhinted, and adaptive
-                # execution still broadcasts the candidates if their measured size
-                # turns out small.
-                cands = extend_itemsets(frequent_prev, k, prev_rows)
+                cands = extend_itemsets(frequent_prev, k)
                 ext = ext.join(
-                    sized_broadcast(cands.withColumnRenamed("items", "prefix"), known_rows=prev_rows * prev_rows // 2),
+                    cands.withColumnRenamed("items", "prefix"),
                     "prefix",
                     "left_semi",
                 )
@@ -209,21 +190,25 @@ def frequent_itemsets(
             level = _frequent(counts, n, _threshold(min_support, decay, k)).select(
                 "items", F.lit(k).alias("size"), "freq", "support"
             ).persist(StorageLevel.MEMORY_AND_DISK)
-            level_rows = level.count()
-            if level_rows == 0:
+            cached.append(level)
+            if level.isEmpty():
                 break
             levels.append(level)
-            frequent_prev, prev_rows = level, level_rows
+            frequent_prev = level
             if k < max_size:
                 state = ext.where(F.size("rest") > 0).join(
-                    sized_broadcast(level.select(F.col("items").alias("prefix")), known_rows=level_rows),
+                    level.select(F.col("items").alias("prefix")),
                     "prefix",
                     "left_semi",
                 ).persist(StorageLevel.MEMORY_AND_DISK)
+                cached.append(state)
 
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
+    out, _ = materialize(out, "itemsets")
+    for df in cached:
+        df.unpersist()
     return out.select(
         "items", F.col("size").cast("int"), F.col("freq").cast("bigint"), F.col("support").cast("double")
     )
@@ -242,7 +227,7 @@ def itemset_support(baskets: DataFrame, itemsets: DataFrame, n_baskets: int | No
     cands = cands.where(F.size("cand") > 0).withColumn("first", F.col("cand")[0])
     weighted = b.where(F.size("items") > 0).groupBy("items").agg(F.count("*").alias("w"))
     probes = weighted.select("items", "w", F.explode("items").alias("first"))
-    hits = probes.join(sized_broadcast(cands), "first").where(
+    hits = probes.join(cands, "first").where(
         F.size(F.array_except("cand", "items")) == 0
     )
     counts = hits.groupBy(F.col("cand").alias("items")).agg(F.sum("w").cast("bigint").alias("freq"))

@@ -7,15 +7,13 @@ extract messages and aggregate per room and day in one plan.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import audience, extract, patterns
-from quarry.session import work_dir
+from quarry.session import files_version, path_exists, work_dir
 from quarry.sources.chat_table import read_chat_table, write_partitions
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_path
 
 PAYLOAD_COLUMNS = ["room_id", "received_at", "seq", "payload"]
 
@@ -29,10 +27,13 @@ def chat(spark: SparkSession, root: str) -> DataFrame:
     return extract.chat_messages(payloads(spark, root))
 
 
-def table_location(spark: SparkSession, name: str, root: str) -> str:
-    """Stable location of a derived table: the same source gives the same folder."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/quarry/{name}/{tag}"
+def table_location(spark: SparkSession, name: str, root: str, source: str) -> str:
+    """Where a table derived from the stored table ``source`` is kept.
+
+    The same files give the same folder; changed files give a new one, so no
+    result is read from old data and no reader loses its files to a later job.
+    """
+    return f"{work_dir(spark)}/quarry/{name}/{files_version(spark, table_path(root, source))}"
 
 
 def backfill(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -42,8 +43,11 @@ def backfill(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def chat_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill the chat table from the landed payloads and return it."""
-    return backfill(spark, root, table_location(spark, "chat", root))
+    """The chat table of the landed payloads, extracted when these files have none yet."""
+    table = table_location(spark, "chat", root, "chat_payloads")
+    if not path_exists(spark, f"{table}/_SUCCESS"):
+        write_partitions(chat(spark, root), table, mode="append")  # a new folder: nothing to replace
+    return read_chat_table(spark, table)
 
 
 ROOM_DAY_SCAN_ROOM = "520777"
@@ -52,9 +56,7 @@ ROOM_DAY_SCAN_DAY = "2026-03-10"
 
 def room_day_scan(spark: SparkSession, root: str, room: str = ROOM_DAY_SCAN_ROOM, day: str = ROOM_DAY_SCAN_DAY) -> DataFrame:
     """One room's messages on one day, reading only that partition of the chat table."""
-    table = table_location(spark, "chat", root)
-    backfill(spark, root, table)
-    df = read_chat_table(spark, table).where(
+    df = chat_backfill(spark, root).where(
         (F.col("room_id") == F.lit(room)) & (F.col("day") == F.lit(day).cast("date"))
     )
     return df.select("seq", "user_id", "nickname", "content")
@@ -108,6 +110,16 @@ def top_badge_holders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def room_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and distinct senders per room, day and UTC hour of landing."""
+    return audience.hourly_activity(chat(spark, root))
+
+
+def badge_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of each day's holders of the leading badge, how many chat in the room on a later day."""
+    return audience.badge_retention(_leading_holders(spark, root), chat(spark, root))
+
+
 def badge_level_histogram(spark: SparkSession, root: str) -> DataFrame:
     return audience.level_histogram(_leading_holders(spark, root), "badge_level", "holders")
 

@@ -26,6 +26,11 @@ LOG_COLUMNS = [
 ]
 
 
+def _quoted(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def empty_partitions(spark: SparkSession, table: str, room_days: Iterable[tuple[str, str]]) -> None:
     """Leave the named room-day partitions of ``table`` without rows.
 
@@ -41,7 +46,7 @@ def empty_partitions(spark: SparkSession, table: str, room_days: Iterable[tuple[
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({LOG_TABLE_SCHEMA}) USING parquet "
-        f"PARTITIONED BY (room_id, day) LOCATION '{table}'"
+        f"PARTITIONED BY (room_id, day) LOCATION {_quoted(table)}"
     )
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -52,7 +57,7 @@ def empty_partitions(spark: SparkSession, table: str, room_days: Iterable[tuple[
         spark.createDataFrame([], data_schema).createOrReplaceTempView(empty)
         for room, day in itertools.chain([first], pairs):
             spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (room_id = '{room}', day = DATE '{day}') "
+                f"INSERT OVERWRITE TABLE {name} PARTITION (room_id = {_quoted(room)}, day = DATE '{day}') "
                 f"SELECT * FROM {empty}"
             )
         spark.catalog.dropTempView(empty)
@@ -97,17 +102,18 @@ def chat_log_load(spark: SparkSession, root: str) -> DataFrame:
         .where("room_id IS NOT NULL AND day IS NOT NULL")
         .distinct()
     )
-    table = chat_plans.table_location(spark, "chat_log", root)
+    table = chat_plans.table_location(spark, "chat_log", root, "chat_log_lines")
     return load_chat_logs(spark, lines, table, room_days)
 
 
 def load_chat_log_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Load ``<room>_<DD_MM_YYYY>.txt`` GBK log files under ``path`` into ``table``.
 
-    Each file replaces its room-day partition, as ``chat_log_load`` does for
+    Files with other names, such as room statistics, are skipped. Each log
+    file replaces its room-day partition, as ``chat_log_load`` does for
     stored log lines.
     """
-    lines = text_logs.read_chat_log_files(spark, path)
+    lines = text_logs.read_chat_log_files(spark, path).where(F.col("file_name").rlike(text_logs.LOG_NAME))
     room, day = text_logs.room_and_day(F.col("file_name"))
     room_days = (
         lines.select(room.alias("room_id"), day.alias("day"))

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import logging
+from functools import cache
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import features, neighbors
+from quarry.plans.chat import table_location
+from quarry.session import kept_result
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -88,34 +92,35 @@ FROM digit_images
 CNN_STEPS = 600
 CNN_BATCH = 200
 CNN_RATE = 0.5
-_trained: dict[tuple[str, str], object] = {}
 
 
-def _train_cnn(spark: SparkSession, root: str):
-    """Train once per session and table folder; the weights are saved to the work folder."""
+def _train_cnn(spark: SparkSession, root: str) -> tuple[dict, DataFrame]:
+    """Weights and training log of the network, trained once for these files and kept."""
     from quarry.operators import cnn
-    from quarry.session import new_output_path
 
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _trained:
+    @cache
+    def trained():
         eval_ids = features.head_rows(images(spark, root, ("image_id",)), "image_id", EVAL_ROWS).select("image_id")
         train_images = images(spark, root).join(eval_ids, "image_id", "left_anti")
-        result = cnn.train(train_images, steps=CNN_STEPS, batch=CNN_BATCH, rate=CNN_RATE)
-        weights = [(k, [float(v) for v in result.params[k].ravel()]) for k in cnn.ORDER]
-        spark.createDataFrame(weights, "name string, values array<double>").write.parquet(
-            new_output_path(spark, "digit_cnn_weights")
-        )
-        _trained[key] = result
-    return _trained[key]
+        return cnn.train(train_images, steps=CNN_STEPS, batch=CNN_BATCH, rate=CNN_RATE)
+
+    path = table_location(spark, "digit_cnn", root, "digit_images")
+    weights = kept_result(spark, f"{path}/weights", lambda: spark.createDataFrame(
+        [(k, trained().params[k].ravel().tolist()) for k in cnn.ORDER], "name string, values array<double>"
+    ))
+    steps = kept_result(spark, f"{path}/log", lambda: spark.createDataFrame(
+        trained().log_rows, "step int, loss double, running_accuracy double"
+    ))
+    return {r["name"]: np.array(r["values"]).reshape(cnn.SHAPES[r["name"]]) for r in weights.collect()}, steps
 
 
 def digit_cnn(spark: SparkSession, root: str) -> DataFrame:
     """Scores and predicted digit for each evaluation image from the trained network."""
     from quarry.operators import cnn
 
-    result = _train_cnn(spark, root)
+    params, _ = _train_cnn(spark, root)
     head = digit_eval_head(spark, root)
-    scored = cnn.score(head, result.params)
+    scored = cnn.score(head, params)
     out = head.select("image_id", "digit").join(scored, "image_id").select("image_id", "digit", "scores", "prediction")
     log.info("CNN evaluation accuracy: %.4f", features.accuracy(out, "digit", "prediction"))
     return out
@@ -123,5 +128,4 @@ def digit_cnn(spark: SparkSession, root: str) -> DataFrame:
 
 def digit_cnn_training_log(spark: SparkSession, root: str) -> DataFrame:
     """Loss and running training accuracy every 50 steps of the network's training."""
-    result = _train_cnn(spark, root)
-    return spark.createDataFrame(result.log_rows, "step int, loss double, running_accuracy double")
+    return _train_cnn(spark, root)[1]

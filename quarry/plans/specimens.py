@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark import StorageLevel
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import classify, cluster, features
-from quarry.session import new_output_path
+from quarry.plans.chat import table_location
+from quarry.session import kept_result, new_output_path, path_exists
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -88,12 +91,12 @@ def species_svm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tree(spark: SparkSession, root: str):
+    """The split rows, the tree fitted to them, and where it is kept for these files."""
     split = _split(spark, root)
-    train = split.where(~F.col("is_test"))
-    model = classify.fit_tree(train, "features", "species")
-    path = new_output_path(spark, "species_tree_model")
-    model.write().save(path)
-    return split, model, path
+    path = table_location(spark, "species_tree_model", root, "specimens")
+    if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        classify.fit_tree(split.where(~F.col("is_test")), "features", "species").write().overwrite().save(path)
+    return split, DecisionTreeClassificationModel.load(path), path
 
 
 def species_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -221,19 +224,13 @@ def specimen_dbscan(spark: SparkSession, root: str) -> DataFrame:
     return cluster.dbscan(pts, "specimen_id", "x", DBSCAN_EPS, DBSCAN_MIN_SAMPLES)
 
 
-_som_models: dict[tuple[str, str], object] = {}
-
-
 def _som(spark: SparkSession, root: str):
-    """The scaled points and the map fitted to them, fitted once per session and table folder.
-
-    The fit is seeded, so the assignment job reuses the codebook of the fit job.
-    """
+    """The scaled points and the map fitted to them; the codebook is kept for these files."""
     pts = cluster_points(spark, root)
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _som_models:
-        _som_models[key] = cluster.som_fit(pts, "x", SOM_ROWS, SOM_COLS, SOM_EPOCHS)
-    return pts, _som_models[key]
+    path = table_location(spark, "som_codebook", root, "specimens")
+    book = kept_result(spark, path, lambda: cluster.som_fit(pts, "x", SOM_ROWS, SOM_COLS, SOM_EPOCHS).codebook(spark))
+    weights = np.array([r["weights"] for r in book.orderBy("unit").collect()])  # 36 units
+    return pts, cluster.SomModel(SOM_ROWS, SOM_COLS, weights)
 
 
 def specimen_som_fit(spark: SparkSession, root: str) -> DataFrame:

@@ -66,7 +66,7 @@ def read_chat_log_files(spark: SparkSession, path: str, glob: str = "*.txt") ->
 
 def room_and_day(name: Column, pattern: str = LOG_NAME) -> tuple[Column, Column]:
     room = F.regexp_extract(name, pattern, 1)
-    day = F.to_date(F.regexp_extract(name, pattern, 2), "dd_MM_yyyy")
+    day = F.try_to_date(F.regexp_extract(name, pattern, 2), "dd_MM_yyyy")
     return F.when(room != "", room), day
 
 
