@@ -125,19 +125,22 @@ def frequent_itemsets(
     decay: float = 1.0,
     items_col: str = "items",
     n_baskets: int | None = None,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """All itemsets of 1 to ``max_size`` items whose support reaches the threshold.
 
     The threshold for size k is ``min_support * decay**(k-1)``; with ``decay``
     below 1 a k-set must reach its own threshold and all its (k-1)-subsets
     must have reached theirs. ``n_baskets`` overrides the denominator (for
-    example when empty baskets are not rows of ``baskets``).
+    example when empty baskets are not rows of ``baskets``); ``weight_col``
+    holds how many baskets a row stands for, one each without it.
 
     Returns ``items ARRAY<STRING>, size INT, freq BIGINT, support DOUBLE``.
     """
     spark = baskets.sparkSession
     merged = (
-        baskets.groupBy(clean_items(F.col(items_col)).alias("items")).agg(F.count("*").alias("w"))
+        baskets.groupBy(clean_items(F.col(items_col)).alias("items"))
+        .agg(F.sum(weight_col).alias("w") if weight_col else F.count("*").alias("w"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     cached = [merged]
@@ -287,7 +290,7 @@ def frequent_itemsets_seeded(
     are mined, and the seeds are returned as the size-1 level.
     """
     vocab = seeds.select(F.col("items")[0].alias("item"))
-    restricted = baskets.select(clean_items(F.col("items")).alias("items"))
-    restricted, _ = _prune_to_frequent(restricted, vocab)
-    mined = frequent_itemsets(restricted, min_support, max_size, n_baskets=n_baskets)
+    merged = baskets.groupBy(clean_items(F.col("items")).alias("items")).agg(F.count("*").alias("w"))
+    restricted = _prune_to_frequent(merged, vocab)
+    mined = frequent_itemsets(restricted, min_support, max_size, n_baskets=n_baskets, weight_col="w")
     return seeds.select("items", "size", "freq", "support").unionByName(mined.where(F.col("size") >= 2))
