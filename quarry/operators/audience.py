@@ -12,6 +12,7 @@ A sender's profile in a group is their message with the smallest ``seq``
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.colors import color_name
 from quarry.operators.extract import NO_BADGE
+from quarry.operators.features import numbered
 
 BY = ("room_id", "day")
 
@@ -262,3 +264,57 @@ def badge_retention(holders: DataFrame, chat: DataFrame) -> DataFrame:
     seen = holders.select("room_id", "day", "badge", "user_id").join(last, ["room_id", "user_id"])
     out = seen.groupBy("room_id", "day", "badge").agg(F.count("*").alias("holders"), returned.alias("returned"))
     return out.withColumn("retention", F.col("returned") / F.col("holders"))
+
+
+def badge_standings(chat: DataFrame) -> DataFrame:
+    """All badges ranked by their wearers, over every room and day.
+
+    Spellings that differ only in the case of A to Z or in trailing spaces are
+    one badge, named by its lower-case text. Repeated messages change nothing.
+    """
+    folded = F.rtrim(F.translate("badge", string.ascii_uppercase, string.ascii_lowercase))
+    worn = chat.select("room_id", "user_id", F.col("badge").alias("spelling"), folded.alias("badge"))
+    totals = worn.where(F.col("badge") != NO_BADGE.lower()).groupBy("badge").agg(
+        F.count_distinct("spelling").alias("spellings"),
+        F.count_distinct("user_id").alias("wearers"),
+        F.count_distinct("room_id").alias("rooms"),
+    )
+    ranked_all = numbered(totals, F.desc("wearers"), F.asc("badge"))
+    return ranked_all.select(F.col("position").cast("int").alias("rank"), "badge", "spellings", "wearers", "rooms")
+
+
+def audience_overlap(chat: DataFrame) -> DataFrame:
+    """For every two rooms with a common sender: both audiences, the shared senders and their Jaccard similarity.
+
+    Senders who chat in the same set of rooms are merged into one weighted row
+    before pairs are formed, so the pairs follow the distinct room sets.
+    """
+    room_sets = (
+        chat.groupBy("user_id").agg(F.array_sort(F.collect_set("room_id")).alias("rooms"))
+        .groupBy("rooms").agg(F.count("*").alias("senders"))
+    )
+    sizes = room_sets.select("senders", F.explode("rooms").alias("room")).groupBy("room").agg(F.sum("senders").alias("viewers"))
+    shared = (
+        room_sets.select("senders", "rooms", F.posexplode("rooms").alias("p", "room_a"))
+        .select("senders", "room_a", F.explode(F.expr("slice(rooms, p + 2, size(rooms))")).alias("room_b"))
+        .groupBy("room_a", "room_b").agg(F.sum("senders").alias("shared"))
+    )
+    a = sizes.select(F.col("room").alias("room_a"), F.col("viewers").alias("viewers_a"))
+    b = sizes.select(F.col("room").alias("room_b"), F.col("viewers").alias("viewers_b"))
+    either = F.col("viewers_a") + F.col("viewers_b") - F.col("shared")
+    return shared.join(a, "room_a").join(b, "room_b").select(
+        "room_a", "room_b", "viewers_a", "viewers_b", "shared", (F.col("shared") / either).alias("similarity")
+    )
+
+
+def gift_report(gifts: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Per group and kind of gift: messages, gifts, givers and the most generous giver (ties to the smallest id)."""
+    by = list(by)
+    per_giver = gifts.groupBy(*by, "gift_id", "user_id").agg(F.count("*").alias("sends"), F.sum("gifts").alias("gifts"))
+    most = F.struct((-F.col("gifts")).alias("fewer"), F.col("user_id").alias("id"))
+    return per_giver.groupBy(*by, "gift_id").agg(
+        F.sum("sends").alias("sends"),
+        F.sum("gifts").alias("gifts"),
+        F.count("*").alias("givers"),
+        F.min_by("user_id", most).alias("top_giver"),
+    )

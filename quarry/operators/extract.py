@@ -68,6 +68,23 @@ def chat_messages(payloads: DataFrame, col: str = "payload", dedupe: bool = True
     return msgs.select(*CHAT_COLUMNS)
 
 
+def gifts(payloads: DataFrame, col: str = "payload") -> DataFrame:
+    """One row per gift message (type ``dgb``) with a sender and a kind of gift.
+
+    ``gifts`` is how many were sent at once, 1 when the payload gives no
+    integer. A repeated ``seq`` gives one row.
+    """
+    p = F.col(col)
+    return payloads.where(p.contains("dgb") & (field_text(p, "type") == "dgb")).select(
+        "room_id",
+        utc_date(F.col("received_at")).alias("day"),
+        "seq",
+        field_text(p, "uid").alias("user_id"),
+        field_text(p, "gfid").alias("gift_id"),
+        F.coalesce(strict_int(field_text(p, "gfcnt"), "bigint"), F.lit(1)).alias("gifts"),
+    ).where((F.length("user_id") > 0) & (F.length("gift_id") > 0)).dropDuplicates(["seq"])
+
+
 def room_stats(snapshots: DataFrame, col: str = "payload") -> DataFrame:
     """Heat and followers from room-info responses, one row per kept response.
 

@@ -15,6 +15,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 
 def position_bounds(df: DataFrame, col: str) -> list[tuple[float, float]]:
     """Minimum and maximum of every array position over the non-null arrays."""
@@ -148,6 +150,22 @@ def head_rows(df: DataFrame, order: str, n: int) -> DataFrame:
     return top.withColumn("position", (F.row_number().over(Window.orderBy(order)) - 1).cast("int"))
 
 
+def numbered(df: DataFrame, *order: Column) -> DataFrame:
+    """Adds ``position``, 1 for the first row in ``order``, which must leave no ties.
+
+    The rows are range-sorted over many tasks and written; a table of rows per
+    sorted part gives each part's start, so no task ever sees all rows.
+    """
+    row = F.monotonically_increasing_id()  # part number above bit 33, row in the part below
+    placed, _ = materialize(df.orderBy(*order).withColumn("_row", row), "ordered")
+    placed = placed.withColumn("_part", F.shiftright("_row", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_part").agg(F.count("*").alias("_n"))
+    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(starts, "_part").select(*df.columns, (F.col("_start") + within + 1).alias("position"))
+
+
 def one_hot(label: Column, n_classes: int) -> Column:
     """A ``n_classes``-wide 0/1 array with 1 at position ``label``."""
     return F.transform(

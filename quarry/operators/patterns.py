@@ -16,6 +16,8 @@ thresholds are inclusive: ``freq / N >= min_support`` in double precision.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,46 +58,52 @@ def baskets_from_delimited(df: DataFrame, col: str, sep: str) -> DataFrame:
     )
 
 
-def baskets_from_text(df: DataFrame, col: str) -> DataFrame:
+def baskets_from_text(df: DataFrame, col: str, keep: Sequence[str] = ()) -> DataFrame:
     """A basket per text: its distinct Unicode code points (order is lost).
 
     An empty text gives an empty basket, which still counts in ``N``.
     """
     chars = F.regexp_extract_all(F.col(col), F.lit("(?s)(.)"), 1)
-    return df.select(clean_items(chars).alias("items"))
+    return df.select(*keep, clean_items(chars).alias("items"))
 
 
 def _threshold(min_support: float, decay: float, k: int) -> float:
     return min_support * decay ** (k - 1)
 
 
-def _frequent(counts: DataFrame, n: int, thr: float) -> DataFrame:
-    support = F.col("freq").cast("double") / F.lit(float(n))
-    return counts.withColumn("support", support).where(F.col("support") >= F.lit(thr))
+def _frequent(counts: DataFrame, n: int | DataFrame, thr: float, by: list[str], min_count: int) -> DataFrame:
+    """Counts that reach both limits, with their support among ``n`` baskets (per group: a table of them)."""
+    counts = counts.join(n, by) if by else counts.withColumn("_n", F.lit(n))
+    support = F.col("freq").cast("double") / F.col("_n").cast("double")
+    enough = (F.col("freq") >= min_count) & (F.col("support") >= F.lit(thr))
+    return counts.withColumn("support", support).where(enough).drop("_n")
 
 
-def extend_itemsets(itemsets: DataFrame, k: int) -> DataFrame:
+def extend_itemsets(itemsets: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """Candidate k-sets: every k-set all of whose (k-1)-subsets are in ``itemsets``.
 
     Two (k-1)-sets sharing their first k-2 items are joined on that prefix
     (an equi-join, never a cross product); the candidate is kept only if all
     of its k subsets of size k-1 are present (explode plus semi-join, then a
-    count of matches per candidate).
+    count of matches per candidate). With ``by``, sets of each group extend
+    sets of the same group only.
     """
-    prev = itemsets.where(F.size("items") == k - 1).select("items")
+    by = list(by)
+    prev = itemsets.where(F.size("items") == k - 1).select(*by, "items")
     if k == 2:
         raise ValueError("size-2 candidates are all pairs of frequent items; mine them directly")
     a = prev.select(
-        F.slice("items", 1, k - 2).alias("prefix"), F.element_at("items", -1).alias("a_last")
+        *by, F.slice("items", 1, k - 2).alias("prefix"), F.element_at("items", -1).alias("a_last")
     )
     b = prev.select(
-        F.slice("items", 1, k - 2).alias("prefix"), F.element_at("items", -1).alias("b_last")
+        *by, F.slice("items", 1, k - 2).alias("prefix"), F.element_at("items", -1).alias("b_last")
     )
-    joined = a.join(b, "prefix").where(F.col("a_last") < F.col("b_last"))
+    joined = a.join(b, [*by, "prefix"]).where(F.col("a_last") < F.col("b_last"))
     cands = joined.select(
-        F.concat("prefix", F.array("a_last", "b_last")).alias("items")
+        *by, F.concat("prefix", F.array("a_last", "b_last")).alias("items")
     ).distinct()
     subsets = cands.select(
+        *by,
         "items",
         F.explode(
             F.transform(
@@ -105,17 +113,17 @@ def extend_itemsets(itemsets: DataFrame, k: int) -> DataFrame:
         ).alias("sub"),
     )
     present = subsets.join(
-        prev.withColumnRenamed("items", "sub"), "sub", "left_semi"
+        prev.withColumnRenamed("items", "sub"), [*by, "sub"], "left_semi"
     )
-    return present.groupBy("items").count().where(F.col("count") == k).select("items")
+    return present.groupBy(*by, "items").count().where(F.col("count") == k).select(*by, "items")
 
 
-def _prune_to_frequent(weighted: DataFrame, singles: DataFrame) -> DataFrame:
+def _prune_to_frequent(weighted: DataFrame, singles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Remove infrequent items from weighted baskets and merge those that become equal."""
-    items = weighted.select(F.col("items").alias("_all"), "w", F.explode("items").alias("item"))
-    kept = items.join(singles.select("item"), "item", "left_semi")
-    pruned = kept.groupBy("_all", "w").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    return pruned.where(F.size("items") >= 2).groupBy("items").agg(F.sum("w").alias("w"))
+    items = weighted.select(*by, F.col("items").alias("_all"), "w", F.explode("items").alias("item"))
+    kept = items.join(singles.select(*by, "item"), [*by, "item"], "left_semi")
+    pruned = kept.groupBy(*by, "_all", "w").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    return pruned.where(F.size("items") >= 2).groupBy(*by, "items").agg(F.sum("w").alias("w"))
 
 
 def frequent_itemsets(
@@ -126,6 +134,8 @@ def frequent_itemsets(
     items_col: str = "items",
     n_baskets: int | None = None,
     weight_col: str | None = None,
+    by: Sequence[str] = (),
+    min_count: int = 1,
 ) -> DataFrame:
     """All itemsets of 1 to ``max_size`` items whose support reaches the threshold.
 
@@ -133,42 +143,47 @@ def frequent_itemsets(
     below 1 a k-set must reach its own threshold and all its (k-1)-subsets
     must have reached theirs. ``n_baskets`` overrides the denominator (for
     example when empty baskets are not rows of ``baskets``); ``weight_col``
-    holds how many baskets a row stands for, one each without it.
+    holds how many baskets a row stands for, one each without it. With ``by``
+    each group of baskets is mined on its own, all groups in the same jobs, and
+    its baskets are its denominator. Sets in fewer than ``min_count`` baskets
+    are never frequent.
 
-    Returns ``items ARRAY<STRING>, size INT, freq BIGINT, support DOUBLE``.
+    Returns ``items ARRAY<STRING>, size INT, freq BIGINT, support DOUBLE``,
+    after the columns of ``by``.
     """
-    spark = baskets.sparkSession
+    by = list(by)
     merged = (
-        baskets.groupBy(clean_items(F.col(items_col)).alias("items"))
+        baskets.groupBy(*by, clean_items(F.col(items_col)).alias("items"))
         .agg(F.sum(weight_col).alias("w") if weight_col else F.count("*").alias("w"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     cached = [merged]
-    n = (merged.agg(F.sum("w")).first()[0] or 0) if n_baskets is None else n_baskets
-    schema = "items array<string>, size int, freq bigint, support double"
-    if n == 0 or max_size < 1:
-        return spark.createDataFrame([], schema)
-
-    singles = _frequent(
-        merged.select("w", F.explode("items").alias("item")).groupBy("item").agg(F.sum("w").alias("freq")),
-        n,
-        _threshold(min_support, decay, 1),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    if by:
+        n = merged.groupBy(*by).agg(F.sum("w").alias("_n"))
+    else:
+        n = (merged.agg(F.sum("w")).first()[0] or 0) if n_baskets is None else n_baskets
+
+    def frequent(counts: DataFrame, k: int) -> DataFrame:
+        return _frequent(counts, n, _threshold(min_support, decay, k), by, min_count)
+
+    single_items = merged.select(*by, "w", F.explode("items").alias("item"))
+    singles = frequent(single_items.groupBy(*by, "item").agg(F.sum("w").alias("freq")), 1).persist(StorageLevel.MEMORY_AND_DISK)
     cached.append(singles)
     levels = [
         singles.select(
-            F.array("item").alias("items"), F.lit(1).alias("size"), "freq", "support"
+            *by, F.array("item").alias("items"), F.lit(1).alias("size"), "freq", "support"
         )
     ]
 
     if max_size >= 2:
-        weighted = _prune_to_frequent(merged, singles).persist(StorageLevel.MEMORY_AND_DISK)
+        weighted = _prune_to_frequent(merged, singles, by).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(weighted)
         # Each state row is a frequent (k-1)-set inside a basket, with the
         # basket's items that sort after the set's last item.
         state = weighted.select(
-            "w", F.posexplode("items").alias("p", "x"), F.col("items").alias("_all")
+            *by, "w", F.posexplode("items").alias("p", "x"), F.col("items").alias("_all")
         ).select(
+            *by,
             "w",
             F.array("x").alias("prefix"),
             F.expr("slice(_all, p + 2, size(_all))").alias("rest"),
@@ -176,22 +191,23 @@ def frequent_itemsets(
         frequent_prev = levels[0]
         for k in range(2, max_size + 1):
             ext = state.select(
-                "w", "prefix", F.posexplode("rest").alias("p", "x"), "rest"
+                *by, "w", "prefix", F.posexplode("rest").alias("p", "x"), "rest"
             ).select(
+                *by,
                 "w",
                 F.concat("prefix", F.array("x")).alias("prefix"),
                 F.expr("slice(rest, p + 2, size(rest))").alias("rest"),
             )
             if k >= 3:
-                cands = extend_itemsets(frequent_prev, k)
+                cands = extend_itemsets(frequent_prev, k, by)
                 ext = ext.join(
                     cands.withColumnRenamed("items", "prefix"),
-                    "prefix",
+                    [*by, "prefix"],
                     "left_semi",
                 )
-            counts = ext.groupBy(F.col("prefix").alias("items")).agg(F.sum("w").alias("freq"))
-            level = _frequent(counts, n, _threshold(min_support, decay, k)).select(
-                "items", F.lit(k).alias("size"), "freq", "support"
+            counts = ext.groupBy(*by, F.col("prefix").alias("items")).agg(F.sum("w").alias("freq"))
+            level = frequent(counts, k).select(
+                *by, "items", F.lit(k).alias("size"), "freq", "support"
             ).persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(level)
             if level.isEmpty():
@@ -200,8 +216,8 @@ def frequent_itemsets(
             frequent_prev = level
             if k < max_size:
                 state = ext.where(F.size("rest") > 0).join(
-                    level.select(F.col("items").alias("prefix")),
-                    "prefix",
+                    level.select(*by, F.col("items").alias("prefix")),
+                    [*by, "prefix"],
                     "left_semi",
                 ).persist(StorageLevel.MEMORY_AND_DISK)
                 cached.append(state)
@@ -213,7 +229,7 @@ def frequent_itemsets(
     for df in cached:
         df.unpersist()
     return out.select(
-        "items", F.col("size").cast("int"), F.col("freq").cast("bigint"), F.col("support").cast("double")
+        *by, "items", F.col("size").cast("int"), F.col("freq").cast("bigint"), F.col("support").cast("double")
     )
 
 
@@ -265,19 +281,35 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     return rules.where(F.col("confidence") >= F.lit(float(min_confidence)))
 
 
-def top_itemsets(itemsets: DataFrame, n: int = 20) -> DataFrame:
-    """The n best-supported itemsets of each size: freq descending, ties by items.
+def suggest_items(baskets: DataFrame, key: str, rules: DataFrame) -> DataFrame:
+    """Items that a basket lacks but that rules expect beside the items it has.
+
+    A rule applies when the basket holds its whole antecedent; suggested items
+    make no further rule apply. Rules are looked up by their antecedent's first
+    item, once for each distinct basket. Returns ``key, item``, the largest
+    ``confidence`` among the applying rules and their number, ``rules``.
+    """
+    held = baskets.select("items").distinct().select("items", F.explode("items").alias("first"))
+    by_first = rules.select("antecedent", "consequent", "confidence", F.col("antecedent")[0].alias("first"))
+    applying = held.join(by_first, "first").where(F.size(F.array_except("antecedent", "items")) == 0)
+    missing = applying.select("items", "confidence", F.explode(F.array_except("consequent", "items")).alias("item"))
+    best = missing.groupBy("items", "item").agg(F.max("confidence").alias("confidence"), F.count("*").alias("rules"))
+    return baskets.join(best, "items").select(key, "item", "confidence", "rules")
+
+
+def top_itemsets(itemsets: DataFrame, n: int = 20, by: Sequence[str] = ()) -> DataFrame:
+    """The n best-supported itemsets of each size (and group): freq descending, ties by items.
 
     The row-number filter lets Spark keep a partial top n per partition
     before the shuffle (window group limit).
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy("size").orderBy(F.desc("freq"), F.asc("items"))
+    w = Window.partitionBy(*by, "size").orderBy(F.desc("freq"), F.asc("items"))
     return (
         itemsets.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= n)
-        .select("size", "rank", "items", "freq", "support")
+        .select(*by, "size", "rank", "items", "freq", "support")
     )
 
 

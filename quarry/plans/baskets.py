@@ -73,6 +73,12 @@ def keyword_rules(spark: SparkSession, root: str) -> DataFrame:
     return patterns.association_rules(keyword_itemsets(spark, root), TAG_MIN_CONFIDENCE)
 
 
+def project_tag_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Tags that a project lacks but that the tag rules expect beside the tags it has."""
+    found = patterns.suggest_items(tag_baskets(spark, root), "project_id", keyword_rules(spark, root))
+    return found.withColumnRenamed("item", "tag_name")
+
+
 def keyword_itemsets_seeded(spark: SparkSession, root: str) -> DataFrame:
     """Tag sets up to three, mined from single tags whose supports count rows.
 

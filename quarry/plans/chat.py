@@ -120,6 +120,21 @@ def badge_retention(spark: SparkSession, root: str) -> DataFrame:
     return audience.badge_retention(_leading_holders(spark, root), chat(spark, root))
 
 
+def badge_standings(spark: SparkSession, root: str) -> DataFrame:
+    """All fan badges of the site by wearers; copies of a message need no removal to count them."""
+    return audience.badge_standings(extract.chat_messages(payloads(spark, root), dedupe=False))
+
+
+def room_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Which rooms share their audience: for every two rooms, how many senders chat in both."""
+    return audience.audience_overlap(extract.chat_messages(payloads(spark, root), dedupe=False))
+
+
+def gift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Gifts of each kind sent per room and day, their givers and the most generous one."""
+    return audience.gift_report(extract.gifts(payloads(spark, root)))
+
+
 def badge_level_histogram(spark: SparkSession, root: str) -> DataFrame:
     return audience.level_histogram(_leading_holders(spark, root), "badge_level", "holders")
 
@@ -156,6 +171,7 @@ CHAR_DECAY = 0.5
 CHAR_MAX_SIZE = 4
 CHAR_TOP = 20
 CHAR_MIN_CONFIDENCE = 1.0
+ROOM_CHAR_MIN_COUNT = 5
 
 
 def character_itemsets(spark: SparkSession, root: str) -> DataFrame:
@@ -171,6 +187,16 @@ def hot_characters(spark: SparkSession, root: str) -> DataFrame:
     return patterns.top_itemsets(character_itemsets(spark, root), CHAR_TOP)
 
 
+def hot_characters_by_room(spark: SparkSession, root: str) -> DataFrame:
+    """Each room's 20 most frequent character sets of each size, among sets in at least 5 of its messages."""
+    messages = chat(spark, root)
+    baskets = patterns.baskets_from_text(messages, "content", keep=("room_id",))
+    found = patterns.frequent_itemsets(
+        baskets, CHAR_MIN_SUPPORT, CHAR_MAX_SIZE, decay=CHAR_DECAY, by=["room_id"], min_count=ROOM_CHAR_MIN_COUNT
+    )
+    return patterns.top_itemsets(found, CHAR_TOP, by=["room_id"])
+
+
 def hot_character_rules(spark: SparkSession, root: str) -> DataFrame:
     """Character rules that always hold (confidence 1) over all frequent sets."""
     return patterns.association_rules(character_itemsets(spark, root), CHAR_MIN_CONFIDENCE)
