@@ -225,6 +225,40 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int | None = Non
 # ------------------------------------------------------ self-organizing map
 
 
+def som_map(points: DataFrame, features: str, rows: int = 6, cols: int = 6, epochs: int = 20) -> np.ndarray:
+    """Weights of a map whose winner is the nearest unit, unit ``i * cols + j`` at grid position ``(i, j)``.
+
+    The units start on the plane of the points' two main directions, so
+    neighbours begin alike. Each epoch sums the points per winner in one
+    distributed pass and moves every unit to the mean of all points, weighted
+    by a Gaussian of the grid distance whose width shrinks from half the grid
+    to a little over half a step.
+    """
+    d = len(points.select(features).first()[0])
+    x = [F.element_at(features, j + 1) for j in range(d)]
+    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    moments = points.agg(*(F.avg(c) for c in x), *(F.covar_pop(x[i], x[j]) for i, j in pairs)).first()
+    covariance = np.zeros((d, d))
+    for (i, j), c in zip(pairs, moments[d:]):
+        covariance[i, j] = covariance[j, i] = c
+    spread, axes = np.linalg.eigh(covariance)
+    plane = (axes * np.sqrt(np.maximum(spread, 0.0)))[:, ::-1][:, :2]
+    grid = np.array([(i, j) for i in range(rows) for j in range(cols)], dtype=float)
+    centred = 2.0 * grid / np.maximum([rows - 1, cols - 1], 1) - 1.0
+    w = np.array(moments[:d]) + 1.5 * centred[:, : plane.shape[1]] @ plane.T
+    apart = ((grid[:, None, :] - grid[None, :, :]) ** 2).sum(axis=2)
+    data = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
+    for width in np.geomspace(max(rows, cols) / 2.0, 0.6, epochs):
+        won = data.groupBy(nearest_centre(F.col(features), w.tolist()).alias("u")).agg(F.count("*"), *(F.sum(c) for c in x))
+        counts, sums = np.zeros(len(w)), np.zeros_like(w)
+        for u, n, *total in won.collect():  # one row per unit
+            counts[u], sums[u] = n, total
+        near = np.exp(-apart / (2.0 * width * width))
+        w = (near @ sums) / (near @ counts)[:, None]
+    data.unpersist()
+    return w
+
+
 @dataclass
 class SomModel:
     rows: int

@@ -66,13 +66,16 @@ def _local_top_k(q: pd.DataFrame, t: pd.DataFrame, k: int) -> pd.DataFrame:
 def vote(candidates: DataFrame, k: int) -> DataFrame:
     """Plurality vote of each query's k nearest candidates; ties to the smaller label.
 
-    Candidates are ranked by distance, then training id.
+    Candidates are ranked by distance, then training id. ``votes`` is how many of
+    a query's ``neighbours`` carry the predicted label.
     """
     w = Window.partitionBy("qid").orderBy("dist", "tid")
     top = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     counts = top.groupBy("qid", "tlabel").count()
     best = counts.groupBy("qid").agg(
-        F.min_by("tlabel", F.struct((-F.col("count")).alias("n"), F.col("tlabel").alias("l"))).alias("prediction")
+        F.min_by("tlabel", F.struct((-F.col("count")).alias("n"), F.col("tlabel").alias("l"))).alias("prediction"),
+        F.max("count").alias("votes"),
+        F.sum("count").alias("neighbours"),
     )
     return best
 
@@ -85,7 +88,7 @@ def knn_exact(train: DataFrame, queries: DataFrame, k: int = 20, block_rows: int
     """Exact k nearest neighbours by Euclidean distance, ties by smaller training id.
 
     ``train`` and ``queries`` have ``id``, ``x ARRAY<FLOAT|DOUBLE>`` and
-    (train) ``label``. Returns ``qid, prediction`` (plurality vote).
+    (train) ``label``. Returns the plurality vote of each query (see ``vote``).
     """
     nq, nt = queries.count(), train.count()
     bq, bt = max(1, math.ceil(nq / block_rows)), max(1, math.ceil(nt / block_rows))

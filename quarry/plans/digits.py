@@ -6,7 +6,6 @@ import logging
 from functools import cache
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,30 +49,46 @@ def digit_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def _split(spark: SparkSession, root: str):
     df = images(spark, root).withColumn("is_test", features.is_test_row("image_id", SPLIT_SEED, TEST_SIZE))
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     train = df.where(~F.col("is_test")).select(F.col("image_id").alias("id"), F.col("pixels").alias("x"), F.col("digit").alias("label"))
     queries = df.where(F.col("is_test")).select(F.col("image_id").alias("id"), F.col("pixels").alias("x"), "digit")
     return train, queries
 
 
-def _scored(queries: DataFrame, votes: DataFrame, what: str) -> DataFrame:
-    out = queries.select(F.col("id").alias("image_id"), "digit").join(
-        votes.withColumnRenamed("qid", "image_id"), "image_id", "left"
-    ).select("image_id", "digit", F.col("prediction").cast("int").alias("prediction"))
+def _votes(spark: SparkSession, root: str, search) -> DataFrame:
+    """Each held-out image with its neighbours' vote, searched once for these files and kept."""
+
+    def found() -> DataFrame:
+        train, queries = _split(spark, root)
+        votes = search(train, queries, K).withColumnRenamed("qid", "image_id")
+        return queries.select(F.col("id").alias("image_id"), "digit").join(votes, "image_id", "left")
+
+    return kept_result(spark, table_location(spark, search.__name__, root, "digit_images"), found)
+
+
+def _scored(votes: DataFrame, what: str) -> DataFrame:
+    out = votes.select("image_id", "digit", F.col("prediction").cast("int").alias("prediction"))
     log.info("%s accuracy: %.4f", what, features.accuracy(out, "digit", "prediction"))
     return out
 
 
 def digit_knn(spark: SparkSession, root: str) -> DataFrame:
     """Held-out images classified by a vote of their 20 nearest training images."""
-    train, queries = _split(spark, root)
-    return _scored(queries, neighbors.knn_exact(train, queries, K), "k-NN")
+    return _scored(_votes(spark, root, neighbors.knn_exact), "k-NN")
+
+
+def digit_confusion(spark: SparkSession, root: str) -> DataFrame:
+    """How often each digit is taken for which, null where no digit holds a majority of the neighbours."""
+    votes = _votes(spark, root, neighbors.knn_exact)
+    majority = F.when(2 * F.col("votes") > F.col("neighbours"), F.col("prediction").cast("int"))
+    table = votes.groupBy("digit", majority.alias("prediction")).agg(F.count("*").alias("images"))
+    right = table.agg(F.sum(F.when(F.col("digit") == F.col("prediction"), F.col("images"))) / F.sum("images")).first()[0]
+    log.info("k-NN majority accuracy: %.4f", right or 0.0)
+    return table
 
 
 def digit_knn_approx(spark: SparkSession, root: str) -> DataFrame:
     """The same vote over neighbours found in the nearest k-means cells only."""
-    train, queries = _split(spark, root)
-    return _scored(queries, neighbors.knn_ivf(train, queries, K), "approximate k-NN")
+    return _scored(_votes(spark, root, neighbors.knn_ivf), "approximate k-NN")
 
 
 # Reference SQL (DuckDB): the first 200 images by id with their position.

@@ -7,16 +7,17 @@ copies). Clustering points are the distinct specimen ids with features.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import classify, cluster, features
 from quarry.plans.chat import table_location
-from quarry.session import kept_result, new_output_path, path_exists
+from quarry.session import kept_result, path_exists
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -55,16 +56,18 @@ def specimen_split(spark: SparkSession, root: str) -> DataFrame:
     return df.select("specimen_id", "features", "species", "is_test")
 
 
-def _split(spark: SparkSession, root: str) -> DataFrame:
-    return specimen_split(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+def naive_bayes_model(spark: SparkSession, root: str) -> classify.GaussianNBModel:
+    """The naive Bayes model of the training side, fitted once for these files and kept."""
+    train = specimen_split(spark, root).where(~F.col("is_test"))
+    path = table_location(spark, "naive_bayes_model", root, "specimens")
+    fit = partial(classify.gaussian_nb, train, "features", "species")
+    return classify.kept_model(spark, path, classify.GaussianNBModel, fit)
 
 
 def species_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     """Gaussian naive Bayes fitted on the training side, scored on the test side."""
-    split = _split(spark, root)
-    model = classify.gaussian_nb(split.where(~F.col("is_test")), "features", "species")
-    model.save(spark, new_output_path(spark, "naive_bayes_model"))
-    test = split.where(F.col("is_test"))
+    model = naive_bayes_model(spark, root)
+    test = specimen_split(spark, root).where(F.col("is_test"))
     out = test.select(
         "specimen_id", "species", model.predict(F.col("features")).alias("prediction")
     ).withColumn("correct", F.col("prediction") == F.col("species"))
@@ -80,9 +83,7 @@ def naive_bayes_misclassified(spark: SparkSession, root: str) -> DataFrame:
 def species_svm(spark: SparkSession, root: str) -> DataFrame:
     """RBF-kernel SVM (random-feature approximation) on features scaled to [-1, 1]."""
     scaled = features.minmax_scale(labelled(spark, root), "features", -1.0, 1.0, out="x")
-    split = features.train_test_split(scaled, "specimen_id", SPLIT_SEED, TEST_SIZE).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    split = features.train_test_split(scaled, "specimen_id", SPLIT_SEED, TEST_SIZE)
     model = classify.kernel_svm(split.where(~F.col("is_test")), "x", "species")
     test = split.where(F.col("is_test"))
     out = test.select("specimen_id", "species", model.predict(F.col("x")).alias("prediction"))
@@ -92,23 +93,23 @@ def species_svm(spark: SparkSession, root: str) -> DataFrame:
 
 def _tree(spark: SparkSession, root: str):
     """The split rows, the tree fitted to them, and where it is kept for these files."""
-    split = _split(spark, root)
+    split = specimen_split(spark, root)
     path = table_location(spark, "species_tree_model", root, "specimens")
     if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
         classify.fit_tree(split.where(~F.col("is_test")), "features", "species").write().overwrite().save(path)
     return split, DecisionTreeClassificationModel.load(path), path
 
 
+def _by_tree(model: DecisionTreeClassificationModel, rows: DataFrame) -> DataFrame:
+    model = model.setFeaturesCol("_vector").setPredictionCol("_class")
+    scored = model.transform(rows.withColumn("_vector", array_to_vector("features")))
+    return scored.withColumn("prediction", F.col("_class").cast("int"))
+
+
 def species_tree(spark: SparkSession, root: str) -> DataFrame:
     """A Gini tree grown until pure, scored on the held-out rows; the model is saved."""
-    from pyspark.ml.functions import array_to_vector
-
     split, model, _ = _tree(spark, root)
-    test = split.where(F.col("is_test")).withColumn("fv", array_to_vector("features"))
-    model = model.setFeaturesCol("fv").setPredictionCol("_p")
-    scored = model.transform(test).select(
-        "specimen_id", "species", F.col("_p").cast("int").alias("prediction")
-    )
+    scored = _by_tree(model, split.where(F.col("is_test"))).select("specimen_id", "species", "prediction")
     log.info("tree test accuracy: %.4f", features.accuracy(scored, "species", "prediction"))
     return scored
 
@@ -119,6 +120,29 @@ def tree_node_profile(spark: SparkSession, root: str) -> DataFrame:
     return classify.tree_nodes(spark, path, 3)
 
 
+def species_labelling(spark: SparkSession, root: str) -> DataFrame:
+    """Name the species of every unlabelled specimen with the classifier that is best on held-out rows.
+
+    The winner (ties in the order naive Bayes, SVM, tree) is fitted anew on all labelled rows.
+    """
+    tests = {"naive_bayes": species_naive_bayes, "svm": species_svm, "tree": species_tree}
+    scores = {name: features.accuracy(job(spark, root), "species", "prediction") for name, job in tests.items()}
+    log.info("test accuracies: %s", scores)
+    best = max(scores, key=scores.get)
+    known = labelled(spark, root)
+    unknown = specimens(spark, root).where("features IS NOT NULL AND species IS NULL")
+    if best == "naive_bayes":
+        model = classify.gaussian_nb(known, "features", "species")
+        named = unknown.withColumn("prediction", model.predict(F.col("features")))
+    elif best == "svm":
+        scaled = features.scale_expr(F.col("features"), features.position_bounds(known, "features"), -1.0, 1.0)
+        model = classify.kernel_svm(known.withColumn("x", scaled), "x", "species")
+        named = unknown.withColumn("prediction", model.predict(scaled))
+    else:
+        named = _by_tree(classify.fit_tree(known, "features", "species"), unknown)
+    return named.select("specimen_id", "prediction", F.lit(best).alias("model"))
+
+
 def flipped_union(spark: SparkSession, root: str) -> DataFrame:
     """Two point sets split at x = 5.8, the second with flipped binary labels, stacked."""
     pts = labelled(spark, root).select(
@@ -133,8 +157,11 @@ def flipped_union(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _boost(spark: SparkSession, root: str):
-    data = flipped_union(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    model = classify.samme(data, ["x", "y"], "label", BOOST_ROUNDS, BOOST_RATE)
+    """The flipped points and the trees boosted on them, fitted once for these files and kept."""
+    data = flipped_union(spark, root)
+    path = table_location(spark, "boosted_trees", root, "specimens")
+    fit = partial(classify.samme, data, ["x", "y"], "label", BOOST_ROUNDS, BOOST_RATE)
+    model = classify.kept_model(spark, path, classify.BoostedTrees, fit)
     log.info("boosting: %d rounds, training accuracy %.4f", model.rounds, model.train_accuracy)
     return data, model
 
@@ -185,13 +212,18 @@ def species_decision_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_points(spark: SparkSession, root: str, lo: float = -1.0, hi: float = 1.0) -> DataFrame:
-    """Distinct specimen ids with features, scaled per position to [lo, hi]."""
-    pts = specimens(spark, root).where(F.col("features").isNotNull()).dropDuplicates(["specimen_id"])
-    return features.minmax_scale(pts, "features", lo, hi, out="x").select("specimen_id", "x")
+    """Distinct specimen ids with features, scaled per position to [lo, hi]; written once for these files."""
+
+    def scaled() -> DataFrame:
+        pts = specimens(spark, root).where(F.col("features").isNotNull()).dropDuplicates(["specimen_id"])
+        return features.minmax_scale(pts, "features", lo, hi, out="x").select("specimen_id", "x", "species")
+
+    path = table_location(spark, "specimen_points", root, "specimens")
+    return kept_result(spark, f"{path}/{lo:g}_to_{hi:g}", scaled)
 
 
 def _kmeans(spark: SparkSession, root: str):
-    pts = cluster_points(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = cluster_points(spark, root)
     model = cluster.kmeans(pts, "x", KMEANS_K, KMEANS_SEED)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     return pts, cluster.assign(pts, "x", centres)
@@ -211,7 +243,7 @@ def specimen_cluster_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def specimen_minibatch_kmeans(spark: SparkSession, root: str) -> DataFrame:
     """Four clusters by mini-batch k-means; reports the final centres and inertia."""
-    pts = cluster_points(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = cluster_points(spark, root)
     centres, _ = cluster.minibatch_kmeans(pts, "specimen_id", "x", KMEANS_K, seed=KMEANS_SEED)
     assigned = cluster.assign(pts, "x", centres)
     log.info("mini-batch k-means centres %s, inertia %.6f", centres, cluster.inertia(assigned, "x", centres))
@@ -245,6 +277,20 @@ def specimen_som_assign(spark: SparkSession, root: str) -> DataFrame:
     return pts.select("specimen_id", model.winner(F.col("x")).alias("unit"))
 
 
+def specimen_som_map(spark: SparkSession, root: str) -> DataFrame:
+    """Every unit of a 6 x 6 map of the specimens: weights, points won and their most common species."""
+    pts = cluster_points(spark, root)
+    weights = cluster.som_map(pts, "x", SOM_ROWS, SOM_COLS).tolist()
+    units = spark.createDataFrame(list(enumerate(weights)), "unit int, weights array<double>")
+    won = cluster.assign(pts, "x", weights, "unit").groupBy("unit", "species").agg(F.count("*").alias("n"))
+    common = F.struct((-F.col("n")).alias("fewer"), F.col("species").alias("s"))
+    totals = won.groupBy("unit").agg(
+        F.sum("n").alias("points"),
+        F.min(F.when(F.col("species").isNotNull(), common))["s"].alias("species"),
+    )
+    return units.join(totals, "unit", "left").fillna(0, ["points"]).select("unit", "weights", "points", "species")
+
+
 # Reference SQL (DuckDB): each of the four positions rescaled to [0, 1].
 SPECIMEN_MINMAX_SQL = """
 WITH r AS (SELECT specimen_id, species, features FROM specimens WHERE features IS NOT NULL),
