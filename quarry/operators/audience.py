@@ -130,28 +130,49 @@ def leading_badge_holders(holders: DataFrame, leading: DataFrame, by: Sequence[s
 
 
 def audience_report(chat: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """One summary row per group: messages, senders, colours, levels and the leading badge."""
+    """One summary row per group: messages, senders, colours, levels and the leading badge.
+
+    Messages are aggregated once, per sender and badge; a sender's profile is
+    the row with their first message. Totals and badges then come from the
+    same table of one row per group and badge.
+    """
     by = list(by)
-    profiles = viewer_profiles(chat, by)
-    totals = profiles.groupBy(*by).agg(
-        F.sum("messages").cast("bigint").alias("messages"),
-        F.count("*").alias("viewers"),
-        F.sum("white").cast("bigint").alias("white_messages"),
-        F.avg(F.col("level").cast("double")).alias("mean_level"),
-    ).withColumn("colored_messages", F.col("messages") - F.col("white_messages"))
-    leading = leading_badge(badge_profiles(badge_holders(chat, by), by), by)
-    out = totals.join(leading, by, "left")
-    return out.select(
+    worn = chat.groupBy(*by, "user_id", "badge").agg(
+        F.min(F.struct("seq", "level", "badge_level")).alias("first"),
+        F.count("*").alias("messages"),
+        F.count_if(F.col("color") == 0).alias("white"),
+    )
+    earliest = F.min("first.seq").over(Window.partitionBy(*by, "user_id"))
+    level, badge_level = F.col("first.level"), F.col("first.badge_level")
+    profile_level = F.when(F.col("is_profile"), level)
+    badges = worn.withColumn("is_profile", F.col("first.seq") == earliest).groupBy(*by, "badge").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("white").alias("white"),
+        F.count_if("is_profile").alias("viewers"),
+        F.sum(profile_level).alias("levels"),
+        F.count(profile_level).alias("known_levels"),
+        F.count("*").alias("wearers"),
+        F.avg(badge_level.cast("double")).alias("mean_badge_level"),
+        F.count_if(badge_level < level).alias("below_level"),
+    )
+    ranked_badge = F.struct((-F.col("wearers")).alias("fewer"), "badge", "wearers", "mean_badge_level", "below_level")
+    return badges.groupBy(*by).agg(
+        F.sum("messages").alias("messages"),
+        F.sum("viewers").alias("viewers"),
+        F.sum("white").alias("white_messages"),
+        (F.sum("levels") / F.sum("known_levels")).alias("mean_level"),
+        F.min(F.when(F.col("badge") != NO_BADGE, ranked_badge)).alias("top"),
+    ).select(
         *by,
         "messages",
         "viewers",
         "white_messages",
-        "colored_messages",
+        (F.col("messages") - F.col("white_messages")).alias("colored_messages"),
         "mean_level",
-        "top_badge",
-        F.col("top_badge_wearers").cast("bigint").alias("top_badge_wearers"),
-        "mean_badge_level",
-        F.col("badge_below_level").cast("bigint").alias("badge_below_level"),
+        F.col("top.badge").alias("top_badge"),
+        F.col("top.wearers").alias("top_badge_wearers"),
+        F.col("top.mean_badge_level").alias("mean_badge_level"),
+        F.col("top.below_level").alias("badge_below_level"),
     )
 
 

@@ -79,12 +79,15 @@ def pagerank(
     max_iter: int = 1000,
     id_col: str = "id",
     rounds_per_job: int = 10,
+    links_per_part: int = 100_000,
 ) -> PageRankResult:
     """Unnormalized PageRank: ``r <- (1 - d) + d * sum_u P(u, v) r(u)`` from all ones.
 
     Dead ends pass nothing on, so ranks need not sum to the vertex count.
-    The transition table gets one extra self-row per vertex (share 0, flagged
-    ``_own``) and is partitioned by ``src`` and cached once. A round is then a
+    The transition table gets one extra self-row per vertex (share 0, with its
+    number of ``parts``) and is partitioned and cached once. The out-links of a source are
+    dealt into parts of about ``links_per_part``, and its rank is sent to each,
+    so a hub's links are spread over many tasks. A round is then a
     single join of the ranks to that table and one ``groupBy`` on the target:
     every link sends ``share * rank`` and every self-row carries the old rank,
     so the new rank and its squared change come out of the same aggregation
@@ -100,31 +103,40 @@ def pagerank(
     """
     spark = vertices.sparkSession
     verts = vertices.select(F.col(id_col).alias("id")).distinct()
-    links = transition_weights(edges).select("src", "dst", "share", F.lit(False).alias("_own"))
-    selfs = verts.select(
-        F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("_own")
+    links = transition_weights(edges).select("src", "dst", "share")
+    parts = links.groupBy("src").agg(F.ceil(F.count("*") / links_per_part).cast("int").alias("parts"))
+    dealt = links.join(parts, "src").select(
+        "src", F.pmod(F.hash("dst"), "parts").alias("part"), "dst", "share", F.lit(None).cast("int").alias("parts")
     )
-    trans = links.unionByName(selfs).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    selfs = verts.withColumnRenamed("id", "src").join(parts, "src", "left").select(
+        "src", F.lit(0).alias("part"), F.col("src").alias("dst"), F.lit(0.0).alias("share"), F.coalesce("parts", F.lit(1)).alias("parts")
+    )
+    trans = dealt.unionByName(selfs).repartition("src", "part").persist(StorageLevel.MEMORY_AND_DISK)
 
     def step(ranks: DataFrame) -> DataFrame:
         return (
-            trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+            trans.join(
+                ranks.select(F.col("id").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")),
+                ["src", "part"],
+            )
             .groupBy(F.col("dst").alias("id"))
             .agg(
                 F.sum(F.col("share") * F.col("rank")).alias("_in"),
-                F.max(F.when(F.col("_own"), F.col("rank"))).alias("_old"),
+                F.max(F.when(F.col("parts").isNotNull(), F.col("rank"))).alias("_old"),
+                F.max("parts").alias("parts"),
             )
-            .select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")).alias("rank"), "_old")
+            .select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")).alias("rank"), "_old", "parts")
         )
 
-    ranks, previous = materialize(verts.select("id", F.lit(1.0).alias("rank")), "pagerank_round")
+    start = trans.where("parts IS NOT NULL").select(F.col("src").alias("id"), F.lit(1.0).alias("rank"), "parts")
+    ranks, previous = materialize(start, "pagerank_round")
     rounds, change = 0, float("inf")
     while rounds < max_iter:
         n = min(rounds_per_job, max_iter - rounds)
         cur = ranks
         for _ in range(n):
-            cur = step(cur.select("id", "rank"))
-        cur = cur.select("id", "rank", F.pow(F.col("rank") - F.col("_old"), 2).alias("_d2"))
+            cur = step(cur)
+        cur = cur.select("id", "rank", "parts", F.pow(F.col("rank") - F.col("_old"), 2).alias("_d2"))
         ranks, path = materialize(cur, "pagerank_round")
         remove_own_output(spark, previous)
         previous = path

@@ -7,19 +7,23 @@ pipe-separated fields per line; room-statistics files are named
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.fields import strict_int
+from quarry.session import remove_own_output
 
 CHAT_LOG_FIELDS = ["user_id", "nickname", "level", "content", "badge", "badge_level", "color"]
 NO_BADGE_MARKER = "/bl@=0"
 NO_BADGE = "NONE"
 
 LOG_NAME = r"(?:^|/)([^/]+)_([0-9]{2}_[0-9]{2}_[0-9]{4})\.txt$"
-STATS_NAME = r"(?:^|/)(?:file_name=)?([^/=]+)_([0-9]{2}_[0-9]{2}_[0-9]{4})room_gift\.txt(?:/|$)"
+STATS_NAME = r"(?:^|/)([^/]+)_([0-9]{2}_[0-9]{2}_[0-9]{4})room_gift\.txt$"
 
 
 @F.pandas_udf(T.StringType())
@@ -110,7 +114,9 @@ def chat_log_line(df: DataFrame) -> Column:
 
 
 def write_chat_log(df: DataFrame, path: str) -> None:
-    """Write messages as text logs, one folder per room and day, lines in ``seq`` order.
+    """Add messages to text logs, one folder per room and day, lines in ``seq`` order.
+
+    Lines written earlier stay as they are.
 
     Range partitioning on (room, day, seq) spreads a hot room-day over several
     tasks by ``seq`` range; each task writes its files in ascending ``seq``,
@@ -121,7 +127,7 @@ def write_chat_log(df: DataFrame, path: str) -> None:
         .repartitionByRange("room_id", "day", "seq")
         .sortWithinPartitions("room_id", "day", "seq")
         .select("room_id", "day", "value")
-        .write.mode("overwrite")
+        .write.mode("append")
         .partitionBy("room_id", "day")
         .text(path)
     )
@@ -132,11 +138,15 @@ def stats_file_name(room: Column, day: Column) -> Column:
 
 
 def write_room_stats(stats: DataFrame, path: str) -> None:
-    """One ``hot|fans|`` file per room and day, samples in ``received_at`` order.
+    """One file ``<room>_<DD_MM_YYYY>room_gift.txt`` of ``hot|fans|`` lines per room and day, in ``received_at`` order.
 
     A room-day series holds one sample per polling interval (about 288 a
-    day), so each file is written by one task; nulls are written empty.
+    day), so each file is written by one task; nulls are written empty. The
+    files are written to a new hidden folder first and moved under their names
+    when all are complete; a file that is there already is an error.
     """
+    spark = stats.sparkSession
+    staged = f"{path}/_staged-{uuid.uuid4().hex}"
     line = F.concat(
         F.coalesce(F.col("hot").cast("string"), F.lit("")),
         F.lit("|"),
@@ -154,10 +164,22 @@ def write_room_stats(stats: DataFrame, path: str) -> None:
         .repartition("file_name")
         .sortWithinPartitions("file_name", "received_at", "hot", "fans")
         .select("file_name", "value")
-        .write.mode("overwrite")
-        .partitionBy("file_name")
-        .text(path)
+        .write.partitionBy("file_name")
+        .text(staged)
     )
+    _move_named(spark, staged, path)
+    remove_own_output(spark, staged)
+
+
+def _move_named(spark: SparkSession, staged: str, path: str) -> None:
+    """Move the one text file of each folder ``file_name=<name>`` in ``staged`` to ``path/<name>``."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = jpath(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for part in fs.globStatus(jpath(f"{staged}/file_name=*/part-*")):
+        name = unquote(part.getPath().getParent().getName().removeprefix("file_name="))
+        target = jpath(jpath(path), name.replace("/", "%2F"))
+        if fs.exists(target) or not fs.rename(part.getPath(), target):
+            raise FileExistsError(target.toString())
 
 
 def read_room_stats(spark: SparkSession, path: str) -> DataFrame:
@@ -165,11 +187,11 @@ def read_room_stats(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is read whole (a day's series is small) so its lines keep their
     order; ``seq`` is the 0-based index among non-empty lines. Room and day
-    come from the file name (or its folder when written by ``write_room_stats``).
+    come from the file name.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    files = raw.select(F.col("_metadata.file_path").alias("path"), "value")
-    room, day = room_and_day(F.col("path"), STATS_NAME)
+    files = raw.select(F.col("_metadata.file_name").alias("name"), "value")
+    room, day = room_and_day(F.col("name"), STATS_NAME)
     lines = files.select(
         room.alias("room_id"),
         day.alias("day"),

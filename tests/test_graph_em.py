@@ -29,7 +29,7 @@ def test_pagerank_solves_linear_system(spark):
     weights = [(a, b, float(rng.integers(0, 4))) for a, b in sorted(pairs)]
     vertices = spark.createDataFrame([(i,) for i in range(n)], "id long")
     edges = spark.createDataFrame(weights, "src long, dst long, weight double")
-    got = {r["id"]: r["rank"] for r in graph.pagerank(vertices, edges).ranks.collect()}
+    got = {r["id"]: r["rank"] for r in graph.pagerank(vertices, edges, links_per_part=2).ranks.collect()}
     a = np.zeros((n, n))
     for s, d, w in weights:
         a[s, d] += w

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 
+import pytest
+
 from quarry.operators import extract
 from quarry.plans import chat_logs
 from quarry.sources import text_logs
@@ -110,3 +113,6 @@ def test_room_stats_files_round_trip(spark, scratch):
     got = sorted(tuple(r) for r in text_logs.read_room_stats(spark, f"{scratch}/files").collect())
     assert got == [("7", date(2026, 3, 2), 0, 5, 10), ("7", date(2026, 3, 2), 1, None, 11),
                    ("7", date(2026, 3, 2), 2, 0, 12), ("8", date(2026, 3, 3), 0, 1, None)]
+    assert {n for n in os.listdir(f"{scratch}/files") if n[0] not in "._"} == {"7_02_03_2026room_gift.txt", "8_03_03_2026room_gift.txt"}
+    with pytest.raises(FileExistsError):
+        text_logs.write_room_stats(stats, f"{scratch}/files")
