@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -225,6 +227,29 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int | None = Non
 # ------------------------------------------------------ self-organizing map
 
 
+def _nearest(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.stack([((x - w) ** 2).sum(axis=1) for w in weights]).argmin(axis=0)
+
+
+def nearest_unit(features: Column, weights: np.ndarray) -> Column:
+    """Each point's nearest unit, ties to the smaller; for more units than one generated expression can hold."""
+
+    @F.pandas_udf("int")
+    def unit(points: pd.Series) -> pd.Series:
+        return pd.Series(_nearest(np.stack(points), weights)) if len(points) else pd.Series([], dtype="int32")
+
+    return unit(features)
+
+
+def _won_points(features: str, weights: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number and sum of the points that each unit wins (the nearest one) in each batch."""
+    for batch in batches:
+        x = np.stack(batch[features])
+        unit = _nearest(x, weights)
+        won = np.unique(unit)
+        yield pd.DataFrame({"unit": won, "n": [(unit == u).sum() for u in won], "total": [x[unit == u].sum(axis=0) for u in won]})
+
+
 def som_map(points: DataFrame, features: str, rows: int = 6, cols: int = 6, epochs: int = 20) -> np.ndarray:
     """Weights of a map whose winner is the nearest unit, unit ``i * cols + j`` at grid position ``(i, j)``.
 
@@ -249,9 +274,10 @@ def som_map(points: DataFrame, features: str, rows: int = 6, cols: int = 6, epoc
     apart = ((grid[:, None, :] - grid[None, :, :]) ** 2).sum(axis=2)
     data = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
     for width in np.geomspace(max(rows, cols) / 2.0, 0.6, epochs):
-        won = data.groupBy(nearest_centre(F.col(features), w.tolist()).alias("u")).agg(F.count("*"), *(F.sum(c) for c in x))
+        won = data.mapInPandas(partial(_won_points, features, w), "unit int, n long, total array<double>")
+        totals = won.groupBy("unit").agg(F.sum("n"), *(F.sum(F.element_at("total", j + 1)) for j in range(d)))
         counts, sums = np.zeros(len(w)), np.zeros_like(w)
-        for u, n, *total in won.collect():  # one row per unit
+        for u, n, *total in totals.collect():  # one row per unit
             counts[u], sums[u] = n, total
         near = np.exp(-apart / (2.0 * width * width))
         w = (near @ sums) / (near @ counts)[:, None]

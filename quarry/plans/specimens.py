@@ -280,9 +280,9 @@ def specimen_som_assign(spark: SparkSession, root: str) -> DataFrame:
 def specimen_som_map(spark: SparkSession, root: str) -> DataFrame:
     """Every unit of a 6 x 6 map of the specimens: weights, points won and their most common species."""
     pts = cluster_points(spark, root)
-    weights = cluster.som_map(pts, "x", SOM_ROWS, SOM_COLS).tolist()
-    units = spark.createDataFrame(list(enumerate(weights)), "unit int, weights array<double>")
-    won = cluster.assign(pts, "x", weights, "unit").groupBy("unit", "species").agg(F.count("*").alias("n"))
+    weights = cluster.som_map(pts, "x", SOM_ROWS, SOM_COLS)
+    units = spark.createDataFrame(list(enumerate(weights.tolist())), "unit int, weights array<double>")
+    won = pts.withColumn("unit", cluster.nearest_unit(F.col("x"), weights)).groupBy("unit", "species").agg(F.count("*").alias("n"))
     common = F.struct((-F.col("n")).alias("fewer"), F.col("species").alias("s"))
     totals = won.groupBy("unit").agg(
         F.sum("n").alias("points"),
