@@ -6,15 +6,19 @@ shingle hash inside it, so equal windows have equal names and neighbouring
 windows mostly share one:
 
 1. every batch sends its names to shards, and each shard answers which names
-   occur more than once;
+   occur more than once, and which are crowded: found in so many different
+   stretches of text that one shard should not hold them all;
 2. every batch sends the stretches of text under repeated names, each distinct
    stretch once; the shard compares the windows themselves and answers which
    are repeated, and the smallest document id that holds them;
 3. every batch marks the units (bytes or words) that repeated windows cover.
 
-A passage that a third of all documents share reaches its shard once per batch,
-not once per document, so frequent passages need no special treatment. All
-three rounds read the same shuffled text.
+The inside of a passage that a third of all documents share reaches its shard
+once per batch, not once per document. Around its ends, and around short common
+phrases, the stretches hold each document's own text too, so nearly all of them
+differ. Such crowded names are taken apart into single windows, each dealt by a
+hash of its whole text: equal windows still meet, and the work is spread over
+all shards. All three rounds read the same shuffled text.
 """
 
 from __future__ import annotations
@@ -181,28 +185,43 @@ def _shard(name: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _names_step(how: Repeats, shards: int):
+    """Each name of the batch once, whether it occurs twice, and how many stretches it has beyond the first."""
+
     def step(table: pa.Table) -> pa.Table:
         batch = table["batch"][0].as_py()
         _, _, units, ends = _load(table, how)
-        name, times = counted(_runs(units, ends, how)[3])
-        name = np.repeat(name, np.minimum(times, 2))
-        return _sent(_shard(name, shards), shards, batch, [name])
+        of_run, start, n, chosen = _runs(units, ends, how)
+        name, times = counted(chosen)
+        again = _within(of_run, name[times > 1])
+        of_run, start, n = of_run[again], start[again], n[again]
+        found, stretches = counted(of_run[_distinct(units, of_run, start, n, how.window)[0]])
+        more = np.zeros(len(name), "<u4")
+        more[np.searchsorted(name, found)] = stretches - 1
+        return _sent(_shard(name, shards), shards, batch, [name, (times > 1).astype(np.uint8), more])
 
     return step
 
 
-def _repeated_step(table: pa.Table) -> pa.Table:
-    """Which of the names sent to this shard occur twice, for each batch that sent them."""
-    sent = [unpack(p)[0] for p in table["payload"]]
-    name = np.concatenate(sent)
-    order = np.argsort(name, kind="stable")
-    same = np.zeros(len(name) + 1, bool)
-    same[1:-1] = name[order][1:] == name[order][:-1]
-    repeated = np.zeros(len(name), bool)
-    repeated[order] = same[1:] | same[:-1]
-    cuts = np.cumsum([len(s) for s in sent])[:-1]
-    rows = [counted(n[r])[0] for n, r in zip(sent, np.split(repeated, cuts))]
-    return _answers(table["batch"].to_pylist(), [[r] for r in rows])
+def _repeated_step(crowd: int):
+    """Which of the names sent to a shard occur twice, and which are crowded, for each batch that sent them.
+
+    A name is crowded when the batches hold more than ``crowd`` stretches of it
+    beyond the first of each batch.
+    """
+
+    def step(table: pa.Table) -> pa.Table:
+        sent = [unpack(p) for p in table["payload"]]
+        name, twice, more = (np.concatenate(c) for c in zip(*sent))
+        order = np.argsort(name, kind="stable")
+        group = np.empty(len(name), np.int64)
+        group[order] = np.cumsum(np.append(True, name[order][1:] != name[order][:-1])) - 1
+        repeated = (np.bincount(group, twice) + np.bincount(group) > 1)[group]
+        crowded = (np.bincount(group, more) > crowd)[group]
+        cuts = np.cumsum([len(s[0]) for s in sent])[:-1]
+        rows = [[s[0][r], s[0][c]] for s, r, c in zip(sent, np.split(repeated, cuts), np.split(crowded, cuts))]
+        return _answers(table["batch"].to_pylist(), rows)
+
+    return step
 
 
 def _answers(batches: list[int], rows: list[list[np.ndarray]]) -> pa.Table:
@@ -273,6 +292,21 @@ def _distinct(units: np.ndarray, name: np.ndarray, start: np.ndarray, n: np.ndar
     return np.append(first, alone), group
 
 
+def _apart(name: np.ndarray, start: np.ndarray, n: np.ndarray, crowded: np.ndarray):
+    """The runs, those under crowded names as single windows; the last array marks these."""
+    single = _within(name, crowded)
+    pieces = np.where(single, n, 1)
+    return np.repeat(name, pieces), spread(start, pieces), np.repeat(np.where(single, 1, n), pieces), np.repeat(single, pieces)
+
+
+def _whole_hashes(units: np.ndarray, start: np.ndarray, window: int) -> np.ndarray:
+    h = np.zeros(len(start), U64)
+    for i in range(window):
+        h = (h ^ (units[start + i].astype(U64) + U64(1))) * BASE
+        h ^= h >> U64(32)
+    return mix(h)
+
+
 def _stretches_step(how: Repeats, shards: int):
     def step(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows or not answers.num_rows:
@@ -280,13 +314,15 @@ def _stretches_step(how: Repeats, shards: int):
         batch = table["batch"][0].as_py()
         _, ids, units, ends = _load(table, how)
         name, start, n, _ = _runs(units, ends, how)
-        hit = _within(name, np.sort(np.concatenate([unpack(p)[0] for p in answers["payload"]])))
-        name, start, n = name[hit], start[hit], n[hit]
+        repeated, crowded = (np.sort(np.concatenate(c)) for c in zip(*map(unpack, answers["payload"])))
+        hit = _within(name, repeated)
+        name, start, n, single = _apart(name[hit], start[hit], n[hit], crowded)
         first, group = _distinct(units, name, start, n, how.window)
         copies = np.bincount(group, minlength=len(first))
-        order = np.argsort(name[first], kind="stable")
-        first, copies = first[order], copies[order]
-        name, start, n = name[first], start[first], n[first]
+        name, start, n, single = name[first], start[first], n[first], single[first]
+        name[single] = _whole_hashes(units, start[single], how.window)
+        order = np.argsort(name, kind="stable")
+        name, start, n, single, copies = name[order], start[order], n[order], single[order], copies[order]
         low = ids[np.searchsorted(ends, start, "right")] if len(start) else start
         length = n + how.window - 1
         cuts = np.searchsorted(_shard(name, shards), np.arange(shards + 1))
@@ -295,7 +331,7 @@ def _stretches_step(how: Repeats, shards: int):
         for s in hits:
             c = slice(cuts[s], cuts[s + 1])
             pool = units[spread(start[c], length[c])]
-            rows.append(pack(name[c], start[c].astype("<u4") if len(units) < 1 << 32 else start[c], n[c].astype("<u4"), low[c], copies[c].astype("<u4"), pool))
+            rows.append(pack(name[c], start[c].astype("<u4") if len(units) < 1 << 32 else start[c], n[c].astype("<u4"), low[c], copies[c].astype("<u4"), single[c].astype(np.uint8), pool))
         return pa.table({"shard": pa.array(hits, pa.int64()), "batch": pa.array(np.full(len(hits), batch), pa.int64()), "payload": pa.array(rows, pa.binary())})
 
     return step
@@ -310,7 +346,7 @@ def spread(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 def _compare_step(how: Repeats):
     def step(table: pa.Table) -> pa.Table:
         sent = [unpack(p) for p in table["payload"]]
-        name, at, n, low, copies, pool = (np.concatenate(c) for c in zip(*sent))
+        name, at, n, low, copies, single, pool = (np.concatenate(c) for c in zip(*sent))
         n = n.astype(np.int64)
         length = n + how.window - 1
         begin = np.cumsum(length) - length
@@ -342,7 +378,7 @@ def _compare_step(how: Repeats):
             told = (lowest[b][answer] < low[asked]) | (copies[asked] > 1)
             asked, answer = asked[told], answer[told]
         cuts = np.searchsorted(asked, np.cumsum([len(s[0]) for s in sent])[:-1])
-        columns = [at[asked], skip[answer].astype("<u4"), count[answer].astype("<u4"), lowest[b][answer]]
+        columns = [at[asked], skip[answer].astype("<u4"), count[answer].astype("<u4"), lowest[b][answer], single[asked]]
         return _answers(table["batch"].to_pylist(), list(zip(*(np.split(c, cuts) for c in columns))))
 
     return step
@@ -352,11 +388,12 @@ def _covered(ids, units, ends, answers: pa.Table, how: Repeats) -> np.ndarray:
     """Which units of the batch lie in a repeated window."""
     if not answers.num_rows:
         return np.zeros(len(units), bool)
-    at, skip, count, lowest = (np.concatenate(c) for c in zip(*(unpack(p) for p in answers["payload"])))
+    at, skip, count, lowest, single = (np.concatenate(c) for c in zip(*(unpack(p) for p in answers["payload"])))
     at = at.astype(np.int64)
     name, start, n, _ = _runs(units, ends, how)
-    hit = _within(name, np.sort(name[np.searchsorted(start, at)]))
-    name, start, n = name[hit], start[hit], n[hit]
+    told = name[np.searchsorted(start, at, "right") - 1]
+    hit = _within(name, np.sort(told))
+    name, start, n, _ = _apart(name[hit], start[hit], n[hit], np.sort(told[single > 0]))
     _, group = _distinct(units, name, start, n, how.window)
     # Every run takes the answers given to the first run with the same text.
     asked = group[np.searchsorted(start, at)]
@@ -385,6 +422,7 @@ def find_repeats(
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     batches = max(16, -(-size // batch_bytes))
     shards = batches
+    crowd = batch_bytes // (8 * how.window * np.dtype(how.dtype).itemsize)  # an eighth of a batch
     dealt = docs.select(
         F.pmod(F.xxhash64(F.col(id_col)), F.lit(batches)).alias("batch"),
         F.col(id_col).cast("long").alias("id"),
@@ -393,7 +431,7 @@ def find_repeats(
     )
     by_batch = dealt.groupBy("batch")
     names = by_batch.applyInArrow(_names_step(how, shards), KEY_SCHEMA)
-    repeated = names.groupBy("shard").applyInArrow(_repeated_step, ANSWER_SCHEMA)
+    repeated = names.groupBy("shard").applyInArrow(_repeated_step(crowd), ANSWER_SCHEMA)
     stretches = by_batch.cogroup(repeated.groupBy("batch")).applyInArrow(_stretches_step(how, shards), KEY_SCHEMA)
     compared = stretches.groupBy("shard").applyInArrow(_compare_step(how), ANSWER_SCHEMA)
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
 from quarry.llm import suffix_sort, suffix_tree
+from quarry.llm.repeats import Repeats, find_repeats
 from quarry.llm.suffix_sort import remove_earlier_strings
 from quarry.llm.suffix_tree import remove_repeated_words
 
@@ -76,6 +78,37 @@ def test_repeated_words_match_brute_force(spark):
     assert got == brute_words(rows)
 
 
+def test_crowded_names_match_brute_force(spark):
+    rows = invented_texts()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    strings = remove_earlier_strings(docs, batch_bytes=1500).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in strings} == brute_strings(rows)
+    words = remove_repeated_words(docs, batch_bytes=3000).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in words} == brute_words(rows)
+
+
+def test_shared_passage_is_spread_over_shards(spark):
+    """Stretches around the ends of a common passage differ from text to text; no shard gets them all."""
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage = letters(120)
+    rows = [(i, letters(100) + passage + letters(100)) for i in range(1500)]
+
+    def classes(stretches, window):
+        if len(stretches.name) and (most := max(Counter(stretches.name.tolist()).values())) > 200:
+            raise ValueError(f"{most} stretches under one name")
+        return suffix_sort.suffix_classes(stretches, window)
+
+    how = Repeats(suffix_sort._bytes_of, "|u1", 50, 16, classes, later_only=True)
+    found = find_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", how,
+        lambda text, covered: [int(covered.sum())], "n_removed long", 40_000,
+    )
+    removed = {r.row.doc_id: r.n_removed for r in found.collect()}
+    expected = brute_strings(rows)
+    assert removed == {i: expected[i][1] for i, _ in rows}
+
+
 def test_prefix_groups_split_and_lose_nothing(monkeypatch):
     import numpy as np
 
