@@ -2,8 +2,10 @@
 
 Word pairs are numbered by occurrence, so repetitions count, and hashed. The
 hashes fall into slots; each slot selects its two smallest and hashes those word
-pairs in the order in which they stand in the text. Two fingerprints agree in
-a slot when the texts share both pairs in the same order.
+pairs in the order in which they stand in the text. A slot that gets fewer than
+two, as in short texts, takes the rest from the whole text, by a hash order of
+its own. Two fingerprints agree in a slot when the texts share both pairs in the
+same order.
 """
 
 from __future__ import annotations
@@ -64,22 +66,41 @@ def with_slots(df: DataFrame, texts: dict[str, str]) -> DataFrame:
         p = c("p", n)
         return F.filter(p, lambda x, i: ~slot_of(x).eqNullSafe(slot_of(F.get(p, i - 2))))
 
+    def in_order(n: str, x: Column, y: Column) -> Column:
+        w = c("w", n)
+        a, b = F.least(place_of(x), place_of(y)).cast("int"), F.greatest(place_of(x), place_of(y)).cast("int")
+        pairs = F.xxhash64(F.get(w, a), F.get(w, a + 1), F.get(w, b), F.get(w, b + 1))
+        return F.lower(F.lpad(F.hex(pairs.bitwiseAND(F.lit(0xFFFF))), 4, "0"))
+
     def tuples(n: str, _: str) -> Column:
-        chosen, w = c("c", n), c("w", n)
+        chosen = c("c", n)
 
         def ordered(x: Column, i: Column) -> Column:
             y = F.get(chosen, i + 1)
-            a, b = F.least(place_of(x), place_of(y)).cast("int"), F.greatest(place_of(x), place_of(y)).cast("int")
-            pairs = F.xxhash64(F.get(w, a), F.get(w, a + 1), F.get(w, b), F.get(w, b + 1))
-            digits = F.lower(F.lpad(F.hex(pairs.bitwiseAND(F.lit(0xFFFF))), 4, "0"))
-            return F.when(slot_of(x) == slot_of(y), F.struct(slot_of(x).cast("int").alias("slot"), digits.alias("digits")))
+            return F.when(slot_of(x) == slot_of(y), F.struct(slot_of(x).cast("int").alias("slot"), in_order(n, x, y).alias("digits")))
 
         return F.filter(F.transform(chosen, ordered), lambda x: x.isNotNull())
 
+    def refilled(n: str, _: str) -> Column:
+        """For each slot without two pairs: its own pair if it has one, then the smallest others in the slot's order."""
+        p = c("p", n)
+
+        def two(j: Column) -> Column:
+            own_order = lambda x: F.shiftrightunsigned(F.xxhash64(hash_of(x), j), 1).bitwiseAND(F.lit(~PLACE)).bitwiseOR(place_of(x))
+            key = lambda x: F.when(slot_of(x) == j, place_of(x) - F.lit(1 << 62)).otherwise(own_order(x))
+            return F.struct(j.alias("slot"), F.slice(F.sort_array(F.transform(p, key)), 1, 2).alias("pairs"))
+
+        short = F.array_except(F.sequence(F.lit(0), F.lit(SLOTS - 1)), F.transform(c("t", n), lambda x: x["slot"]))
+        return F.transform(F.when(F.size(p) > 1, short).otherwise(F.array().cast("array<int>")), two)
+
+    def completed(n: str, _: str) -> Column:
+        digits = lambda x: in_order(n, F.get(x["pairs"], F.lit(0)), F.get(x["pairs"], F.lit(1)))
+        return F.concat(c("t", n), F.transform(c("r", n), lambda x: F.struct(x["slot"].alias("slot"), digits(x).alias("digits"))))
+
     def slots(n: str, text: str) -> Column:
         digits = F.lower(F.lpad(F.hex(F.xxhash64(text).bitwiseAND(F.lit(0xFFFF))), 4, "0"))
         whole = F.array(F.struct(F.lit(0).alias("slot"), digits.alias("digits")))
-        return F.map_from_entries(F.when(F.size(c("t", n)) > 0, F.col(c("t", n))).otherwise(whole))
+        return F.map_from_entries(F.when(F.size(c("a", n)) > 0, F.col(c("a", n))).otherwise(whole))
 
     def listed(n: str) -> Column:
         return F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda j: F.element_at(c("m", n), j)).alias(n)
@@ -88,8 +109,10 @@ def with_slots(df: DataFrame, texts: dict[str, str]) -> DataFrame:
     df = stage(df, "s", hashed, ("w",))
     df = stage(df, "f", first_of_kind, ("w", "s"))
     df = stage(df, "p", numbered, ("w",))
-    df = stage(df, "c", smallest, ("w",))
-    df = stage(df, "t", tuples)
+    df = stage(df, "c", smallest, ("w", "p"))
+    df = stage(df, "t", tuples, ("w", "p"))
+    df = stage(df, "r", refilled, ("w", "t"))
+    df = stage(df, "a", completed)
     df = stage(df, "m", slots)
     return df.select(*kept, *map(listed, texts))
 

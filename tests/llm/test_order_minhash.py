@@ -46,6 +46,21 @@ def test_order_and_repetition_matter(spark):
     assert r.same == 1 and 0.2 < r.moved < 0.9 and r.twice < 0.9 and len(r.t) == 128
 
 
+def test_short_texts_stay_alike_after_an_edit(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(300):
+        words = [f"w{rng.randrange(10**6)}" for _ in range((8, 12, 20)[i % 3])]
+        kept = words[: len(words) * 3 // 4]
+        rows.append((" ".join(words), " ".join(kept + [f"v{rng.randrange(10**6)}" for _ in words[len(kept) :]])))
+    df = with_slots(spark.createDataFrame(rows, "a string, b string"), {"x": "a", "y": "b"})
+    out = df.select(likeness(df.x, df.y).alias("near"), as_text(df.x).alias("t")).collect()
+    assert all("-" not in r.t for r in out)
+    # Of 9, 14 or 24 pairs in either text, 5, 8 or 14 are in both; a slot agrees when its two smallest are among these.
+    expected = (5 * 4 / (9 * 8) + 8 * 7 / (14 * 13) + 14 * 13 / (24 * 23)) / 3
+    assert min(r.near for r in out) > 0 and abs(sum(r.near for r in out) / len(out) - expected) < 0.03
+
+
 def test_single_row_and_empty_table(spark):
     docs = spark.createDataFrame([(4, "a b c d e f gh")], "doc_id long, text string")
     r = compare_edits(docs).first()
