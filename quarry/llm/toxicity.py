@@ -58,19 +58,22 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -40, 40))))
 
 
-def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
+def label_model(votes: np.ndarray, prior: float, weight: np.ndarray | None = None, rounds: int = 50) -> np.ndarray:
     """Posterior probability of "toxic" from a matrix of 0/1 votes (texts by voters).
 
     Each voter has a hit rate on toxic and a false-alarm rate on other texts. A
     voter counts less the more its votes go with those of others beyond what the
-    common label explains.
+    common label explains. ``weight`` (mean 1) says how many texts each row stands for.
     """
+    weight = np.ones(len(votes)) if weight is None else weight
     posterior = np.clip(votes.mean(axis=1) * 2, 0.01, 0.99)
     share = np.ones(votes.shape[1])
     for _ in range(rounds):
-        hit = (posterior @ votes + 0.5) / (posterior.sum() + 1)
-        alarm = ((1 - posterior) @ votes + 0.05) / ((1 - posterior).sum() + 1)
+        toxic, other = weight * posterior, weight * (1 - posterior)
+        hit = (toxic @ votes + 0.5) / (toxic.sum() + 1)
+        alarm = (other @ votes + 0.05) / (other.sum() + 1)
         rest = votes - np.outer(posterior, hit) - np.outer(1 - posterior, alarm)
+        rest *= np.sqrt(weight)[:, None]
         spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
         linked = np.abs(rest.T @ rest / len(votes) / np.outer(spread, spread))
         share = 1 / (1 + np.maximum(linked - 0.1, 0).sum(axis=0) - np.maximum(np.diag(linked) - 0.1, 0))
@@ -82,14 +85,14 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray
     return posterior
 
 
-def fit_linear(present: np.ndarray, target: np.ndarray, rounds: int = 300) -> np.ndarray:
-    """Logistic regression with a constant, by accelerated gradient steps."""
+def fit_linear(present: np.ndarray, target: np.ndarray, weight: np.ndarray, rounds: int = 300) -> np.ndarray:
+    """Logistic regression with a constant on weighted rows (mean 1), by accelerated gradient steps."""
     x = np.column_stack([present, np.ones(len(present))])
-    step = 4 / (np.linalg.norm(x, 2) ** 2 / len(x) + 1e-3)
+    step = 4 / (np.linalg.norm(x * np.sqrt(weight)[:, None], 2) ** 2 / len(x) + 1e-3)
     w = before = np.zeros(x.shape[1])
     for i in range(rounds):
         ahead = w + i / (i + 3) * (w - before)
-        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ ahead, -40, 40))) - target) / len(x) + 1e-4 * np.append(ahead[:-1], 0)
+        slope = x.T @ (weight * (1 / (1 + np.exp(-np.clip(x @ ahead, -40, 40))) - target)) / len(x) + 1e-4 * np.append(ahead[:-1], 0)
         before, w = w, ahead - step * slope
     return w
 
@@ -100,7 +103,11 @@ def _texts_of(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) ->
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, sample: int) -> ToxicityModel | None:
-    """Learn from at most ``sample`` toxic and ``sample`` other labelled texts, chosen by hashed id."""
+    """Learn from at most ``sample`` toxic and ``sample`` other labelled texts, chosen by hashed id.
+
+    The sampled texts are weighted so that both kinds have the shares they have
+    among all labels of known texts: the same text scores alike in small and large tables.
+    """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
     pick = lambda kind: known.where(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "id").limit(sample)
     chosen = docs.sparkSession.createDataFrame(pick(1).union(pick(0)).distinct().toPandas(), "id long, toxic int")
@@ -140,8 +147,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
     lexicon = (terms >> U64(56)).astype(np.int64) * 8 + np.arange(len(terms)) % 8
     voters = [present[:, lexicon == v].max(axis=1) for v in np.unique(lexicon)]
     votes = np.column_stack([*voters, [kind for kind, _ in rows]])  # the given label votes too
-    posterior = label_model(votes, sizes[1] / (sizes[0] + sizes[1]))
-    return ToxicityModel(terms, fit_linear(present, posterior))
+    usable = known.where(F.col("toxic").isin(0, 1)).distinct().join(docs.select(F.col(id_col).alias("id")), "id", "left_semi")
+    total = {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    kinds = np.array([kind for kind, _ in rows])
+    weight = np.where(kinds == 1, total.get(1, 0) / max(1, (kinds == 1).sum()), total.get(0, 0) / max(1, (kinds == 0).sum()))
+    weight /= weight.mean()
+    prior = np.clip(weight[kinds == 1].sum() / len(rows), 1e-6, 1 - 1e-6)
+    posterior = label_model(votes, prior, weight)
+    return ToxicityModel(terms, fit_linear(present, posterior, weight))
 
 
 def score_toxicity(
@@ -149,7 +162,7 @@ def score_toxicity(
 ) -> DataFrame:
     """(id, score) for every row of ``docs``, learned from ``labels`` (id, label).
 
-    ``sample`` bounds the toxic and the other texts learned from. Null and empty
+    ``sample`` bounds the toxic and the other texts learned from, not their shares. Null and empty
     texts get the score of a text without any term. Null labels are ignored;
     without both kinds of label every score is 0.
     """

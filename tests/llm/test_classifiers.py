@@ -67,3 +67,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum(right) >= 98 and out[900] == out[901] < 0.5
     assert {r.score for r in score_toxicity(docs, known.limit(0)).collect()} == {0.0}
     assert score_toxicity(docs.limit(0), known).count() == 0
+
+
+def test_toxicity_keeps_class_shares_in_a_sample(spark):
+    """A text without any term is as likely toxic when only a sample of the many clean texts is read."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(1500):
+        words, toxic = prose(rng, "xa", 30).split(), i % 10 == 0
+        if toxic and i % 20 == 0:
+            words[rng.randrange(30)] = "zorkface"  # an invented insult; half of the toxic texts have none
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame([*rows, (9000, "", None)], "doc_id long, text string, toxic int")
+    whole, part = (score_toxicity(docs, docs, sample=n).where("doc_id = 9000").first().score for n in (4000, 150))
+    assert abs(whole - part) < 0.05
