@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry import kept
 from quarry.operators import audience, extract, patterns
-from quarry.session import files_version, path_exists, work_dir
 from quarry.sources.chat_table import read_chat_table, write_partitions
-from quarry.sources.tables import read_table, table_path
+from quarry.sources.tables import read_table
 
 PAYLOAD_COLUMNS = ["room_id", "received_at", "seq", "payload"]
 
@@ -27,15 +27,6 @@ def chat(spark: SparkSession, root: str) -> DataFrame:
     return extract.chat_messages(payloads(spark, root))
 
 
-def table_location(spark: SparkSession, name: str, root: str, source: str) -> str:
-    """Where a table derived from the stored table ``source`` is kept.
-
-    The same files give the same folder; changed files give a new one, so no
-    result is read from old data and no reader loses its files to a later job.
-    """
-    return f"{work_dir(spark)}/quarry/{name}/{files_version(spark, table_path(root, source))}"
-
-
 def backfill(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Extract every message into ``table``, replacing each written partition whole."""
     write_partitions(chat(spark, root), table)
@@ -44,9 +35,8 @@ def backfill(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def chat_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The chat table of the landed payloads, extracted when these files have none yet."""
-    table = table_location(spark, "chat", root, "chat_payloads")
-    if not path_exists(spark, f"{table}/_SUCCESS"):
-        write_partitions(chat(spark, root), table, mode="append")  # a new folder: nothing to replace
+    folder = kept.location(spark, "chat", root, "chat_payloads")
+    table = kept.finished(spark, folder, lambda path: write_partitions(chat(spark, root), path))
     return read_chat_table(spark, table)
 
 

@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry import kept
 from quarry.plans import chat as chat_plans
 from quarry.session import new_output_path
 from quarry.sources import text_logs
@@ -102,8 +103,9 @@ def chat_log_load(spark: SparkSession, root: str) -> DataFrame:
         .where("room_id IS NOT NULL AND day IS NOT NULL")
         .distinct()
     )
-    table = chat_plans.table_location(spark, "chat_log", root, "chat_log_lines")
-    return load_chat_logs(spark, lines, table, room_days)
+    folder = kept.location(spark, "chat_log", root, "chat_log_lines")
+    table = kept.finished(spark, folder, lambda path: load_chat_logs(spark, lines, path, room_days))
+    return read_chat_table(spark, table, LOG_TABLE_SCHEMA).select(*LOG_COLUMNS)
 
 
 def load_chat_log_files(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -9,9 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry import kept
 from quarry.operators import features, neighbors
-from quarry.plans.chat import table_location
-from quarry.session import kept_result
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -62,7 +61,8 @@ def _votes(spark: SparkSession, root: str, search) -> DataFrame:
         votes = search(train, queries, K).withColumnRenamed("qid", "image_id")
         return queries.select(F.col("id").alias("image_id"), "digit").join(votes, "image_id", "left")
 
-    return kept_result(spark, table_location(spark, search.__name__, root, "digit_images"), found)
+    folder = kept.location(spark, search.__name__, root, "digit_images", k=K, seed=SPLIT_SEED, test_size=TEST_SIZE)
+    return kept.kept_table(spark, folder, found)
 
 
 def _scored(votes: DataFrame, what: str) -> DataFrame:
@@ -117,13 +117,14 @@ def _train_cnn(spark: SparkSession, root: str) -> tuple[dict, DataFrame]:
     def trained():
         eval_ids = features.head_rows(images(spark, root, ("image_id",)), "image_id", EVAL_ROWS).select("image_id")
         train_images = images(spark, root).join(eval_ids, "image_id", "left_anti")
-        return cnn.train(train_images, steps=CNN_STEPS, batch=CNN_BATCH, rate=CNN_RATE)
+        return cnn.train(train_images, **how)
 
-    path = table_location(spark, "digit_cnn", root, "digit_images")
-    weights = kept_result(spark, f"{path}/weights", lambda: spark.createDataFrame(
+    how = {"steps": CNN_STEPS, "batch": CNN_BATCH, "rate": CNN_RATE}
+    path = kept.location(spark, "digit_cnn", root, "digit_images", held_out=EVAL_ROWS, **how)
+    weights = kept.kept_table(spark, f"{path}/weights", lambda: spark.createDataFrame(
         [(k, trained().params[k].ravel().tolist()) for k in cnn.ORDER], "name string, values array<double>"
     ))
-    steps = kept_result(spark, f"{path}/log", lambda: spark.createDataFrame(
+    steps = kept.kept_table(spark, f"{path}/log", lambda: spark.createDataFrame(
         trained().log_rows, "step int, loss double, running_accuracy double"
     ))
     return {r["name"]: np.array(r["values"]).reshape(cnn.SHAPES[r["name"]]) for r in weights.collect()}, steps

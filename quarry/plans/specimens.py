@@ -16,9 +16,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry import kept
 from quarry.operators import classify, cluster, features
-from quarry.plans.chat import table_location
-from quarry.session import kept_result, path_exists
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -60,7 +59,7 @@ def specimen_split(spark: SparkSession, root: str) -> DataFrame:
 def naive_bayes_model(spark: SparkSession, root: str) -> classify.GaussianNBModel:
     """The naive Bayes model of the training side, fitted once for these files and kept."""
     train = specimen_split(spark, root).where(~F.col("is_test"))
-    path = table_location(spark, "naive_bayes_model", root, "specimens")
+    path = kept.location(spark, "naive_bayes_model", root, "specimens", seed=SPLIT_SEED, test_size=TEST_SIZE)
     fit = partial(classify.gaussian_nb, train, "features", "species")
     return classify.kept_model(spark, path, classify.GaussianNBModel, fit)
 
@@ -95,9 +94,9 @@ def species_svm(spark: SparkSession, root: str) -> DataFrame:
 def _tree(spark: SparkSession, root: str):
     """The split rows, the tree fitted to them, and where it is kept for these files."""
     split = specimen_split(spark, root)
-    path = table_location(spark, "species_tree_model", root, "specimens")
-    if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        classify.fit_tree(split.where(~F.col("is_test")), "features", "species").write().overwrite().save(path)
+    folder = kept.location(spark, "species_tree_model", root, "specimens", seed=SPLIT_SEED, test_size=TEST_SIZE)
+    fit = lambda: classify.fit_tree(split.where(~F.col("is_test")), "features", "species")
+    path = kept.finished(spark, folder, lambda to: fit().save(to))
     return split, DecisionTreeClassificationModel.load(path), path
 
 
@@ -160,7 +159,7 @@ def flipped_union(spark: SparkSession, root: str) -> DataFrame:
 def _boost(spark: SparkSession, root: str):
     """The flipped points and the trees boosted on them, fitted once for these files and kept."""
     data = flipped_union(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    path = table_location(spark, "boosted_trees", root, "specimens")
+    path = kept.location(spark, "boosted_trees", root, "specimens", split=FLIP_SPLIT_X, rounds=BOOST_ROUNDS, rate=BOOST_RATE)
     fit = partial(classify.samme, data, ["x", "y"], "label", BOOST_ROUNDS, BOOST_RATE)
     model = classify.kept_model(spark, path, classify.BoostedTrees, fit)
     log.info("boosting: %d rounds, training accuracy %.4f", model.rounds, model.train_accuracy)
@@ -219,8 +218,7 @@ def cluster_points(spark: SparkSession, root: str, lo: float = -1.0, hi: float =
         pts = specimens(spark, root).where(F.col("features").isNotNull()).dropDuplicates(["specimen_id"])
         return features.minmax_scale(pts, "features", lo, hi, out="x").select("specimen_id", "x", "species")
 
-    path = table_location(spark, "specimen_points", root, "specimens")
-    return kept_result(spark, f"{path}/{lo:g}_to_{hi:g}", scaled)
+    return kept.kept_table(spark, kept.location(spark, "specimen_points", root, "specimens", lo=lo, hi=hi), scaled)
 
 
 def _kmeans(spark: SparkSession, root: str):
@@ -260,8 +258,8 @@ def specimen_dbscan(spark: SparkSession, root: str) -> DataFrame:
 def _som(spark: SparkSession, root: str):
     """The scaled points and the map fitted to them; the codebook is kept for these files."""
     pts = cluster_points(spark, root)
-    path = table_location(spark, "som_codebook", root, "specimens")
-    book = kept_result(spark, path, lambda: cluster.som_fit(pts, "x", SOM_ROWS, SOM_COLS, SOM_EPOCHS).codebook(spark))
+    path = kept.location(spark, "som_codebook", root, "specimens", rows=SOM_ROWS, columns=SOM_COLS, epochs=SOM_EPOCHS)
+    book = kept.kept_table(spark, path, lambda: cluster.som_fit(pts, "x", SOM_ROWS, SOM_COLS, SOM_EPOCHS).codebook(spark))
     weights = np.array([r["weights"] for r in book.orderBy("unit").collect()])  # 36 units
     return pts, cluster.SomModel(SOM_ROWS, SOM_COLS, weights)
 

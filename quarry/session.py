@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,22 +73,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def files_version(spark: SparkSession, path: str) -> str:
-    """A tag that changes when files under ``path`` are added, removed or replaced."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    size, status = fs.getContentSummary(hpath), fs.getFileStatus(hpath)
-    facts = (path, size.getLength(), size.getFileCount(), status.getModificationTime())
-    return hashlib.sha1(repr(facts).encode()).hexdigest()[:16]
-
-
-def kept_result(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
-    """The finished table at ``path``; ``make`` is called and written there if there is none yet."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        make().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def remove_own_output(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created with ``new_output_path``."""
     jvm = spark.sparkContext._jvm

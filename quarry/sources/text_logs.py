@@ -7,16 +7,12 @@ pipe-separated fields per line; room-statistics files are named
 
 from __future__ import annotations
 
-import uuid
-from urllib.parse import unquote
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.fields import strict_int
-from quarry.session import remove_own_output
 
 CHAT_LOG_FIELDS = ["user_id", "nickname", "level", "content", "badge", "badge_level", "color"]
 NO_BADGE_MARKER = "/bl@=0"
@@ -137,75 +133,41 @@ def stats_file_name(room: Column, day: Column) -> Column:
     return F.concat(room, F.lit("_"), F.date_format(day, "dd_MM_yyyy"), F.lit("room_gift.txt"))
 
 
-def write_room_stats(stats: DataFrame, path: str) -> None:
-    """One file ``<room>_<DD_MM_YYYY>room_gift.txt`` of ``hot|fans|`` lines per room and day, in ``received_at`` order.
+def chat_file_lines(messages: DataFrame) -> DataFrame:
+    """(file_name, seq, line): messages as lines of their room-day's log file."""
+    name = F.concat("room_id", F.lit("_"), F.date_format("day", "dd_MM_yyyy"), F.lit(".txt"))
+    return messages.select(name.alias("file_name"), "seq", chat_log_line(messages).alias("line"))
 
-    A room-day series holds one sample per polling interval (about 288 a
-    day), so each file is written by one task; nulls are written empty. The
-    files are written to a new hidden folder first and moved under their names
-    when all are complete; a file that is there already is an error.
-    """
-    spark = stats.sparkSession
-    staged = f"{path}/_staged-{uuid.uuid4().hex}"
-    line = F.concat(
-        F.coalesce(F.col("hot").cast("string"), F.lit("")),
-        F.lit("|"),
-        F.coalesce(F.col("fans").cast("string"), F.lit("")),
-        F.lit("|"),
-    )
-    (
-        stats.select(
-            stats_file_name(F.col("room_id"), F.col("day")).alias("file_name"),
-            "received_at",
-            "hot",
-            "fans",
-            line.alias("value"),
-        )
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", "received_at", "hot", "fans")
-        .select("file_name", "value")
-        .write.partitionBy("file_name")
-        .text(staged)
-    )
-    _move_named(spark, staged, path)
-    remove_own_output(spark, staged)
 
+STATS_ORDER = ["received_at", "hot", "fans"]
 
-def _move_named(spark: SparkSession, staged: str, path: str) -> None:
-    """Move the one text file of each folder ``file_name=<name>`` in ``staged`` to ``path/<name>``."""
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = jpath(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for part in fs.globStatus(jpath(f"{staged}/file_name=*/part-*")):
-        name = unquote(part.getPath().getParent().getName().removeprefix("file_name="))
-        target = jpath(jpath(path), name.replace("/", "%2F"))
-        if fs.exists(target) or not fs.rename(part.getPath(), target):
-            raise FileExistsError(target.toString())
 
+def stats_file_lines(stats: DataFrame) -> DataFrame:
+    """(file_name, received_at, hot, fans, line): samples as ``hot|fans|`` lines; nulls are written empty."""
+    field = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    line = F.concat(field("hot"), F.lit("|"), field("fans"), F.lit("|"))
+    return stats.select(stats_file_name(F.col("room_id"), F.col("day")).alias("file_name"), *STATS_ORDER, line.alias("line"))
 
-def read_room_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``hot|fans|`` files back as numbered series.
 
-    Each file is read whole (a day's series is small) so its lines keep their
-    order; ``seq`` is the 0-based index among non-empty lines. Room and day
-    come from the file name.
+def stats_series(lines: DataFrame) -> DataFrame:
+    """Lines (file_name, line_no, line) of ``hot|fans|`` files as numbered series of their room and day.
+
+    ``seq`` counts a file's non-empty lines from 0.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    files = raw.select(F.col("_metadata.file_name").alias("name"), "value")
-    room, day = room_and_day(F.col("name"), STATS_NAME)
-    lines = files.select(
-        room.alias("room_id"),
-        day.alias("day"),
-        F.filter(
-            F.transform(F.split("value", "\n", -1), lambda s: F.regexp_replace(s, r"\r$", "")),
-            lambda s: s != "",
-        ).alias("_lines"),
-    ).where(F.col("room_id").isNotNull())
-    exploded = lines.select("room_id", "day", F.posexplode("_lines").alias("seq", "_line"))
-    parts = F.split("_line", r"\|", -1)
-    return exploded.select(
+    room, day = room_and_day(F.col("file_name"), STATS_NAME)
+    text = F.regexp_replace("line", r"\r$", "")
+    kept = lines.select("file_name", room.alias("room_id"), day.alias("day"), "line_no", text.alias("line")).where("room_id IS NOT NULL AND line <> ''")
+    parts = F.split("line", r"\|", -1)
+    return kept.select(
         "room_id",
         "day",
-        F.col("seq").cast("bigint").alias("seq"),
+        (F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")) - 1).cast("bigint").alias("seq"),
         strict_int(F.get(parts, 0), "bigint").alias("hot"),
         strict_int(F.get(parts, 1), "bigint").alias("fans"),
     )
+
+
+def read_room_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of ``hot|fans|`` files as numbered series (see ``stats_series``)."""
+    lines = read_chat_log_files(spark, path, "*room_gift.txt")
+    return stats_series(lines.withColumn("line", F.col("line").cast("string")))

@@ -5,11 +5,10 @@ from __future__ import annotations
 import os
 from datetime import date, datetime
 
-import pytest
 
 from quarry.operators import extract
 from quarry.plans import chat_logs
-from quarry.sources import text_logs
+from quarry.sources import growing_files, text_logs
 
 
 def _payloads(spark, rows):
@@ -109,10 +108,13 @@ def test_room_stats_files_round_trip(spark, scratch):
          ("7", date(2026, 3, 2), datetime(2026, 3, 2, 3), 0, 12), ("8", date(2026, 3, 3), datetime(2026, 3, 3, 1), 1, None)],
         "room_id string, day date, received_at timestamp, hot bigint, fans bigint",
     )
-    text_logs.write_room_stats(stats, f"{scratch}/files")
-    got = sorted(tuple(r) for r in text_logs.read_room_stats(spark, f"{scratch}/files").collect())
-    assert got == [("7", date(2026, 3, 2), 0, 5, 10), ("7", date(2026, 3, 2), 1, None, 11),
-                   ("7", date(2026, 3, 2), 2, 0, 12), ("8", date(2026, 3, 3), 0, 1, None)]
-    assert {n for n in os.listdir(f"{scratch}/files") if n[0] not in "._"} == {"7_02_03_2026room_gift.txt", "8_03_03_2026room_gift.txt"}
-    with pytest.raises(FileExistsError):
-        text_logs.write_room_stats(stats, f"{scratch}/files")
+    path = f"{scratch}/files"
+    growing_files.append_lines(text_logs.stats_file_lines(stats.where("hour(received_at) < 3")), path, "1", text_logs.STATS_ORDER)
+    growing_files.append_lines(text_logs.stats_file_lines(stats.where("hour(received_at) = 3")), path, "2", text_logs.STATS_ORDER)
+    want = [("7", date(2026, 3, 2), 0, 5, 10), ("7", date(2026, 3, 2), 1, None, 11),
+            ("7", date(2026, 3, 2), 2, 0, 12), ("8", date(2026, 3, 3), 0, 1, None)]
+    assert sorted(tuple(r) for r in text_logs.stats_series(growing_files.read_lines(spark, path)).collect()) == want
+    newest = next(d for d in os.listdir(path) if d.startswith("00000002"))
+    assert os.listdir(f"{path}/{newest}") == ["7_02_03_2026room_gift.txt"]
+    got = text_logs.read_room_stats(spark, f"{path}/{newest}").collect()
+    assert sorted(tuple(r) for r in got) == want[:3]
