@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -32,13 +33,18 @@ TEXT_BYTES = 4 << 20  # text tokenized at a time
 
 
 class Tokenizer:
-    """Byte-level BPE that encodes each distinct stretch of a batch of texts once."""
+    """Byte-level BPE that encodes each distinct stretch of a batch of texts once.
 
-    def __init__(self, ranks: bytes):
+    ``added`` holds tokens that are found in a text before anything else, with their ids.
+    """
+
+    def __init__(self, ranks: bytes, added: tuple[tuple[str, int], ...] = ()):
         import tiktoken
 
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines()) if a}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens=dict(added))
+        self.added = [t.encode() for t, _ in added]
+        table |= {t.encode(): i for t, i in added}
         self.size = np.zeros(max(table.values()) + 1, np.int64)
         self.size[list(table.values())] = [len(t) for t in table]
 
@@ -46,15 +52,22 @@ class Tokenizer:
         """The ids of all texts, one after another, and the number of each text's ids.
 
         A token never spans a space before a visible character, so texts are cut
-        there. Stretches are told apart by two hashes.
+        there, except before added tokens, which end what stands before them. Stretches
+        are told apart by two hashes.
         """
-        data = np.frombuffer(b"".join(texts), np.uint8)
+        joined = b"".join(texts)
+        data = np.frombuffer(joined, np.uint8)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         ends = np.cumsum([len(t) for t in texts])
         # 0xC3 begins accented Latin letters; other lead bytes may begin white space.
         visible = ((data > 32) & (data < 127)) | (data == 0xC3)
         cut = np.append((data[:-1] == 32) & visible[1:], False)
+        for token in self.added:
+            at = joined.find(token)
+            while at >= 0:
+                cut[max(at - 1, 0)] = False
+                at = joined.find(token, at + 1)
         opening = np.append(0, ends[:-1])[np.diff(np.append(0, ends)) > 0]
         cut[opening] = True
         start = np.flatnonzero(cut)
@@ -67,11 +80,11 @@ class Tokenizer:
         order = np.append(np.flatnonzero(spaced), np.flatnonzero(~spaced))
         joined = data[spread(s[spaced], n[spaced])].tobytes().decode()
         if joined:
-            ids.append(self.encoding.encode_to_numpy(joined, disallowed_special=()))
+            ids.append(self.encoding.encode_to_numpy(joined, allowed_special="all"))
             reach = np.cumsum(self.size[ids[0]])
             count[spaced] = np.diff(np.append(0, np.searchsorted(reach, np.cumsum(n[spaced])) + 1))
         for i in np.flatnonzero(~spaced):
-            ids.append(self.encoding.encode_to_numpy(data[s[i] : s[i] + n[i]].tobytes().decode(), disallowed_special=()))
+            ids.append(self.encoding.encode_to_numpy(data[s[i] : s[i] + n[i]].tobytes().decode(), allowed_special="all"))
             count[i] = len(ids[-1])
         at = np.empty(len(first), np.int64)
         at[order] = np.cumsum(count[order]) - count[order]
@@ -104,8 +117,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(ranks: bytes) -> Tokenizer:
-    return Tokenizer(ranks)
+def _tokenizer(ranks: bytes, added: tuple[tuple[str, int], ...]) -> Tokenizer:
+    return Tokenizer(ranks, added)
+
+
+def added_tokens(path: str) -> tuple[tuple[str, int], ...]:
+    """Tokens that a vocabulary in JSON form adds to its merges, with their ids."""
+    with open(path, encoding="utf-8") as file:
+        return tuple((t["content"], t["id"]) for t in json.load(file)["added_tokens"])
 
 
 def cut_lengths(tokens: int, capacity: int, piece: int) -> list[int]:
@@ -118,13 +137,13 @@ def cut_lengths(tokens: int, capacity: int, piece: int) -> list[int]:
 
 
 def tokenized_pieces(
-    docs: DataFrame, id_col: str, text_col: str, ranks: bytes, capacity: int, piece: int, keep_ids: bool
+    docs: DataFrame, id_col: str, text_col: str, ranks: bytes, added: tuple, capacity: int, piece: int, keep_ids: bool
 ) -> DataFrame:
     """(doc, start, length, ids_crc32, doc_tokens[, ids]): every document cut into pieces."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary file
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(shared.value)
+        tokenizer = _tokenizer(shared.value, added)
         for batch in batches:
             texts = [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in batch.column(1)]
             names = batch.column(0).to_pylist()
@@ -206,10 +225,12 @@ def pack_group(sizes: np.ndarray, capacity: int) -> np.ndarray:
 def pack(
     docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
     capacity: int = 2048, piece: int = 512, group: int = 2000, keep_ids: bool = False,
+    added: tuple[tuple[str, int], ...] = (),
 ) -> DataFrame:
     """One row per piece: (id, start, length, ids_crc32, doc_tokens, sequence_id, offset).
 
-    ``ranks_path`` names a vocabulary as base64 tokens with ranks. Every document
+    ``ranks_path`` names a vocabulary as base64 tokens with ranks, ``added`` the tokens
+    that it has besides (see ``added_tokens``). Every document
     ends with id 1; null and empty texts are that id alone. Repeated rows are
     packed once each. ``piece`` is the longest cut of what doesn't fill a sequence,
     ``group`` the number of pieces balanced together; with ``keep_ids`` each row
@@ -217,7 +238,7 @@ def pack(
     """
     with open(ranks_path, "rb") as file:
         ranks = file.read()
-    pieces, _ = materialize(tokenized_pieces(docs, id_col, text_col, ranks, capacity, piece, keep_ids), "pieces")
+    pieces, _ = materialize(tokenized_pieces(docs, id_col, text_col, ranks, added, capacity, piece, keep_ids), "pieces")
     groups = pieces.where(F.col("length") < capacity).count() // group + 1
 
     def step(table: pa.Table) -> pa.Table:
@@ -240,7 +261,12 @@ def pack(
     return dealt.groupBy("dealt").applyInArrow(step, schema).withColumnRenamed("doc", id_col)
 
 
+def pack_with_stored_vocabulary(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) in sequences of 2048 tokens of the byte-level vocabulary in TOKENIZER_DIR."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return pack(docs, f"{vocabulary}.tiktoken", added=added_tokens(f"{vocabulary}.json"))
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in sequences of 2048 tokens, with the vocabulary in TOKENIZER_DIR."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(read_table(spark, root, "documents", ["doc_id", "text"]), ranks)
+    """All documents in sequences of 2048 tokens."""
+    return pack_with_stored_vocabulary(read_table(spark, root, "documents", ["doc_id", "text"]))

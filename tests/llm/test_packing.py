@@ -13,11 +13,12 @@ from quarry.llm import packing
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+ADDED = packing.added_tokens(os.path.join(FOLDER, "byte_bpe_50k.json"))
 
 
 def invented() -> list[tuple[int, str | None]]:
     rng = random.Random(9)
-    pieces = ["word", " ", "  ", "\n", " \n", "\t", "Été", "don't", " ", " ", "x\U0001f600", "12", "...", "日本語", "<b>", "\r\n", "\x00"]
+    pieces = ["word", " ", "  ", "\n", " \n", "\t", "Été", "don't", " ", " ", "x\U0001f600", "12", "...", "日本語", "<b>", "\r\n", "\x00", "<|endoftext|>", "<|endof"]
     texts = [None, "", " ", "  ", "a", "a" * 3000, "long text " * 3000, "   x", "a  b  c"]
     texts += ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 400))) for _ in range(150)]
     return list(enumerate(texts, 3))
@@ -26,9 +27,8 @@ def invented() -> list[tuple[int, str | None]]:
 def test_pieces_rebuild_documents(spark):
     rows = invented()
     rows.append(rows[20])  # a repeated row
-    out = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), RANKS, keep_ids=True).collect()
+    out = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), RANKS, keep_ids=True, added=ADDED).collect()
     plain = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     found: dict[int, list] = {}
     for r in out:
         found.setdefault(r.doc_id, []).append(r)
