@@ -9,13 +9,11 @@ its fate, and null counts as an id of its own.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.mixing import draw_copies
-from quarry.llm.packing import pack
+from quarry.llm.packing import pack_with_stored_vocabulary
 from quarry.llm.quality import judge_quality
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.suffix_tree import remove_repeated_words
@@ -58,7 +56,7 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Tokenize with the vocabulary in TOKENIZER_DIR and fill sequences of 2048 ids."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_with_stored_vocabulary(docs)
 
 
 STAGES = [

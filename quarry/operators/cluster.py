@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.features import argmax, dot, squared_distance
@@ -120,6 +120,63 @@ def inertia(assigned: DataFrame, features: str, centres: Sequence[Sequence[float
 # ------------------------------------------------------------------- DBSCAN
 
 
+def _cells_to_probe(cells: DataFrame, reach: int, grid_dims: int) -> DataFrame:
+    """(a, b) with their boxes: every two different cells that may be ``reach`` steps apart or less.
+
+    Cells meet in blocks of ``reach`` steps over their first ``grid_dims`` coordinates; each
+    looks into the 3^g blocks around its own, so this is an equi-join.
+    """
+    block = [F.floor(F.element_at("cell", j + 1) / F.lit(reach)) for j in range(grid_dims)]
+    steps = np.array(np.meshgrid(*[[-1, 0, 1]] * grid_dims)).T.reshape(-1, grid_dims)
+    around = F.explode(F.array(*[F.array(*[b + F.lit(int(o)) for b, o in zip(block, step)]) for step in steps]))
+    one = cells.select(F.col("cell").alias("a"), F.col("lo").alias("lo_a"), F.col("hi").alias("hi_a"), around.alias("block"))
+    other = cells.select(F.col("cell").alias("b"), F.col("lo").alias("lo_b"), F.col("hi").alias("hi_b"), F.array(*block).alias("block"))
+    return one.join(other, "block").where("a <> b").drop("block")
+
+
+def _box_distances(dims: int) -> tuple[Column, Column]:
+    """Squares of the least and the greatest distance between points of boxes a and b."""
+    near = far = F.lit(0.0)
+    for j in range(1, dims + 1):
+        lo_a, hi_a, lo_b, hi_b = (F.element_at(c, j) for c in ("lo_a", "hi_a", "lo_b", "hi_b"))
+        gap = F.greatest(F.lit(0.0), lo_b - hi_a, lo_a - hi_b)
+        span = F.greatest(hi_b - lo_a, hi_a - lo_b)
+        near, far = near + gap * gap, far + span * span
+    return near, far
+
+
+def _boxes(sites: DataFrame, keys: list[str], dims: int, *more: Column) -> DataFrame:
+    """The smallest box around the sites of every group."""
+    sides = [F.array(*[pick(F.element_at("f", j + 1)) for j in range(dims)]) for pick in (F.min, F.max)]
+    return sites.groupBy(*keys).agg(sides[0].alias("lo"), sides[1].alias("hi"), *more)
+
+
+def _linked_cells(core: DataFrame, pairs: DataFrame, side: float, eps: float, dims: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) of which some core points are within ``eps`` of each other.
+
+    Both cells are halved again and again. Parts too far apart are dropped; parts whose
+    points are all near enough link their cells, which then need no more halving.
+    """
+    near, far = _box_distances(dims)
+    open_pairs = pairs.select("a", "b", F.col("a").alias("part_a"), F.col("b").alias("part_b"))
+    found, halved = None, 0
+    while True:
+        halved += 1
+        part = F.array(*[F.floor(F.element_at("f", j + 1) / F.lit(side / 2**halved)).cast("long") for j in range(dims)])
+        parent = F.array(*[F.floor(F.element_at("f", j + 1) / F.lit(side / 2 ** (halved - 1))).cast("long") for j in range(dims)])
+        parts = _boxes(core.withColumn("part", part).withColumn("parent", parent), ["parent", "part"], dims)
+        of = lambda s: parts.select(F.col("parent").alias(f"part_{s}"), F.col("part").alias(f"new_{s}"), F.col("lo").alias(f"lo_{s}"), F.col("hi").alias(f"hi_{s}"))
+        met = open_pairs.join(of("a"), "part_a").join(of("b"), "part_b").withColumn("linked", far <= eps * eps).where(near <= eps * eps)
+        done = F.max("linked").over(Window.partitionBy("a", "b"))
+        rows = met.select("a", "b", F.col("new_a").alias("part_a"), F.col("new_b").alias("part_b"), "linked", done.alias("done"))
+        kept, _ = materialize(rows.where("linked OR NOT done"), "cell_links")
+        new = kept.where("linked").select("a", "b").distinct()
+        found = new if found is None else found.unionByName(new)
+        open_pairs = kept.where("NOT done").drop("linked", "done")
+        if open_pairs.isEmpty():
+            return found
+
+
 def dbscan(points: DataFrame, id_col: str, features: str, eps: float = 0.1, min_samples: int = 20,
            grid_dims: int = 3) -> DataFrame:
     """Density-based clusters (Ester et al. 1996); noise is -1.
@@ -129,59 +186,70 @@ def dbscan(points: DataFrame, id_col: str, features: str, eps: float = 0.1, min_
     linked transitively; a cluster is named by its smallest core id; a border
     point takes the smallest name among adjacent clusters.
 
-    Points with identical features are merged into weighted sites first.
-    Neighbour pairs come from an equi-join on grid cells of side ``eps`` over
-    the first ``grid_dims`` coordinates (each site probes its 3^g adjacent
-    cells) followed by the exact distance test, so no cross product is
-    formed. Components of the core graph use min-label propagation with
-    pointer jumping, each round written to the work folder.
+    Points with identical features are merged into weighted sites. Sites are
+    sorted into cells so small that all points of a cell are neighbours: a cell of
+    ``min_samples`` points holds core points only, and a cell's core points share
+    their cluster, both without measuring a distance. Distances are
+    measured from the sites of thinner cells, of which there are few around
+    any point. Cells are linked side by side first; only those that are still in
+    different clusters are compared further.
     """
     spark = points.sparkSession
-    sites = points.groupBy(F.col(features).alias("f")).agg(
-        F.count("*").alias("w"), F.min(id_col).alias("min_id")
-    ).withColumn("sid", F.col("min_id"))
-    g = grid_dims
-    cell = F.array(*[F.floor(F.element_at("f", j + 1) / F.lit(eps)).cast("long") for j in range(g)])
+    first = points.select(F.size(features).alias("n")).first()
+    if first is None:
+        return points.select(id_col, F.lit(-1).cast("bigint").alias("cluster"), F.lit(False).alias("is_core"))
+    dims, limit = first.n, eps * eps
+    side = eps / math.sqrt(dims) * (1 - 1e-9)
+    reach, grid = math.ceil(eps / side) + 1, min(grid_dims, dims)
+    cell = F.array(*[F.floor(F.element_at("f", j + 1) / F.lit(side)).cast("long") for j in range(dims)])
+    sites = points.groupBy(F.col(features).alias("f")).agg(F.count("*").alias("w"), F.min(id_col).alias("sid"))
     sites = sites.withColumn("cell", cell).persist(StorageLevel.MEMORY_AND_DISK)
-    offsets = [list(o) for o in np.array(np.meshgrid(*[[-1, 0, 1]] * g)).T.reshape(-1, g)]
-    probe = sites.select(
-        F.col("sid").alias("a"),
-        F.col("f").alias("fa"),
-        F.explode(F.array(*[F.array(*[F.lit(int(v)) for v in o]) for o in offsets])).alias("off"),
-        "cell",
-    ).select("a", "fa", F.zip_with("cell", "off", lambda c, o: c + o).alias("cell"))
-    other = sites.select(F.col("sid").alias("b"), F.col("f").alias("fb"), F.col("w").alias("wb"), "cell")
-    d2 = F.aggregate(F.zip_with("fa", "fb", lambda p, q: (p - q) * (p - q)), F.lit(0.0), lambda s, v: s + v)
-    pairs = probe.join(other, "cell").where(d2 <= F.lit(eps * eps)).select("a", "b", "wb")
-    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
-    density = pairs.groupBy("a").agg(F.sum("wb").alias("n"))
-    core = density.where(F.col("n") >= min_samples).select(F.col("a").alias("sid"))
-    core = core.persist(StorageLevel.MEMORY_AND_DISK)
-    core_edges = (
-        pairs.join(core.withColumnRenamed("sid", "a"), "a", "left_semi")
-        .join(core.withColumnRenamed("sid", "b"), "b", "left_semi")
-        .select("a", "b")
-    )
-    labels = _components(core_edges, core)
-    core_labels = labels.select("sid", F.col("label").alias("cluster"))
-    border = (
-        pairs.join(core.withColumnRenamed("sid", "b"), "b", "left_semi")
-        .join(core.withColumnRenamed("sid", "a"), "a", "left_anti")
-        .join(core_labels.withColumnRenamed("sid", "b"), "b")
-        .groupBy(F.col("a").alias("sid"))
-        .agg(F.min("cluster").alias("cluster"))
-    )
-    site_cluster = core_labels.withColumn("is_core", F.lit(True)).unionByName(
-        border.withColumn("is_core", F.lit(False))
-    )
-    out = points.select(id_col, F.col(features).alias("f")).join(sites.select("f", "sid"), "f").join(
-        site_cluster, "sid", "left"
-    )
-    return out.select(
+    cells = _boxes(sites, ["cell"], dims, F.sum("w").alias("held"))
+    near, far = _box_distances(dims)
+    met = _cells_to_probe(cells, reach, grid).where(near <= limit).select("a", "b").persist(StorageLevel.MEMORY_AND_DISK)
+
+    # Core sites: all of a full cell; in thinner cells, those with enough neighbours around.
+    square = sum(((F.element_at("f", j + 1) - F.element_at("g", j + 1)) ** 2 for j in range(1, dims)), (F.element_at("f", 1) - F.element_at("g", 1)) ** 2)
+    thin = sites.join(cells.where(F.col("held") < min_samples).select("cell", "held"), "cell")
+    around = sites.select(F.col("cell").alias("b"), F.col("f").alias("g"), F.col("w").alias("near_w"))
+    counted = thin.select(F.col("cell").alias("a"), "sid", "f").join(met, "a").join(around, "b").where(square <= limit)
+    density = thin.join(counted.groupBy("sid").agg(F.sum("near_w").alias("others")), "sid", "left")
+    thin_core = density.where(F.col("held") + F.coalesce("others", F.lit(0)) >= min_samples).select("sid")
+    full = sites.join(cells.where(F.col("held") >= min_samples).select("cell"), "cell", "left_semi").select("sid")
+    core, core_path = materialize(sites.join(full.unionByName(thin_core), "sid", "left_semi"), "core_sites")
+
+    # Clusters are connected cells; a cell is named by its smallest core id, and so is a cluster.
+    named = core.groupBy("cell").agg(F.min("sid").alias("sid"))
+    name = lambda s: named.select(F.col("cell").alias(s), F.col("sid").alias(f"name_{s}"))
+    core_pairs = met.join(name("a"), "a").join(name("b"), "b").where("name_a < name_b").persist(StorageLevel.MEMORY_AND_DISK)
+    apart = F.aggregate(F.zip_with("a", "b", lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda s, x: s + x)
+    linked = _linked_cells(core, core_pairs.where(apart == 1), side, eps, dims)
+    edges = core_pairs.join(linked, ["a", "b"]).select(F.col("name_a").alias("a"), F.col("name_b").alias("b"))
+    labels = _components(edges, named.select("sid"))
+    label = lambda s: labels.select(F.col("sid").alias(f"name_{s}"), F.col("label").alias(f"label_{s}"))
+    split = core_pairs.where(apart > 1).join(label("a"), "name_a").join(label("b"), "name_b").where("label_a <> label_b")
+    linked = _linked_cells(core, split.select("a", "b"), side, eps, dims)
+    further = split.join(linked, ["a", "b"]).select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
+    merged = _components(further, labels.select(F.col("label").alias("sid")).distinct())
+    clusters = named.join(labels, "sid").join(merged.select(F.col("sid").alias("label"), F.col("label").alias("cluster")), "label").select("cell", "cluster")
+
+    # Border sites: not core, but near a core site of their own or another cell.
+    rest = sites.join(core.select("sid"), "sid", "left_anti").select("sid", "f", F.col("cell").alias("a"))
+    own = rest.join(clusters.withColumnRenamed("cell", "a"), "a").select("sid", "cluster")
+    of_core = core.select(F.col("cell").alias("b"), F.col("f").alias("g")).join(clusters.withColumnRenamed("cell", "b"), "b")
+    others = rest.join(met, "a").join(of_core, "b").where(square <= limit).select("sid", "cluster")
+    border = own.unionByName(others).groupBy("sid").agg(F.min("cluster").alias("cluster"))
+    of_site = core.join(clusters, "cell").select("sid", "cluster", F.lit(True).alias("is_core")).unionByName(border.withColumn("is_core", F.lit(False)))
+    out = points.select(id_col, F.col(features).alias("f")).join(sites.select("f", "sid"), "f").join(of_site, "sid", "left")
+    result, _ = materialize(out.select(
         id_col,
         F.coalesce(F.col("cluster"), F.lit(-1)).cast("bigint").alias("cluster"),
         F.coalesce(F.col("is_core"), F.lit(False)).alias("is_core"),
-    )
+    ), "density_clusters")
+    for cached in (sites, met, core_pairs):
+        cached.unpersist()
+    remove_own_output(spark, core_path)
+    return result
 
 
 def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:

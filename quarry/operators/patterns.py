@@ -5,7 +5,8 @@ Baskets are rows holding an array of items. Mining runs one level at a time:
 * level 1 counts single items with a partial (map-side) aggregate;
 * baskets are cut down to frequent items and identical baskets are merged into
   weighted rows, so a basket repeated millions of times is counted once;
-* level k extends every frequent (k-1)-set found in a basket by the basket's
+* baskets with very many frequent items are counted in blocks (``wide_baskets``);
+* for the others, level k extends every frequent (k-1)-set found in a basket by the basket's
   larger items, keeps only candidates whose (k-1)-subsets are all frequent
   (a broadcast semi-join with a size-checked candidate table) and sums weights
   per candidate.
@@ -22,8 +23,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators import wide_baskets
 from quarry.session import materialize
 
+WIDE = 100  # baskets with more frequent items are counted block by block
+
 
 def clean_items(items: Column) -> Column:
     """Distinct non-null items, sorted ascending by code point."""
@@ -180,7 +184,9 @@ def frequent_itemsets(
         cached.append(weighted)
         # Each state row is a frequent (k-1)-set inside a basket, with the
         # basket's items that sort after the set's last item.
-        state = weighted.select(
+        wide = weighted.where(F.size("items") > WIDE)
+        has_wide = not wide.isEmpty()
+        state = weighted.where(F.size("items") <= WIDE).select(
             *by, "w", F.posexplode("items").alias("p", "x"), F.col("items").alias("_all")
         ).select(
             *by,
@@ -198,6 +204,7 @@ def frequent_itemsets(
                 F.concat("prefix", F.array("x")).alias("prefix"),
                 F.expr("slice(rest, p + 2, size(rest))").alias("rest"),
             )
+            cands = None
             if k >= 3:
                 cands = extend_itemsets(frequent_prev, k, by)
                 ext = ext.join(
@@ -206,6 +213,9 @@ def frequent_itemsets(
                     "left_semi",
                 )
             counts = ext.groupBy(*by, F.col("prefix").alias("items")).agg(F.sum("w").alias("freq"))
+            if has_wide:
+                both = counts.unionByName(wide_baskets.count_itemsets(wide, k, cands, by))
+                counts = both.groupBy(*by, "items").agg(F.sum("freq").alias("freq"))
             level = frequent(counts, k).select(
                 *by, "items", F.lit(k).alias("size"), "freq", "support"
             ).persist(StorageLevel.MEMORY_AND_DISK)

@@ -150,6 +150,23 @@ def test_dbscan_matches_brute_force(spark):
     assert all(got[int(i)] == (int(w), bool(c)) for i, w, c in zip(ids, want, core))
 
 
+@pytest.mark.parametrize(("dims", "eps", "least"), [(1, 0.01, 5), (2, 0.05, 12), (4, 0.2, 6)])
+def test_dbscan_on_dense_and_thin_shapes(spark, dims, eps, least):
+    """Crowded cells, two parallel lines just too far apart, and loose points between them."""
+    rng = np.random.default_rng(dims)
+    x = rng.uniform(0, 1, (150, dims))
+    for offset in (0.0, 1.02 * eps, 4 * eps):
+        line = rng.uniform(0, 1, (400, dims)) * [1.0, *[0.0] * (dims - 1)]
+        x = np.vstack([x, line + offset * np.eye(dims)[-1]])
+    x = np.vstack([x, rng.normal(0.5, eps / 20, (300, dims))])
+    ids = rng.permutation(len(x)) * 3
+    df = spark.createDataFrame([(int(i), [float(v) for v in r]) for i, r in zip(ids, x)], "id long, f array<double>")
+    got = {r["id"]: (r["cluster"], r["is_core"]) for r in cluster.dbscan(df, "id", "f", eps, least).collect()}
+    want, core = _dbscan_reference(x, ids, eps, least)
+    assert all(got[int(i)] == (int(w), bool(c)) for i, w, c in zip(ids, want, core))
+    assert cluster.dbscan(df.limit(0), "id", "f", eps, least).count() == 0
+
+
 def test_som_learns_and_uses_off_diagonal_units(spark):
     rng = np.random.default_rng(2)
     x = np.vstack([rng.normal(c, 0.1, size=(40, 2)) for c in [(-0.6, 0.5), (0.6, 0.4), (0.0, -0.7)]])

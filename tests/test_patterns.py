@@ -8,30 +8,31 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import patterns
+from quarry.operators import patterns, wide_baskets
 
-NINE = ["125", "24", "23", "124", "13", "23", "13", "1235", "123"]
+BREAKFASTS = [
+    ["tea", "bread", "jam"], ["tea", "bread"], ["coffee", "bread", "jam"], ["coffee", "cake"],
+    ["tea", "bread", "jam"], ["coffee", "cake"], ["tea"], ["coffee"],
+]
 
 
 def _baskets(spark, rows):
     return spark.createDataFrame([(i, b) for i, b in enumerate(rows)], "basket_id long, items array<string>")
 
 
-def _nine(spark):
-    return _baskets(spark, [[f"l{c}" for c in b] for b in NINE])
-
-
-def test_nine_baskets_itemsets_and_rules(spark):
-    its = patterns.frequent_itemsets(_nine(spark), 0.2, 3).cache()
+def test_breakfast_itemsets_and_rules(spark):
+    its = patterns.frequent_itemsets(_baskets(spark, BREAKFASTS), 0.25, 3).cache()
     got = {tuple(r["items"]): r["freq"] for r in its.collect()}
-    want = {("l1",): 6, ("l2",): 7, ("l3",): 6, ("l4",): 2, ("l5",): 2, ("l1", "l2"): 4, ("l1", "l3"): 4,
-            ("l1", "l5"): 2, ("l2", "l3"): 4, ("l2", "l4"): 2, ("l2", "l5"): 2, ("l1", "l2", "l3"): 2,
-            ("l1", "l2", "l5"): 2}
-    assert got == want
+    assert got == {
+        ("bread",): 4, ("cake",): 2, ("coffee",): 4, ("jam",): 3, ("tea",): 4,
+        ("bread", "jam"): 3, ("bread", "tea"): 3, ("cake", "coffee"): 2, ("jam", "tea"): 2, ("bread", "jam", "tea"): 2,
+    }
     rules = {(tuple(r["antecedent"]), tuple(r["consequent"])): r["confidence"]
-             for r in patterns.association_rules(its, 0.7).collect()}
-    assert rules == {(("l4",), ("l2",)): 1.0, (("l5",), ("l1",)): 1.0, (("l5",), ("l2",)): 1.0,
-                     (("l1", "l5"), ("l2",)): 1.0, (("l2", "l5"), ("l1",)): 1.0, (("l5",), ("l1", "l2")): 1.0}
+             for r in patterns.association_rules(its, 0.75).collect()}
+    assert rules == {
+        (("jam",), ("bread",)): 1.0, (("cake",), ("coffee",)): 1.0, (("jam", "tea"), ("bread",)): 1.0,
+        (("bread",), ("jam",)): 0.75, (("bread",), ("tea",)): 0.75, (("tea",), ("bread",)): 0.75,
+    }
 
 
 def test_decayed_threshold_needs_frequent_subsets(spark):
@@ -79,11 +80,34 @@ def test_random_baskets_match_brute_force(spark, decay):
     assert got == _brute(rows, 0.06, 4, decay)
 
 
+@pytest.mark.parametrize("candidates_held", [3, 200_000])
+def test_wide_baskets_match_brute_force(spark, monkeypatch, candidates_held):
+    """Every basket of two items and more is counted in blocks; groups stay apart."""
+    monkeypatch.setattr(patterns, "WIDE", 1)
+    monkeypatch.setattr(wide_baskets, "BLOCK", 50)
+    monkeypatch.setattr(wide_baskets, "TILE", 3)
+    monkeypatch.setattr(wide_baskets, "CANDIDATES", candidates_held)
+    rng = np.random.default_rng(8)
+    rows = {g: [list(rng.choice(list("abcdefgh"), size=rng.integers(0, 7))) for _ in range(120)] + [["a", "b", "h"]] * 9 for g in "xy"}
+    got = {tuple(r["items"]): r["freq"] for r in patterns.frequent_itemsets(_baskets(spark, rows["x"]), 0.05, 4).collect()}
+    assert got == _brute(rows["x"], 0.05, 4, 1.0)
+    both = spark.createDataFrame([(g, b) for g in rows for b in rows[g]], "room string, items array<string>")
+    found = patterns.frequent_itemsets(both, 0.05, 3, by=["room"]).collect()
+    for g in rows:
+        assert {tuple(r["items"]): r["freq"] for r in found if r["room"] == g} == _brute(rows[g], 0.05, 3, 1.0)
+
+
+def test_baskets_of_a_thousand_items(spark):
+    rows = spark.range(60).select(F.expr("transform(sequence(0, 999), i -> concat('i', 1000 + i))").alias("items"))
+    rows = rows.unionByName(spark.createDataFrame([(["i1000", "i1001"],), (["i1000"],)], "items array<string>"))
+    got = patterns.frequent_itemsets(rows, 0.5, 2)
+    assert got.groupBy("size", "freq").count().orderBy("size", "freq").collect() == [(1, 60, 998), (1, 61, 1), (1, 62, 1), (2, 60, 499_499), (2, 61, 1)]
+
+
 def test_support_of_candidates_without_threshold(spark):
-    b = _nine(spark)
-    cands = spark.createDataFrame([(["l1", "l2", "l3"],), (["l4", "l5", "l1"],), (["l2", "l3", "l5"],)], "items array<string>")
-    got = {tuple(r["items"]): r["freq"] for r in patterns.itemset_support(b, cands).collect()}
-    assert got == {("l1", "l2", "l3"): 2, ("l2", "l3", "l5"): 1}
+    cands = spark.createDataFrame([(["bread", "jam", "tea"],), (["cake", "tea"],), (["jam", "coffee"],)], "items array<string>")
+    got = {tuple(r["items"]): r["freq"] for r in patterns.itemset_support(_baskets(spark, BREAKFASTS), cands).collect()}
+    assert got == {("bread", "jam", "tea"): 2, ("coffee", "jam"): 1}
 
 
 def test_candidates_need_all_subsets(spark):
