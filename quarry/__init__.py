@@ -4,6 +4,4 @@ Operators take DataFrames and return DataFrames or small fitted models; the
 jobs in :mod:`quarry.plans` bind them to tables stored as Parquet.
 """
 
-__version__ = "0.3.0"  # results kept by another version are made anew
-
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

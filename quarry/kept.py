@@ -1,7 +1,7 @@
 """Results that are made once and kept in the work folder.
 
 A kept result belongs to the files it was made from, the settings it was made
-with and this library's version: if any of them changes, it is made anew in another
+with and this library's code: if any of them changes, it is made anew in another
 folder. Every attempt writes to a folder of its own and is marked complete
 afterwards. So an attempt that broke off is never read, and two sessions that
 make the same result at once don't mix their rows.
@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import cache
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import quarry
 from quarry.session import work_dir
 from quarry.sources.tables import table_path
 
@@ -32,9 +34,23 @@ def files_version(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(repr((path, *found)).encode()).hexdigest()[:16]
 
 
+@cache
+def code_version() -> str:
+    """A tag that changes with any module of the library."""
+
+    def modules(folder: Traversable) -> Iterator[tuple[str, bytes]]:
+        for entry in folder.iterdir():
+            if entry.is_dir():
+                yield from modules(entry)
+            elif entry.name.endswith(".py"):
+                yield entry.name, entry.read_bytes()
+
+    return hashlib.sha1(repr(sorted(modules(files("quarry")))).encode()).hexdigest()
+
+
 def location(spark: SparkSession, name: str, root: str, source: str, **settings) -> str:
     """Where results ``name`` of the stored table ``source`` under these settings are kept."""
-    made_by = hashlib.sha1(repr((quarry.__version__, sorted(settings.items()))).encode()).hexdigest()[:12]
+    made_by = hashlib.sha1(repr((code_version(), sorted(settings.items()))).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/quarry/{name}/{files_version(spark, table_path(root, source))}-{made_by}"
 
 

@@ -274,6 +274,37 @@ def hourly_activity(chat: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     return per_sender.groupBy(*by, "hour").agg(F.sum("n").alias("messages"), F.count("*").alias("viewers"))
 
 
+def first_seen(chat: DataFrame) -> DataFrame:
+    """Senders per room and day, split into those who never wrote in the room before and those who return.
+
+    One list of days per room and sender tells both; repeated messages change nothing.
+    """
+    days = chat.groupBy("room_id", "user_id").agg(F.array_sort(F.collect_set("day")).alias("days"))
+    seen = days.select("room_id", F.posexplode("days").alias("nth", "day"))
+    return seen.groupBy("room_id", "day").agg(
+        F.count("*").alias("viewers"), F.count_if(F.col("nth") == 0).alias("new_viewers"), F.count_if(F.col("nth") > 0).alias("returning_viewers")
+    )
+
+
+def room_moves(chat: DataFrame) -> DataFrame:
+    """(src, dst, moves): how often senders wrote in room ``dst`` next after room ``src``.
+
+    Messages are put in order within each sender's hours; only the first and last
+    room of an hour are then compared with the neighbouring hours, so even a sender
+    of very many messages is spread over tasks.
+    """
+    hour = F.floor(F.unix_micros("received_at") / 3_600_000_000).alias("hour")
+    order = F.struct("received_at", "seq")
+    sent = chat.select("user_id", hour, "received_at", "seq", "room_id")
+    in_hour = Window.partitionBy("user_id", "hour").orderBy("received_at", "seq")
+    within = sent.select(F.lag("room_id").over(in_hour).alias("src"), F.col("room_id").alias("dst"))
+    hours = sent.groupBy("user_id", "hour").agg(F.min_by("room_id", order).alias("first"), F.max_by("room_id", order).alias("last"))
+    by_hour = Window.partitionBy("user_id").orderBy("hour")
+    between = hours.select(F.lag("last").over(by_hour).alias("src"), F.col("first").alias("dst"))
+    moves = within.unionByName(between).where("src <> dst")
+    return moves.groupBy("src", "dst").agg(F.count("*").alias("moves"))
+
+
 def badge_retention(holders: DataFrame, chat: DataFrame) -> DataFrame:
     """Holders per room, day and badge, and those of them who chat in the room on a later day.
 

@@ -1,21 +1,20 @@
 """k-nearest-neighbour classification over image vectors.
 
-Exact search compares every query with every training row, block by block:
-queries and training rows are cut into blocks of bounded size, each
-(query block, training block) pair meets in one task through a co-grouped
-shuffle, and the task keeps only its local top k per query, so the shuffle
-that merges candidates holds ``k`` rows per query and training block, never
-all pairs.
-
-Approximate search (an inverted file) clusters the training rows into
-cells with k-means; each query probes only its nearest cells, so work grows
-with ``queries * probes * cell size``. A cell that holds many rows is split
-into sub-blocks, so no task receives more than a bounded share of a hot cell.
+Training rows are sorted into cells around k-means centres. The exact search looks
+at a query's nearest cells first, which bounds how far its k-th neighbour can be. By the
+triangle inequality a cell whose rows must all be further away is ruled out without
+measuring a distance; the query meets the others only. The approximate search looks
+at a fixed number of nearest cells, chosen so that nearly all queries of a sample
+find all of their true neighbours there.
+
+Queries and cells meet in co-grouped blocks of bounded size: a cell that holds many rows is
+split, and every block returns its local top k per query, never all pairs.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
+MOST_CELLS = 1024
+QUERIES = 20_000  # queries that meet a block of training rows at a time
+SAMPLED = 200  # queries searched exactly to choose the number of cells
 
 CANDIDATE_SCHEMA = "qid long, tid long, dist double, tlabel int"
 
@@ -80,80 +84,129 @@ def vote(candidates: DataFrame, k: int) -> DataFrame:
     return best
 
 
-def _blocks(df: DataFrame, n_blocks: int, name: str, salt: int) -> DataFrame:
-    return df.withColumn(name, F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n_blocks)).cast("int"))
+@dataclass(frozen=True)
+class Cells:
+    """Training rows (id, x, label, cell, sub) by nearest centre, and what is known of each cell.
+
+    ``facts`` has a row per cell: its number of rows and of sub-blocks, and the least and
+    greatest distance of its rows from the centre.
+    """
+
+    rows: DataFrame
+    centres: np.ndarray
+    facts: dict[int, tuple[int, int, float, float]]
+
+
+def _distances(x: pd.Series, centres: np.ndarray) -> np.ndarray:
+    m = np.vstack(x.to_numpy()).astype(np.float64)
+    d = (m * m).sum(axis=1)[:, None] + (centres * centres).sum(axis=1)[None, :] - 2.0 * m @ centres.T
+    return np.sqrt(np.maximum(d, 0.0))
+
+
+def build_cells(train: DataFrame, cells: int | None = None, block_rows: int = 2048, seed: int = 42, kmeans_iter: int = 5) -> Cells:
+    """Sort ``train`` (id, x, label) into at most ``MOST_CELLS`` cells.
+
+    The cells only route queries, so a few k-means rounds suffice.
+    """
+    train = train.select("id", "x", F.col("label").cast("int").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
+    count = cells or min(MOST_CELLS, max(2, round(math.sqrt(train.count()) / 2)))
+    model = KMeans(k=count, seed=seed, maxIter=kmeans_iter, featuresCol="v").fit(train.select(array_to_vector("x").alias("v")))
+    centres = np.array([np.asarray(v) for v in model.clusterCenters()])
+
+    @F.pandas_udf("cell int, away double")
+    def nearest(x: pd.Series) -> pd.DataFrame:
+        d = _distances(x, centres) if len(x) else np.zeros((0, 1))
+        return pd.DataFrame({"cell": d.argmin(axis=1).astype("int32"), "away": d.min(axis=1)})
+
+    placed, _ = materialize(train.withColumn("at", nearest("x")).select("id", "x", "label", "at.*"), "neighbour_cells")
+    train.unpersist()
+    facts = placed.groupBy("cell").agg(F.count("*").alias("n"), F.min("away").alias("lo"), F.max("away").alias("hi")).collect()
+    known = {r.cell: (r.n, math.ceil(r.n / block_rows), r.lo, r.hi) for r in facts}
+    subs = F.element_at(F.create_map(*(F.lit(int(v)) for c, f in known.items() for v in (c, f[1]))), F.col("cell"))
+    return Cells(placed.withColumn("sub", F.pmod(F.xxhash64("id"), subs).cast("int")).drop("away"), centres, known)
+
+
+def _meet(queries: DataFrame, cells: Cells, k: int) -> DataFrame:
+    """Each query's best ``k`` rows of every sub-block of the cells it names in ``probe``."""
+    subs = F.create_map(*(F.lit(int(v)) for c, f in cells.facts.items() for v in (c, f[1])))
+    sent = queries.select("id", "x", F.explode("probe").alias("cell"))
+    sent = sent.select("id", "x", "cell", F.explode(F.sequence(F.lit(0), F.element_at(subs, F.col("cell")) - 1)).alias("sub"))
+    # Many queries may name one cell: they meet it in batches of their own.
+    turns = queries.count() // QUERIES + 1
+    sent = sent.withColumn("turn", F.pmod(F.xxhash64("id"), F.lit(turns)).cast("int"))
+    rows = cells.rows.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
+    keys = ["cell", "sub", "turn"]
+    return sent.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInPandas(lambda q, t: _local_top_k(q, t, k), CANDIDATE_SCHEMA)
+
+
+def _exact_candidates(cells: Cells, queries: DataFrame, k: int) -> DataFrame:
+    """Candidates that include every query's true ``k`` nearest rows."""
+    known = sorted(cells.facts)
+    rows, lo, hi = (np.array([cells.facts[c][i] for c in known], float) for i in (0, 2, 3))
+    centres = cells.centres[known]
+
+    @F.pandas_udf("array<int>")
+    def first_cells(x: pd.Series) -> pd.Series:
+        """The nearest cells that hold ``k`` rows together."""
+        order = np.argsort(_distances(x, centres), axis=1, kind="stable") if len(x) else []
+        return pd.Series([[known[c] for c in o[: int(np.searchsorted(rows[o].cumsum(), k)) + 1]] for o in order], dtype=object)
+
+    @F.pandas_udf("array<int>")
+    def cells_in_reach(x: pd.Series, reach: pd.Series, seen: pd.Series) -> pd.Series:
+        if not len(x):
+            return pd.Series([], dtype=object)
+        d = _distances(x, centres)
+        # A row lies between lo and hi from its centre, and no nearer to any other centre.
+        least = np.maximum.reduce([d - hi, lo - d, (d - d.min(axis=1, keepdims=True)) / 2])
+        near = least <= reach.to_numpy()[:, None] * (1 + 1e-9) + 1e-9
+        return pd.Series([[known[c] for c in np.flatnonzero(n) if known[c] not in set(s)] for n, s in zip(near, seen)])
+
+    begun = queries.select("id", "x", first_cells("x").alias("probe")).persist(StorageLevel.MEMORY_AND_DISK)
+    found, _ = materialize(_meet(begun, cells, k), "near_neighbours")
+    nth = F.row_number().over(Window.partitionBy("qid").orderBy("dist", "tid"))
+    reach = found.withColumn("nth", nth).where(F.col("nth") <= k).groupBy("qid").agg(
+        F.sqrt(F.when(F.count("*") == k, F.max("dist")).otherwise(F.lit(float("inf")))).alias("reach")
+    )
+    further = begun.join(reach, begun["id"] == reach["qid"]).select("id", "x", cells_in_reach("x", "reach", "probe").alias("probe"))
+    more = _meet(further, cells, k)
+    begun.unpersist()
+    return found.unionByName(more)
 
 
-def knn_exact(train: DataFrame, queries: DataFrame, k: int = 20, block_rows: int = 1024) -> DataFrame:
+def knn_exact(train: DataFrame, queries: DataFrame, k: int = 20, cells: int | None = None) -> DataFrame:
     """Exact k nearest neighbours by Euclidean distance, ties by smaller training id.
 
     ``train`` and ``queries`` have ``id``, ``x ARRAY<FLOAT|DOUBLE>`` and
     (train) ``label``. Returns the plurality vote of each query (see ``vote``).
     """
-    nq, nt = queries.count(), train.count()
-    bq, bt = max(1, math.ceil(nq / block_rows)), max(1, math.ceil(nt / block_rows))
-    q = _blocks(queries.select("id", "x"), bq, "qb", 1)
-    t = _blocks(train.select("id", "x", F.col("label").cast("int").alias("label")), bt, "tb", 2)
-    # Each query meets every training block and each training row every query block.
-    qrep = q.select("id", "x", "qb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1))).alias("tb"))
-    trep = t.select("id", "x", "label", "tb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"))
-
-    def pair(qd: pd.DataFrame, td: pd.DataFrame) -> pd.DataFrame:
-        return _local_top_k(qd, td, k)
-
-    cands = qrep.groupBy("qb", "tb").cogroup(trep.groupBy("qb", "tb")).applyInPandas(pair, CANDIDATE_SCHEMA)
-    return vote(cands, k)
+    return vote(_exact_candidates(build_cells(train, cells), queries, k), k)
 
 
 def knn_ivf(
-    train: DataFrame,
-    queries: DataFrame,
-    k: int = 20,
-    cells: int | None = None,
-    probes: int = 6,
-    block_rows: int = 2048,
-    seed: int = 42,
-    kmeans_iter: int = 5,
+    train: DataFrame, queries: DataFrame, k: int = 20, cells: int | None = None, probes: int | None = None, recall: float = 0.97
 ) -> DataFrame:
-    """Approximate k nearest neighbours with an inverted file over k-means cells.
-
-    Training rows are clustered (MLlib k-means) into ``cells`` cells; every
-    query probes its ``probes`` nearest cells and is compared exactly with
-    the training rows there. Cells larger than ``block_rows`` are split into
-    sub-blocks and the probing query is sent to each. The cells only route
-    queries, so a few k-means rounds (``kmeans_iter``) suffice: probing
-    several cells makes up for centres that have not fully settled.
+    """Approximate k nearest neighbours: every query looks into its ``probes`` nearest cells.
+
+    Without ``probes``, up to ``SAMPLED`` queries are searched exactly, and as many
+    cells are looked into as hold all true neighbours of the share ``recall`` of them.
     """
-    train = train.select("id", "x", F.col("label").cast("int").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
-    nt = train.count()
-    c = cells or max(2, int(round(math.sqrt(nt) / 2)))
-    km = KMeans(k=c, seed=seed, maxIter=kmeans_iter, featuresCol="v").fit(train.select(array_to_vector("x").alias("v")))
-    centres = np.array([np.asarray(v) for v in km.clusterCenters()])
-    c = len(centres)
+    held = build_cells(train, cells)
+    known = sorted(held.facts)
+    centres = held.centres[known]
 
     @F.pandas_udf("array<int>")
-    def nearest_cells(col: pd.Series) -> pd.Series:
-        if len(col) == 0:
-            return pd.Series([], dtype=object)
-        m = np.vstack(col.to_numpy()).astype(np.float64)
-        d = (m * m).sum(axis=1)[:, None] + (centres * centres).sum(axis=1)[None, :] - 2.0 * m @ centres.T
-        order = np.argsort(d, axis=1, kind="stable")[:, : min(probes, c)]
-        return pd.Series([list(map(int, r)) for r in order])
-
-    tcell = train.withColumn("cell", F.element_at(nearest_cells("x"), 1))
-    sizes = tcell.groupBy("cell").count().withColumn(
-        "subs", F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(block_rows))).cast("int")
-    ).select("cell", "subs")
-    tsub = tcell.join(sizes, "cell").withColumn("sub", F.pmod(F.xxhash64("id", F.lit(3)), F.col("subs")).cast("int"))
-    qprobe = queries.select("id", "x", F.explode(nearest_cells("x")).alias("cell"))
-    qsub = qprobe.join(sizes, "cell").select("id", "x", "cell", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub"))
-
-    def pair(qd: pd.DataFrame, td: pd.DataFrame) -> pd.DataFrame:
-        return _local_top_k(qd, td, k)
-
-    cands = (
-        qsub.select("id", "x", "cell", "sub").groupBy("cell", "sub")
-        .cogroup(tsub.select("id", "x", "label", "cell", "sub").groupBy("cell", "sub"))
-        .applyInPandas(pair, CANDIDATE_SCHEMA)
-    )
-    return vote(cands, k)
+    def by_distance(x: pd.Series) -> pd.Series:
+        order = np.argsort(_distances(x, centres), axis=1, kind="stable") if len(x) else []
+        return pd.Series([[known[c] for c in o] for o in order], dtype=object)
+
+    if probes is None:
+        sample = queries.orderBy(F.xxhash64("id"), "id").limit(SAMPLED)
+        nth = F.row_number().over(Window.partitionBy("qid").orderBy("dist", "tid"))
+        true = _exact_candidates(held, sample, k).withColumn("nth", nth).where(F.col("nth") <= k).select("qid", "tid")
+        place = true.join(held.rows.select(F.col("id").alias("tid"), "cell"), "tid").join(
+            sample.select(F.col("id").alias("qid"), by_distance("x").alias("order")), "qid"
+        )
+        furthest = place.groupBy("qid").agg(F.max(F.array_position("order", F.col("cell"))).alias("rank"))
+        probes = furthest.agg(F.percentile("rank", recall)).first()[0]
+    probes = math.ceil(probes or 1)
+    return vote(_meet(queries.select("id", "x", F.slice(by_distance("x"), 1, probes).alias("probe")), held, k), k)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import kept
-from quarry.operators import audience, extract, patterns
+from quarry.operators import audience, audit, extract, graph, patterns
+from quarry.session import materialize
 from quarry.sources.chat_table import read_chat_table, write_partitions
 from quarry.sources.tables import read_table
 
@@ -110,6 +111,40 @@ def badge_retention(spark: SparkSession, root: str) -> DataFrame:
     return audience.badge_retention(_leading_holders(spark, root), chat(spark, root))
 
 
+def capture_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every landed payload, per room and day.
+
+    Faulty payloads are set aside with their reason, in a table kept for these files.
+    """
+    judged = audit.judged_payloads(payloads(spark, root))
+    quarantined_payloads(spark, root)
+    return audit.capture_counts(judged)
+
+
+def quarantined_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """The faulty payloads that ``capture_audit`` sets aside."""
+    folder = kept.location(spark, "quarantine", root, "chat_payloads")
+    return kept.kept_table(spark, folder, lambda: audit.faulty_payloads(audit.judged_payloads(payloads(spark, root))))
+
+
+def room_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Rooms ranked by where the audience moves: PageRank over senders' moves between chats."""
+    messages = chat(spark, root)
+    moves, _ = materialize(audience.room_moves(messages), "room_moves")
+    rooms = messages.select("room_id").distinct()
+    links = moves.select("src", "dst", F.col("moves").cast("double").alias("weight"))
+    ranks = graph.pagerank(rooms, links, damping=0.85, tol=1e-9, id_col="room_id").ranks
+    into = moves.groupBy(F.col("dst").alias("id")).agg(F.sum("moves").alias("arrivals"))
+    out_of = moves.groupBy(F.col("src").alias("id")).agg(F.sum("moves").alias("departures"))
+    counted = ranks.join(into, "id", "left").join(out_of, "id", "left").fillna(0, ["arrivals", "departures"])
+    return counted.select(F.col("id").alias("room_id"), "arrivals", "departures", "rank")
+
+
+def sender_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a room's audience grows or returns: new and returning senders per day."""
+    return audience.first_seen(extract.chat_messages(payloads(spark, root), dedupe=False))
+
+
 def badge_standings(spark: SparkSession, root: str) -> DataFrame:
     """All fan badges of the site by wearers; copies of a message need no removal to count them."""
     return audience.badge_standings(extract.chat_messages(payloads(spark, root), dedupe=False))

@@ -187,3 +187,34 @@ SELECT g.room_id, g.day, CAST(g.bin_start AS INTEGER) AS bin_start,
        CAST(coalesce(c.n, 0) AS BIGINT) AS senders
 FROM g LEFT JOIN c USING (room_id, day, bin_start)
 """
+
+# Senders per room and day by whether it is their first day in the room.
+SENDER_FIRST_SEEN_SQL = f"""
+WITH chat AS ({CHAT_MESSAGES_SQL}),
+seen AS (SELECT DISTINCT room_id, day, user_id FROM chat),
+firsts AS (SELECT room_id, user_id, min(day) AS first_day FROM seen GROUP BY ALL)
+SELECT room_id, day, count(*) AS viewers, count_if(day = first_day) AS new_viewers, count_if(day > first_day) AS returning_viewers
+FROM seen JOIN firsts USING (room_id, user_id) GROUP BY room_id, day
+"""
+
+# Every landed payload per room and day, counted by what became of it.
+CAPTURE_AUDIT_SQL = f"""
+WITH chat AS ({CHAT_MESSAGES_SQL}),
+p AS (
+  SELECT room_id, DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS INTEGER) AS day,
+         seq, any_value(payload) AS payload, count(*) AS n
+  FROM chat_payloads GROUP BY ALL
+),
+j AS (
+  SELECT room_id, day, n, CASE
+    WHEN seq IN (SELECT seq FROM chat) THEN 'message'
+    WHEN payload IS NULL OR payload = '' THEN 'empty'
+    WHEN right(payload, 1) <> '/' THEN 'cut'
+    WHEN {_text_field('type')} = 'chatmsg' THEN 'incomplete' ELSE 'other' END AS v
+  FROM p
+)
+SELECT room_id, day, sum(n)::BIGINT AS payloads, sum(n - 1)::BIGINT AS copies, count_if(v = 'message') AS messages,
+       count_if(v = 'empty') AS empty, count_if(v = 'cut') AS cut, count_if(v = 'incomplete') AS incomplete,
+       count_if(v = 'other') AS other
+FROM j GROUP BY room_id, day
+"""
