@@ -87,11 +87,20 @@ def fit_languages(profiles: np.ndarray, labels: list[str]) -> LanguageModel:
 
 
 def learn_languages(docs: DataFrame, id_col: str, text_col: str, lang_col: str, sample: int) -> LanguageModel | None:
-    """Fit on at most ``sample`` texts per language, the first in a hashed order of their ids."""
-    first = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = docs.where(F.col(lang_col).isNotNull()).select(id_col, lang_col).withColumn("nth", F.row_number().over(first))
-    chosen = chosen.where(F.col("nth") <= sample).select(id_col).distinct()
-    texts = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).join(chosen, id_col, "left_semi")
+    """Fit on at most ``sample`` texts per language, the first in a hashed order of their ids.
+
+    Of a frequent language, only ids with a small enough hash are put in order, so
+    no task ranks a whole language and only the chosen texts are ever moved.
+    """
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    place = F.pmod(F.xxhash64(id_col), F.lit(1 << 40)).alias("place")
+    ids = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), place)
+    sizes = ids.groupBy("lang").agg(F.count("*").alias("n"))
+    early = F.col("place") * F.col("n").cast("double") < 4.0 * sample * (1 << 40)
+    first = Window.partitionBy("lang").orderBy("place", "id")
+    ranked = ids.join(sizes, "lang").where(early).withColumn("nth", F.row_number().over(first))
+    chosen = ranked.where(F.col("nth") <= sample).select(F.col("id").alias(id_col)).distinct()
+    texts = labelled.join(F.broadcast(chosen), id_col, "left_semi")  # at most ``sample`` ids a language
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

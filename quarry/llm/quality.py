@@ -26,6 +26,13 @@ WEIGHT = 0.01  # how much START counts, as a share of all documents
 START = {True: {GOOD: 0.84, ABSTAIN: 0.15, BAD: 0.01}, False: {GOOD: 0.6, ABSTAIN: 0.1, BAD: 0.3}}
 
 
+# What is said of a text: counts, then the verdict.
+RESULTS = (
+    "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_plain_words",
+    "votes", "probability", "base_failed", "kept",
+)
+
+
 def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the text, plus counts over the whole of it.
 
@@ -33,11 +40,12 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     n_dup_lines (those equal to an earlier one), n_repeat_words (words inside
     three-word windows found twice or more), n_upper (upper-case letters),
     n_marks (exclamation marks) and n_plain_words (letters with at most one
-    closing mark). All are zero for null and empty texts.
+    closing mark). All are zero for null and empty texts. Columns of ``docs`` that are
+    named like one of ``RESULTS`` are left out.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
-    names = [c for c in docs.columns if c != text_col]
+    names = [c for c in docs.columns if c not in (text_col, *RESULTS)]
+    others = [F.col(f"`{c}`") for c in names]
     keep = F.struct(*others).alias("row") if others else F.lit(None).alias("row")
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     size = lambda pattern: F.length(F.regexp_replace("text", pattern, "")).cast("long")
@@ -148,6 +156,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text", threshold: float = 0.
     whose words lie in repeated three-word windows; those are never kept. The
     rest is kept at a probability of ``threshold`` or more. Null and empty
     texts fail. Repeated rows are judged alike.
+    Columns named like a result give way to it.
     """
     counts, _ = materialize(text_counts(docs, text_col), "text_counts")
     rules = votes()

@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 U64 = np.uint64
 BASE = U64(0x9E3779B97F4A7C15)
@@ -416,9 +417,13 @@ def find_repeats(
 ) -> DataFrame:
     """One row per document: its columns as struct ``row``, then what ``finish`` makes of it.
 
+    Columns named like one of the values that ``finish`` returns are left out of ``row``.
+
     ``finish(text, covered)`` gets the text's UTF-8 bytes and whether a
     repeated window covers each unit; ``schema`` names the values it returns.
     """
+    fields = [f.split() for f in schema.split(",")]
+    taken = {text_col, *(name for name, _ in fields)} - {id_col}
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     batches = max(16, -(-size // batch_bytes))
     shards = batches
@@ -427,7 +432,7 @@ def find_repeats(
         F.pmod(F.xxhash64(F.col(id_col)), F.lit(batches)).alias("batch"),
         F.col(id_col).cast("long").alias("id"),
         F.col(text_col).cast("string").alias("text"),
-        F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("row"),
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in taken)).alias("row"),
     )
     by_batch = dealt.groupBy("batch")
     names = by_batch.applyInArrow(_names_step(how, shards), KEY_SCHEMA)
@@ -435,8 +440,7 @@ def find_repeats(
     stretches = by_batch.cogroup(repeated.groupBy("batch")).applyInArrow(_stretches_step(how, shards), KEY_SCHEMA)
     compared = stretches.groupBy("shard").applyInArrow(_compare_step(how), ANSWER_SCHEMA)
 
-    row_type = dealt.schema["row"].dataType
-    fields = [f.split() for f in schema.split(",")]
+    result = StructType([dealt.schema["row"], *StructType.fromDDL(schema)])
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
 
     def last(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -446,4 +450,4 @@ def find_repeats(
         columns = {name: pa.array([m[i] for m in made], kinds[kind]) for i, (name, kind) in enumerate(fields)}
         return pa.table({"row": table["row"], **columns})
 
-    return by_batch.cogroup(compared.groupBy("batch")).applyInArrow(last, f"row {row_type.simpleString()}, {schema}")
+    return by_batch.cogroup(compared.groupBy("batch")).applyInArrow(last, result)

@@ -161,7 +161,7 @@ def remove_earlier_strings(
 ) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also starts in a document with a smaller id.
 
-    Returns the other columns of ``docs``, then ``kept`` (binary: what remains,
+    Returns the other columns of ``docs`` (those named like a result give way to it), then ``kept`` (binary: what remains,
     joined), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs).
     Strings are judged on the input; ``length`` is 17 bytes at least. Null and empty texts keep nothing and
     remove nothing; texts shorter than ``length`` stay whole. Copies under one

@@ -107,7 +107,7 @@ def remove_repeated_words(
     """Cut every word covered by a sequence of ``window`` words that starts anywhere else too.
 
     Words are runs of anything but ASCII white space. Returns the other columns
-    of ``docs``, then ``kept`` (the remaining words joined by spaces),
+    of ``docs`` (those named like a result give way to it), then ``kept`` (the remaining words joined by spaces),
     ``n_words`` and ``n_removed``. All copies of a sequence go, in the same
     document or another; sequences are judged on the input. Null and empty
     texts have no words. ``batch_bytes`` of text are held in memory at a time.

@@ -61,6 +61,8 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def judge_urls(pages: DataFrame, rules: Iterable[Rule], url_col: str = "url", default: str = "allow") -> DataFrame:
     """``pages`` plus host, path, rule, verdict; without a matching rule the verdict is ``default``.
 
+    Columns of ``pages`` that have one of these names give way to the result.
+
     Each distinct address is judged once, so repeated rows and crowded hosts
     cost little. Rules without a whole word are tried on every address.
     """
