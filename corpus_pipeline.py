@@ -40,11 +40,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of 35 words and more that occur again; the rest is joined by spaces.
 
-    Documents that are nothing but such passages stay, with an empty text.
+    Documents that are nothing but such passages go.
     """
-    cut = remove_repeated_words(docs)
-    changed = cut.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("long"))
-    return changed.select(*docs.columns)
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+    cut = remove_repeated_words(docs.select("doc_id", "text", others)).where("kept <> ''")
+    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    return cut.select(*((new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
