@@ -29,7 +29,7 @@ SYMBOLS = 512  # end of text, frequent words, and endings of all other words
 ENDINGS = 256
 END, PAD = 0, SYMBOLS  # PAD stands before every text and means nothing
 REACH = 8  # words that a prediction looks back on
-WIDTH = 24  # numbers in a symbol's vector
+WIDTH = 16  # numbers in a symbol's vector
 KNOWN = 1 << 17  # most words whose counts every task holds; the others are looked up by a join
 HELD = 1 << 18  # distinct words that a task counts before it passes them on
 TEXT_BYTES = 4 << 20  # text encoded at a time
@@ -158,15 +158,18 @@ class Model:
 
     def log_probabilities(self, stream: np.ndarray) -> np.ndarray:
         """Decimal log-probability of every symbol in ``stream``, given those before; 0 for PAD."""
-        expected, known = self.expected(stream)[1], stream != PAD
-        result, wanted = np.zeros(len(stream)), np.ascontiguousarray(self.wanted.T)
+        known, one = stream != PAD, np.ones((len(stream), 1), np.float32)
+        expected, wanted = np.hstack([self.expected(stream)[1], one]), np.vstack([self.wanted.T, self.bias])
+        result, every = np.zeros(len(stream)), np.ones(SYMBOLS, np.float32)
         for a in range(0, len(stream), BATCH):
             weight = expected[a : a + BATCH] @ wanted
-            weight += self.bias
-            weight -= weight.max()
-            weight = np.maximum(weight, -80, out=weight)
             own = weight[np.arange(len(weight)), np.minimum(stream[a : a + BATCH], SYMBOLS - 1)]
-            result[a : a + BATCH] = own - np.log(np.exp(weight, out=weight).sum(axis=1))
+            total = np.exp(weight, out=weight) @ every
+            if not (np.isfinite(total) & (total > 1e-30)).all():  # weights beyond the range of single precision
+                weight = (expected[a : a + BATCH] @ wanted).astype(np.float64)
+                most = weight.max(axis=1)
+                own, total = own - most, np.exp(weight - most[:, None]).sum(axis=1)
+            result[a : a + BATCH] = own - np.log(total)
         return np.where(known, result / np.log(10), 0)
 
 
@@ -187,7 +190,8 @@ class Trainer:
         self.noise = np.log((frequency + 0.5) / (frequency + 0.5).sum()).astype(np.float32)
         self.chances = np.cumsum(np.exp(self.noise, dtype=np.float64))
         self.rng = np.random.default_rng(seed)
-        self.past = Model(np.full((SYMBOLS + 1, 1), 1e-8), np.full((SYMBOLS, 1), 1e-8), np.full((REACH, WIDTH), 1e-8), np.full(SYMBOLS, 1e-8))
+        shapes = (SYMBOLS + 1, 1), (SYMBOLS, 1), (REACH, WIDTH), SYMBOLS
+        self.past = Model(*(np.full(shape, 1e-8, np.float32) for shape in shapes))
 
     def learn(self, stream: np.ndarray) -> None:
         """One pass over ``stream``, its pieces in random order."""
@@ -202,7 +206,7 @@ class Trainer:
         seen, expected = m.expected(stream)
         noise = np.minimum(np.searchsorted(self.chances, self.rng.random(NOISE)), SYMBOLS - 1)
         offset = self.noise + np.float32(np.log(NOISE))
-        of = lambda x: 1 / (1 + np.exp(-np.clip(x, -60, 60)))
+        of = lambda x: 1 / (1 + np.exp(np.minimum(-x, 60)))
         wanted = m.wanted[true]
         missed = counts * (of(np.einsum("ij,ij->i", expected, wanted) + (m.bias - offset)[true]) - 1)
         fooled = counts[:, None] * of(expected @ m.wanted[noise].T + (m.bias - offset)[noise])
@@ -212,25 +216,24 @@ class Trainer:
         for i in range(1, REACH + 1):
             back[:-i] += m.reach[i - 1] * pull[i:]
             reach[i - 1] = np.einsum("ij,ij->j", seen[:-i], pull[i:])
-        to_wanted = self._gathered(true, missed[:, None] * expected, SYMBOLS)
-        np.add.at(to_wanted, noise, fooled.T @ expected)
-        to_bias = np.bincount(true, missed, SYMBOLS)
-        np.add.at(to_bias, noise, fooled.sum(axis=0))
-        to_seen = self._gathered(stream, back, SYMBOLS + 1)
-        to_seen[PAD] = 0
-
-        for value, gradient, past, rate in (
-            (m.seen, to_seen, self.past.seen, RATE), (m.wanted, to_wanted, self.past.wanted, RATE),
-            (m.reach, reach, self.past.reach, RATE / 10), (m.bias, to_bias, self.past.bias, RATE),
-        ):
-            past += (gradient**2).mean(axis=1, keepdims=True) if past.shape != gradient.shape else gradient**2
+        both = np.append(true, noise)
+        self._adjust(m.wanted, self.past.wanted, both, np.vstack([missed[:, None] * expected, fooled.T @ expected]))
+        self._adjust(m.seen, self.past.seen, stream, np.where(stream[:, None] == PAD, 0, back))
+        bias = np.bincount(both, np.append(missed, fooled.sum(axis=0)), SYMBOLS)
+        for value, gradient, past, rate in ((m.reach, reach, self.past.reach, RATE / 10), (m.bias, bias, self.past.bias, RATE)):
+            past += gradient**2
             value -= rate * gradient / np.sqrt(past)
 
     @staticmethod
-    def _gathered(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-        """Sums of ``values`` by row number."""
-        at = rows[:, None] * WIDTH + np.arange(WIDTH)
-        return np.bincount(at.ravel(), values.ravel(), size * WIDTH).reshape(size, WIDTH)
+    def _adjust(vectors: np.ndarray, past: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """Move the named rows of ``vectors``, each against the sum of its gradients."""
+        width = vectors.shape[1]
+        at = (rows[:, None] * width + np.arange(width)).ravel()
+        total = np.bincount(at, gradient.ravel(), vectors.size).reshape(vectors.shape)
+        rows = np.flatnonzero(np.bincount(rows, minlength=len(vectors)))
+        gradient = total[rows].astype(np.float32)
+        past[rows] += np.einsum("ij,ij->i", gradient, gradient)[:, None] / width
+        vectors[rows] -= RATE * gradient / np.sqrt(past[rows])
 
 
 # ------------------------------------------------------------- work over all texts
