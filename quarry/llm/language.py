@@ -98,7 +98,7 @@ def learn_languages(docs: DataFrame, id_col: str, text_col: str, lang_col: str,
     sizes = ids.groupBy("lang").agg(F.count("*").alias("n"))
     early = F.col("place") * F.col("n").cast("double") < 4.0 * sample * (1 << 40)
     first = Window.partitionBy("lang").orderBy("place", "id")
-    ranked = ids.join(sizes, "lang").where(early).withColumn("nth", F.row_number().over(first))
+    ranked = ids.join(F.broadcast(sizes), "lang").where(early).withColumn("nth", F.row_number().over(first))
     chosen = ranked.where(F.col("nth") <= sample).select(F.col("id").alias(id_col)).distinct()
     texts = labelled.join(F.broadcast(chosen), id_col, "left_semi")  # at most ``sample`` ids a language
 
