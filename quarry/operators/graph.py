@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,25 @@ def transition_weights(edges: DataFrame) -> DataFrame:
     )
 
 
+BLENDED = 4  # changes of the last rounds that are combined after each batch
+
+
+def _blend(products: np.ndarray) -> np.ndarray:
+    """Weights, summing to one, with which the rounds' changes cancel out best.
+
+    ``products`` holds the inner products of the changes, oldest first. The last
+    round alone is kept when no combination leaves less.
+    """
+    last = np.eye(len(products))[-1]
+    size = np.sqrt(np.diag(products))
+    if not np.all(size > 0):
+        return last
+    solved = np.linalg.pinv(products / np.outer(size, size), rcond=1e-13, hermitian=True) @ (1 / size) / size
+    weights = solved / solved.sum() if solved.sum() else last
+    left = weights @ products @ weights
+    return weights if np.all(np.isfinite(weights)) and abs(left) < products[-1, -1] else last
+
+
 @dataclass
 class PageRankResult:
     ranks: DataFrame
@@ -85,21 +105,24 @@ def pagerank(
 
     Dead ends pass nothing on, so ranks need not sum to the vertex count.
     The transition table gets one extra self-row per vertex (share 0, with its
-    number of ``parts``) and is partitioned and cached once. The out-links of a source are
+    number of ``parts``) and is partitioned, sorted and cached once. The out-links of a source are
     dealt into parts of about ``links_per_part``, and its rank is sent to each,
     so a hub's links are spread over many tasks. A round is then a
     single join of the ranks to that table and one ``groupBy`` on the target:
-    every link sends ``share * rank`` and every self-row carries the old rank,
-    so the new rank and its squared change come out of the same aggregation
+    every link sends ``share * rank`` and every self-row carries the old ranks,
+    so the new rank and its change come out of the same aggregation
     (partial aggregation first, so a hub receiving many links gets one row per
     map task). Each round reads the previous round once, so a plan of
     ``rounds_per_job`` rounds grows linearly; it is written to the work folder
     and read back, which keeps lineage and planning cost flat and means a
-    lost executor recomputes at most one batch. The change (Euclidean norm)
-    of each batch's last round is a one-column scan of the written files;
-    iteration stops at the first batch whose last change is below ``tol``
-    (the batch's extra rounds only move closer to the fixed point) and
-    reaching ``max_iter`` rounds first is an error.
+    lost executor recomputes at most one batch.
+
+    Plain rounds shrink the error by the damping factor only, mostly along a few
+    directions. So the ranks of each batch's last rounds are combined such that their
+    changes cancel out (reduced rank extrapolation), and the next batch starts from there;
+    only the changes' inner products reach the driver. Iteration stops at the first
+    batch whose last plain round changes the ranks by less than ``tol`` (Euclidean
+    norm), and reaching ``max_iter`` rounds first is an error.
     """
     spark = vertices.sparkSession
     verts = vertices.select(F.col(id_col).alias("id")).distinct()
@@ -111,21 +134,23 @@ def pagerank(
     selfs = verts.withColumnRenamed("id", "src").join(parts, "src", "left").select(
         "src", F.lit(0).alias("part"), F.col("src").alias("dst"), F.lit(0.0).alias("share"), F.coalesce("parts", F.lit(1)).alias("parts")
     )
-    trans = dealt.unionByName(selfs).repartition("src", "part").persist(StorageLevel.MEMORY_AND_DISK)
+    trans = dealt.unionByName(selfs).repartition("src", "part").sortWithinPartitions("src", "part").persist(StorageLevel.MEMORY_AND_DISK)
 
-    def step(ranks: DataFrame) -> DataFrame:
+    def step(ranks: DataFrame, carried: list[str]) -> DataFrame:
+        """One round; the old rank becomes the last of the ``carried`` columns, if there are any."""
+        sent = ranks.select(
+            F.col("id").alias("src"), "rank", *carried[:-1], F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        )
+        own = F.col("parts").isNotNull()
         return (
-            trans.join(
-                ranks.select(F.col("id").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")),
-                ["src", "part"],
-            )
+            trans.join(sent, ["src", "part"])
             .groupBy(F.col("dst").alias("id"))
             .agg(
                 F.sum(F.col("share") * F.col("rank")).alias("_in"),
-                F.max(F.when(F.col("parts").isNotNull(), F.col("rank"))).alias("_old"),
+                *(F.max(F.when(own, F.col("rank" if c == carried[-1] else c))).alias(c) for c in carried),
                 F.max("parts").alias("parts"),
             )
-            .select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")).alias("rank"), "_old", "parts")
+            .select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")).alias("rank"), *carried, "parts")
         )
 
     start = trans.where("parts IS NOT NULL").select(F.col("src").alias("id"), F.lit(1.0).alias("rank"), "parts")
@@ -133,20 +158,29 @@ def pagerank(
     rounds, change = 0, float("inf")
     while rounds < max_iter:
         n = min(rounds_per_job, max_iter - rounds)
-        cur = ranks
-        for _ in range(n):
-            cur = step(cur)
-        cur = cur.select("id", "rank", "parts", F.pow(F.col("rank") - F.col("_old"), 2).alias("_d2"))
-        ranks, path = materialize(cur, "pagerank_round")
+        cur, carried = ranks, []
+        for left in range(n, 0, -1):
+            if left <= BLENDED:
+                carried = [*carried, f"_r{len(carried)}"]
+            cur = step(cur, carried)
+        written, path = materialize(cur, "pagerank_round")
         remove_own_output(spark, previous)
         previous = path
-        change = float(ranks.agg(F.sum("_d2")).first()[0] or 0.0) ** 0.5
         rounds += n
+        held = [*carried, "rank"]
+        changes = [F.col(b) - F.col(a) for a, b in zip(held, held[1:])]
+        pairs = [(i, j) for i in range(len(changes)) for j in range(i + 1)]
+        sums = written.agg(*(F.sum(changes[i] * changes[j]) for i, j in pairs)).first()
+        products = np.zeros((len(changes), len(changes)))
+        for (i, j), value in zip(pairs, sums):
+            products[i, j] = products[j, i] = value or 0.0
+        change = float(products[-1, -1]) ** 0.5
         if change < tol:
             break
+        blend = sum(F.lit(float(w)) * F.col(c) for w, c in zip(_blend(products), held[1:]))
+        ranks = written.select("id", blend.alias("rank"), "parts")
     else:
         raise RuntimeError(f"PageRank did not settle in {max_iter} rounds (last change {change:.3g})")
-    ranks = ranks.select("id", "rank")
     log.info("pagerank: %d rounds, final change %.3g", rounds, change)
     trans.unpersist()
-    return PageRankResult(ranks=ranks, rounds=rounds, change=change)
+    return PageRankResult(ranks=written.select("id", "rank"), rounds=rounds, change=change)

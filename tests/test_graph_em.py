@@ -88,3 +88,19 @@ def test_cnn_gradient_matches_finite_differences():
             plus[k][idx] += 1e-5
             minus[k][idx] -= 1e-5
             assert (loss(plus) - loss(minus)) / 2e-5 == pytest.approx(g[k][idx], rel=1e-4, abs=1e-7)
+
+
+def test_pagerank_needs_few_rounds(spark):
+    """Plain rounds at damping 0.85 would take over a hundred."""
+    rng = np.random.default_rng(5)
+    rows = [(int(a), int(b), 1.0) for a, b in rng.integers(0, 300, size=(3000, 2))]
+    edges = spark.createDataFrame(rows, "src long, dst long, weight double")
+    result = graph.pagerank(spark.range(300), edges, tol=1e-9)
+    assert result.change < 1e-9 and result.rounds <= 50
+    p = np.zeros((300, 300))
+    for s, d, w in rows:
+        p[s, d] += w
+    p /= np.maximum(p.sum(axis=1, keepdims=True), 1)
+    want = np.linalg.solve(np.eye(300) - 0.85 * p.T, np.full(300, 0.15))
+    got = {r["id"]: r["rank"] for r in result.ranks.collect()}
+    assert np.allclose([got[i] for i in range(300)], want, atol=1e-8)
