@@ -5,7 +5,8 @@ Baskets are rows holding an array of items. Mining runs one level at a time:
 * level 1 counts single items with a partial (map-side) aggregate;
 * baskets are cut down to frequent items and identical baskets are merged into
   weighted rows, so a basket repeated millions of times is counted once;
-* baskets with very many frequent items are counted in blocks (``wide_baskets``);
+* baskets with very many frequent items, and all baskets that are mined in groups, are counted
+  in blocks (``wide_baskets``);
 * for the others, level k extends every frequent (k-1)-set found in a basket by the basket's
   larger items, keeps only candidates whose (k-1)-subsets are all frequent
   (a broadcast semi-join with a size-checked candidate table) and sums weights
@@ -179,7 +180,22 @@ def frequent_itemsets(
         )
     ]
 
-    if max_size >= 2:
+    if max_size >= 2 and by:
+        # Baskets are intersected with their group's frequent items in place, and dealt into blocks once.
+        known = singles.groupBy(*by).agg(F.collect_list("item").alias("_known"))
+        pruned = merged.join(known, by).select(*by, F.array_intersect("items", "_known").alias("items"), "w")
+        pruned = pruned.where(F.size("items") >= 2)
+        sizes = n.select(*by, (F.floor(F.col("_n") / wide_baskets.BLOCK) + 1).alias("blocks"))
+        weighted = wide_baskets.dealt_into_blocks(pruned.join(sizes, by), by).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(weighted)
+        for k in range(2, max_size + 1):
+            counts = wide_baskets.count_grouped_itemsets(weighted, k, levels[-1] if k >= 3 else None, by).groupBy(*by, "items").agg(F.sum("freq").alias("freq"))
+            level = frequent(counts, k).select(*by, "items", F.lit(k).alias("size"), "freq", "support").persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(level)
+            if level.isEmpty():
+                break
+            levels.append(level)
+    elif max_size >= 2:
         weighted = _prune_to_frequent(merged, singles, by).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(weighted)
         # Each state row is a frequent (k-1)-set inside a basket, with the

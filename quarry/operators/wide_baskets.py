@@ -1,4 +1,4 @@
-"""Count itemsets in baskets that hold very many items.
+"""Count itemsets in blocks of baskets, for wide baskets and for many groups of baskets.
 
 Listing the pairs of a basket takes the square of its width, for every basket. Here
 a block of baskets is turned on its side instead: each item becomes a row of bits
@@ -8,7 +8,9 @@ larger sets from their intersection, and a block reports each set once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +47,7 @@ def _pairs(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield np.stack([names[a + i], names[b + j]], axis=1), count[a, b].astype(np.int64)
 
 
-def _sets(table: pa.Table, candidates: list[list[str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sets(table: pa.Table, candidates: Sequence[Sequence[str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     names, item, basket, weight = _turned(table)
     bits = np.zeros((len(names), -(-len(weight) // 64) * 64), bool)
     bits[item, basket] = True
@@ -102,5 +104,55 @@ def count_itemsets(baskets: DataFrame, size: int, candidates: DataFrame | None,
     return total
 
 
+def _extended(sets: list[list[str]]) -> Iterator[tuple[str, ...]]:
+    """Every set of one more item all of whose subsets of the given size are among ``sets``."""
+    known, ends = {tuple(s) for s in sets}, defaultdict(list)
+    for *start, last in known:
+        ends[tuple(start)].append(last)
+    for start, lasts in ends.items():
+        for pair in combinations(sorted(lasts), 2):
+            candidate = (*start, *pair)
+            if all(candidate[:i] + candidate[i + 1 :] in known for i in range(len(start))):
+                yield candidate
+
+
+def dealt_into_blocks(baskets: DataFrame, by: list[str]) -> DataFrame:
+    """Sorted, distinct ``items`` with weight ``w``, dealt over their group's number of ``blocks``; equal baskets are merged."""
+    dealt = baskets.withColumn("block", F.pmod(F.xxhash64("items"), "blocks")).repartition(*by, "block")
+    return dealt.groupBy(*by, "block", "blocks", "items").agg(F.sum("w").alias("w"))
+
+
+def count_grouped_itemsets(baskets: DataFrame, size: int, smaller: DataFrame | None, by: list[str]) -> DataFrame:
+    """(by, items, freq): weights of a group's baskets that hold each set, for any number of groups.
+
+    ``baskets`` come from ``dealt_into_blocks``. All pairs are counted, larger sets only if all
+    their subsets are among the ``smaller`` frequent sets. Each block meets those of its own
+    group; they and the blocks' counts are all that is shuffled, never the sets that a basket holds.
+    """
+    fields = [baskets.schema[c] for c in by]
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), "items array<string>", "freq long"])
+
+    def rows(table: pa.Table, found: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+        kinds = pa.schema([*(table.schema.field(c) for c in by), ("items", pa.list_(pa.string())), ("freq", pa.int64())])
+        parts = []
+        for sets, freq in found:
+            own = [pa.repeat(table[c][0], len(freq)) for c in by]
+            flat = pa.array(sets.ravel(), pa.string())
+            ends = pa.array(np.arange(len(freq) + 1, dtype=np.int32) * size)
+            parts.append(pa.RecordBatch.from_arrays([*own, pa.ListArray.from_arrays(ends, flat), pa.array(freq, pa.int64())], schema=kinds))
+        return pa.Table.from_batches(parts, kinds)
+
+    if size == 2:
+        return baskets.groupBy(*by, "block").applyInArrow(lambda table: rows(table, _pairs(table)), schema)
+
+    def met(table: pa.Table, sets: pa.Table) -> pa.Table:
+        candidates = list(_extended(sets["items"].to_pylist())) if table.num_rows else []
+        return rows(table, _sets(table, candidates) if candidates else iter(()))
+
+    blocks = baskets.select(*by, "blocks").distinct()
+    sent = smaller.join(blocks, by).select(*by, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "items")
+    return baskets.groupBy(*by, "block").cogroup(sent.groupBy(*by, "block")).applyInArrow(met, schema)
+
+
 def _joined(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_batches([b.cast(schema) for b in batches], schema)

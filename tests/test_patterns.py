@@ -123,3 +123,24 @@ def test_top_itemsets_rank_by_freq_then_items(spark):
     )
     got = [(r["size"], r["rank"], r["items"]) for r in patterns.top_itemsets(its, 2).orderBy("size", "rank").collect()]
     assert got == [(1, 1, ["c"]), (1, 2, ["a"]), (2, 1, ["a", "b"])]
+
+
+def test_groups_shuffle_no_sets_of_single_baskets(spark, monkeypatch):
+    """Many groups are counted by blocks of baskets: a set is reported once a block, not once a basket."""
+    monkeypatch.setattr(wide_baskets, "BLOCK", 40)
+    rng = np.random.default_rng(4)
+    rows = {g: [list(rng.choice(list("abcdefg"), size=rng.integers(0, 7))) for _ in range(30 * g)] for g in range(1, 6)}
+    baskets = spark.createDataFrame([(g, b) for g in rows for b in rows[g]], "room int, items array<string>")
+    reported = []
+    count = wide_baskets.count_grouped_itemsets
+
+    def counted(*args):
+        found = count(*args)
+        reported.append(found.groupBy("room", "items").count().agg(F.max("count")).first()[0])
+        return found
+
+    monkeypatch.setattr(wide_baskets, "count_grouped_itemsets", counted)
+    found = patterns.frequent_itemsets(baskets, 0.05, 4, by=["room"]).collect()
+    for g in rows:
+        assert {tuple(r["items"]): r["freq"] for r in found if r["room"] == g} == _brute(rows[g], 0.05, 4, 1.0)
+    assert len(reported) == 3 and max(reported) <= 150 // 40 + 1
