@@ -23,6 +23,7 @@ LOG_TABLE_SCHEMA = (
 )
 
 PARTITION_COLUMNS = ("room_id", "day")
+TASKS_PER_CORE = 4  # ranges of rows that are written, for each core
 
 
 def write_partitions(
@@ -30,25 +31,26 @@ def write_partitions(
     path: str,
     partition_by: Sequence[str] = PARTITION_COLUMNS,
     mode: str = "overwrite",
+    unread: bool = False,
 ) -> None:
     """Write ``df`` partitioned by room and day; overwrite replaces only written partitions.
 
-    A rebalance on the partition keys sends each room-day to few tasks (so
-    few files per partition), while adaptive execution splits a hot room-day
-    over several tasks and merges small ones. Rows are sorted by key and
-    ``seq`` within each task, so files list rows in ``seq`` order and each
-    task keeps one writer open at a time.
+    Rows are dealt in ranges of key and ``seq`` with about as many rows each. So all tasks
+    write, a small room-day mostly gets one file, and a busy one is split over several
+    tasks. Files list rows in ``seq`` order and each task keeps one writer open at a time.
+
+    ``unread`` says that ``path`` is new and that nobody reads it before this call
+    has succeeded. Tasks then put their files in place themselves; otherwise one
+    process moves every partition at the end, which takes long for very many.
     """
     keys = list(partition_by)
     order = [*keys, "seq"] if "seq" in df.columns else keys
-    (
-        df.hint("rebalance", *keys)
-        .sortWithinPartitions(*order)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(path)
-    )
+    tasks = TASKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+    writer = df.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write.partitionBy(*keys)
+    if unread:
+        writer.mode("error").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path)
+    else:
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def read_chat_table(spark: SparkSession, path: str, schema: str = CHAT_SCHEMA) -> DataFrame:

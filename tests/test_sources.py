@@ -73,3 +73,17 @@ def test_genre_rules_from_csv_match_the_table_job(spark, scratch):
     want = sorted(map(tuple, baskets.genre_rules(spark, scratch).collect()))
     got = sorted(map(tuple, baskets.genre_rules_from_csv(spark, f"{scratch}/films_csv").collect()))
     assert got == want and len(got) > 0
+
+
+def test_chat_table_is_written_by_many_tasks(spark, scratch):
+    """Thousands of small room-days must not wait for one task; a room's name may hold any character."""
+    from quarry.sources.chat_table import read_chat_table, write_partitions
+
+    messages = spark.range(3000).selectExpr(
+        "id AS seq", "timestamp_seconds(1772600000 + id) AS received_at", "'u' AS user_id", "'n' AS nickname", "1 AS level", "'hi' AS content",
+        "'NONE' AS badge", "0 AS badge_level", "0 AS color", "concat('r/%', id % 300) AS room_id", "DATE '2026-03-04' AS day",
+    )
+    write_partitions(messages, f"{scratch}/chat", unread=True)
+    table = read_chat_table(spark, f"{scratch}/chat")
+    writers = table.select(F.regexp_extract(F.input_file_name(), r"(part-\d+)", 1)).distinct().count()
+    assert table.count() == 3000 and writers > 8
