@@ -8,10 +8,13 @@ so a failed load leaves the previous partitions in place.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import path_exists
+
 CHAT_SCHEMA = (
     "seq bigint, received_at timestamp, user_id string, nickname string, level int, "
     "content string, badge string, badge_level int, color int, room_id string, day date"
@@ -61,3 +64,12 @@ def read_chat_table(spark: SparkSession, path: str, schema: str = CHAT_SCHEMA) -
     df = spark.read.schema(schema).parquet(path)
     cols = ["room_id", "day"] + [c for c in df.columns if c not in ("room_id", "day")]
     return df.select(*cols)
+
+
+def read_room_day(spark: SparkSession, path: str, room: str, day: str) -> DataFrame:
+    """One partition of a chat table, found by its folder, so the others aren't even listed."""
+    named = re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", room)
+    folder = f"{path}/room_id={named}/day={day}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], CHAT_SCHEMA)
+    return spark.read.schema(CHAT_SCHEMA).option("basePath", path).parquet(folder)

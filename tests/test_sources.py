@@ -77,7 +77,7 @@ def test_genre_rules_from_csv_match_the_table_job(spark, scratch):
 
 def test_chat_table_is_written_by_many_tasks(spark, scratch):
     """Thousands of small room-days must not wait for one task; a room's name may hold any character."""
-    from quarry.sources.chat_table import read_chat_table, write_partitions
+    from quarry.sources.chat_table import read_chat_table, read_room_day, write_partitions
 
     messages = spark.range(3000).selectExpr(
         "id AS seq", "timestamp_seconds(1772600000 + id) AS received_at", "'u' AS user_id", "'n' AS nickname", "1 AS level", "'hi' AS content",
@@ -87,3 +87,7 @@ def test_chat_table_is_written_by_many_tasks(spark, scratch):
     table = read_chat_table(spark, f"{scratch}/chat")
     writers = table.select(F.regexp_extract(F.input_file_name(), r"(part-\d+)", 1)).distinct().count()
     assert table.count() == 3000 and writers > 8
+    one = read_room_day(spark, f"{scratch}/chat", "r/%7", "2026-03-04")
+    assert sorted(r.seq for r in one.collect()) == list(range(7, 3000, 300)) and {r.room_id for r in one.collect()} == {"r/%7"}
+    assert len(one.inputFiles()) < len(table.inputFiles())
+    assert read_room_day(spark, f"{scratch}/chat", "r", "2026-03-04").count() == 0
