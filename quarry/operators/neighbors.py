@@ -14,10 +14,12 @@ split, and every block returns its local top k per query, never all pairs.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -28,43 +30,37 @@ from quarry.session import materialize
 
 MOST_CELLS = 1024
 QUERIES = 20_000  # queries that meet a block of training rows at a time
+AT_ONCE = 512  # queries whose distances a task holds at a time
 SAMPLED = 200  # queries searched exactly to choose the number of cells
 
 CANDIDATE_SCHEMA = "qid long, tid long, dist double, tlabel int"
 
 
-def _local_top_k(q: pd.DataFrame, t: pd.DataFrame, k: int) -> pd.DataFrame:
+def _vectors(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _local_top_k(q: pa.Table, t: pa.Table, k: int) -> pa.Table:
     """Top k training rows per query by (squared distance, id) within one block pair."""
-    if q.empty or t.empty:
-        return pd.DataFrame({"qid": [], "tid": [], "dist": [], "tlabel": []}).astype(
-            {"qid": "int64", "tid": "int64", "dist": "float64", "tlabel": "int32"}
-        )
-    qx = np.vstack(q["x"].to_numpy()).astype(np.float64)
-    tx = np.vstack(t["x"].to_numpy()).astype(np.float64)
-    d = (qx * qx).sum(axis=1)[:, None] + (tx * tx).sum(axis=1)[None, :] - 2.0 * (qx @ tx.T)
-    d = np.maximum(d, 0.0)
-    tid = t["id"].to_numpy()
-    kk = min(k, tx.shape[0])
-    out_q, out_t, out_d, out_l = [], [], [], []
-    labels = t["label"].to_numpy()
-    for i in range(qx.shape[0]):
-        row = d[i]
-        if kk < len(row):
-            cut = np.partition(row, kk - 1)[kk - 1]
-            cand = np.where(row <= cut)[0]
-        else:
-            cand = np.arange(len(row))
-        order = cand[np.lexsort((tid[cand], row[cand]))][:kk]
-        out_q.append(np.full(len(order), q["id"].iloc[i]))
-        out_t.append(tid[order])
-        out_d.append(row[order])
-        out_l.append(labels[order])
-    return pd.DataFrame({
-        "qid": np.concatenate(out_q).astype("int64"),
-        "tid": np.concatenate(out_t).astype("int64"),
-        "dist": np.concatenate(out_d),
-        "tlabel": np.concatenate(out_l).astype("int32"),
-    })
+    kinds = pa.schema([("qid", pa.int64()), ("tid", pa.int64()), ("dist", pa.float64()), ("tlabel", pa.int32())])
+    if not q.num_rows or not t.num_rows:
+        return kinds.empty_table()
+    qx, tx = _vectors(q["x"]), _vectors(t["x"]).astype(np.float64)
+    qid, tid, labels = (np.asarray(c.to_numpy()) for c in (q["id"], t["id"], t["label"]))
+    squares, kk = (tx * tx).sum(axis=1), min(k, len(tx))
+    found = []
+    for start in range(0, len(qx), AT_ONCE):
+        part = qx[start : start + AT_ONCE].astype(np.float64)
+        d = np.maximum((part * part).sum(axis=1)[:, None] + squares[None, :] - 2.0 * (part @ tx.T), 0.0)
+        cuts = np.partition(d, kk - 1, axis=1)[:, kk - 1]
+        best = np.empty((len(part), kk), np.int64)
+        for i, row in enumerate(d):
+            near = np.flatnonzero(row <= cuts[i])
+            best[i] = near[np.lexsort((tid[near], row[near]))][:kk]
+        at = best.ravel()
+        columns = [np.repeat(qid[start : start + AT_ONCE], kk), tid[at], np.take_along_axis(d, best, axis=1).ravel(), labels[at]]
+        found.append(pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kinds)], schema=kinds))
+    return pa.Table.from_batches(found, kinds)
 
 
 def vote(candidates: DataFrame, k: int) -> DataFrame:
@@ -103,6 +99,10 @@ def _distances(x: pd.Series, centres: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(d, 0.0))
 
 
+def _slices(rows: int) -> Iterator[slice]:
+    return (slice(i, i + AT_ONCE) for i in range(0, rows, AT_ONCE))
+
+
 def build_cells(train: DataFrame, cells: int | None = None, block_rows: int = 2048, seed: int = 42, kmeans_iter: int = 5) -> Cells:
     """Sort ``train`` (id, x, label) into at most ``MOST_CELLS`` cells.
 
@@ -115,8 +115,11 @@ def build_cells(train: DataFrame, cells: int | None = None, block_rows: int = 20
 
     @F.pandas_udf("cell int, away double")
     def nearest(x: pd.Series) -> pd.DataFrame:
-        d = _distances(x, centres) if len(x) else np.zeros((0, 1))
-        return pd.DataFrame({"cell": d.argmin(axis=1).astype("int32"), "away": d.min(axis=1)})
+        cell, away = np.zeros(len(x), "int32"), np.zeros(len(x))
+        for part in _slices(len(x)):
+            d = _distances(x[part], centres)
+            cell[part], away[part] = d.argmin(axis=1), d.min(axis=1)
+        return pd.DataFrame({"cell": cell, "away": away})
 
     placed, _ = materialize(train.withColumn("at", nearest("x")).select("id", "x", "label", "at.*"), "neighbour_cells")
     train.unpersist()
@@ -136,30 +139,31 @@ def _meet(queries: DataFrame, cells: Cells, k: int) -> DataFrame:
     sent = sent.withColumn("turn", F.pmod(F.xxhash64("id"), F.lit(turns)).cast("int"))
     rows = cells.rows.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
     keys = ["cell", "sub", "turn"]
-    return sent.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInPandas(lambda q, t: _local_top_k(q, t, k), CANDIDATE_SCHEMA)
+    return sent.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInArrow(lambda q, t: _local_top_k(q, t, k), CANDIDATE_SCHEMA)
 
 
 def _exact_candidates(cells: Cells, queries: DataFrame, k: int) -> DataFrame:
     """Candidates that include every query's true ``k`` nearest rows."""
-    known = sorted(cells.facts)
+    known = np.array(sorted(cells.facts), "int32")
     rows, lo, hi = (np.array([cells.facts[c][i] for c in known], float) for i in (0, 2, 3))
     centres = cells.centres[known]
 
     @F.pandas_udf("array<int>")
     def first_cells(x: pd.Series) -> pd.Series:
         """The nearest cells that hold ``k`` rows together."""
-        order = np.argsort(_distances(x, centres), axis=1, kind="stable") if len(x) else []
-        return pd.Series([[known[c] for c in o[: int(np.searchsorted(rows[o].cumsum(), k)) + 1]] for o in order], dtype=object)
+        orders = (o for part in _slices(len(x)) for o in np.argsort(_distances(x[part], centres), axis=1, kind="stable"))
+        return pd.Series([known[o[: int(np.searchsorted(rows[o].cumsum(), k)) + 1]] for o in orders], dtype=object)
 
     @F.pandas_udf("array<int>")
     def cells_in_reach(x: pd.Series, reach: pd.Series, seen: pd.Series) -> pd.Series:
-        if not len(x):
-            return pd.Series([], dtype=object)
-        d = _distances(x, centres)
-        # A row lies between lo and hi from its centre, and no nearer to any other centre.
-        least = np.maximum.reduce([d - hi, lo - d, (d - d.min(axis=1, keepdims=True)) / 2])
-        near = least <= reach.to_numpy()[:, None] * (1 + 1e-9) + 1e-9
-        return pd.Series([[known[c] for c in np.flatnonzero(n) if known[c] not in set(s)] for n, s in zip(near, seen)])
+        found = []
+        for part in _slices(len(x)):
+            d = _distances(x[part], centres)
+            # A row lies between lo and hi from its centre, and no nearer to any other centre.
+            least = np.maximum.reduce([d - hi, lo - d, (d - d.min(axis=1, keepdims=True)) / 2])
+            near = least <= reach[part].to_numpy()[:, None] * (1 + 1e-9) + 1e-9
+            found += [np.setdiff1d(known[n], s) for n, s in zip(near, seen[part])]
+        return pd.Series(found, dtype=object)
 
     begun = queries.select("id", "x", first_cells("x").alias("probe")).persist(StorageLevel.MEMORY_AND_DISK)
     found, _ = materialize(_meet(begun, cells, k), "near_neighbours")
@@ -191,7 +195,7 @@ def knn_ivf(
     cells are looked into as hold all true neighbours of the share ``recall`` of them.
     """
     held = build_cells(train, cells)
-    known = sorted(held.facts)
+    known = np.array(sorted(held.facts), "int32")
     centres = held.centres[known]
 
     @F.pandas_udf("array<int>")

@@ -46,3 +46,23 @@ def test_chosen_cells_hold_nearly_all_neighbours(spark, tables):
     approx = {r.qid: r.prediction for r in neighbors.knn_ivf(train, queries, 7).collect()}
     assert len(exact) == len(approx) == len(q)
     assert np.mean([exact[i] == approx[i] for i in exact]) >= 0.95
+
+
+def test_a_block_holds_few_distances_at_a_time():
+    """Memory follows the training block, not the number of queries that meet it."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    rng = np.random.default_rng(2)
+
+    def table(n, **more):
+        x = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * 8, pa.array(rng.random(n * 8, np.float32)))
+        return pa.table({"id": np.arange(n), "x": x, **more})
+
+    q, t = table(6000), table(1000, label=np.zeros(1000, np.int32))
+    tracemalloc.start()
+    found = neighbors._local_top_k(q, t, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 18_000 and peak < 6000 * 1000 * 8 / 2
