@@ -200,8 +200,8 @@ def knn_ivf(
 
     @F.pandas_udf("array<int>")
     def by_distance(x: pd.Series) -> pd.Series:
-        order = np.argsort(_distances(x, centres), axis=1, kind="stable") if len(x) else []
-        return pd.Series([[known[c] for c in o] for o in order], dtype=object)
+        orders = (known[np.argsort(_distances(x[part], centres), axis=1, kind="stable")] for part in _slices(len(x)))
+        return pd.Series([o for order in orders for o in order], dtype=object)
 
     if probes is None:
         sample = queries.orderBy(F.xxhash64("id"), "id").limit(SAMPLED)
