@@ -5,11 +5,12 @@ Network: 5x5 convolution (16 filters, same padding, ReLU), 2x2 max pool,
 layer from 7*7*32 = 1568 inputs to 10 raw outputs. The loss is the mean
 squared error between the outputs and one-hot labels.
 
-Training is synchronous data-parallel: each step is one Spark job in which
-every partition computes the gradient of its share of the step's batch with
-NumPy over an Arrow batch, and the driver sums the partial gradients (a
-fixed 28,938 numbers) and updates the weights. Training rows never leave the
-executors.
+Training is synchronous data-parallel: each step is one Spark job whose tasks
+compute the gradient of their shares of the step's batch with NumPy, and the
+driver sums the partial gradients (a fixed 28,938 numbers) and updates the
+weights. The images are dealt to the steps' tasks once, before the first step,
+so a step reads its own batch only, however many images there are. Training
+rows never leave the executors.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators import features
+
 log = logging.getLogger(__name__)
 
 SIDE = 28
@@ -33,7 +35,7 @@ SHAPES = {
     "w3": (7 * 7 * 32, N_CLASSES), "b3": (N_CLASSES,),
 }
 ORDER = ["w1", "b1", "w2", "b2", "w3", "b3"]
-N_PARAMS = sum(int(np.prod(s)) for s in SHAPES.values())
+MIN_SHARE = 8  # images; a task with fewer takes longer to start than to compute
 
 
 def init_params(seed: int = 42) -> dict[str, np.ndarray]:
@@ -144,16 +146,40 @@ def _pixels(batch: pa.RecordBatch, col: str) -> np.ndarray:
     return values.reshape(len(arr), SIDE, SIDE, 1)
 
 
-GRAD_SCHEMA = "grad binary, loss double, correct bigint, n bigint"
-GRAD_ARROW = pa.schema([("grad", pa.binary()), ("loss", pa.float64()), ("correct", pa.int64()), ("n", pa.int64())])
-
-
 @dataclass
 class TrainResult:
     params: dict[str, np.ndarray]
     log_rows: list[tuple[int, float, float]] = field(default_factory=list)
 
 
+def deal_batches(
+    images: DataFrame, pixels: str, label: str, id_col: str, steps: int, batch: int, seed: int, shares: int
+) -> tuple[DataFrame, int]:
+    """The images of every step, and how many a step has.
+
+    Images are numbered in a seeded random order; step ``s`` uses the ``batch``
+    images that follow step ``s-1``'s, wrapping around, or all images if there
+    are fewer. Partition ``s * shares + i`` holds share ``i`` of step ``s``, and
+    the shares of a step differ by one image at most. Only ids are sorted, and
+    at most ``steps * batch`` of them are broadcast to pick the images, so images
+    that no step reaches are not shuffled.
+    """
+    keys = images.select(F.xxhash64(F.col(id_col), F.lit(seed)).alias("_h"), F.col(id_col).alias("_id"))
+    order = features.numbered(keys, F.col("_h"), F.col("_id")).select("_id", (F.col("position") - 1).alias("idx"))
+    n = order.count()
+    size = min(batch, n)
+    uses = F.sequence(F.col("idx"), F.lit(steps * size - 1), F.lit(n).cast("long"))
+    step, place = F.floor(F.col("use") / size), F.col("use") % size
+    dealt = (
+        images.select(F.col(id_col).alias("_id"), F.col(pixels).alias("x"), F.col(label).cast("int").alias("y"))
+        .join(F.broadcast(order.where(F.col("idx") < steps * size)), "_id")
+        .select(F.explode(uses).alias("use"), "x", "y")
+        .repartitionById(steps * shares, (step * shares + place % shares).cast("int"))
+        .sortWithinPartitions("use")
+    )
+    return dealt, size
+
+
 def train(
     images: DataFrame,
     pixels: str = "pixels",
@@ -167,71 +193,35 @@ def train(
 ) -> TrainResult:
     """Plain gradient descent, ``steps`` steps of ``batch`` training images.
 
-    Images are numbered in a seeded random order once (a distributed sort);
-    step ``s`` uses the ``batch`` images that follow step ``s-1``'s, wrapping
-    around, so every epoch visits each image once. The loss and the running
-    accuracy over all training batches so far are logged every ``log_every``
-    steps.
+    Every epoch visits each image once, in a seeded random order. The loss and
+    the running accuracy over all training batches so far are logged every
+    ``log_every`` steps.
     """
-    spark = images.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    keys = images.select(F.xxhash64(F.col(id_col), F.lit(seed)).alias("_h"), F.col(id_col).alias("_id"))
-    index = keys.orderBy("_h", "_id").rdd.zipWithIndex().map(lambda p: (p[1], p[0][1])).toDF("idx long, _id long")
-    # Consecutive images go to different partitions, so a step's batch is spread
-    # over all tasks; sorted partitions let the cache's batch statistics skip
-    # every cached batch outside the step's index range.
-    ordered = (
-        images.select(F.col(id_col).alias("_id"), F.col(pixels).alias("x"), F.col(label).cast("int").alias("y"))
-        .join(index, "_id")
-        .select("idx", "x", "y")
-        .repartition(parts, F.pmod(F.col("idx"), F.lit(parts)))
-        .sortWithinPartitions("idx")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    n = ordered.count()
+    sc = images.sparkSession.sparkContext
+    shares = max(1, min(sc.defaultParallelism, batch // MIN_SHARE))
+    dealt, size = deal_batches(images, pixels, label, id_col, steps, batch, seed, shares)
+    rows = dealt.select("x", "y").rdd
     params = init_params(seed)
     seen = correct_total = 0
     log_rows = []
     for s in range(steps):
-        lo = (s * batch) % n
-        hi = lo + batch
-        in_batch = (F.col("idx") >= lo) & (F.col("idx") < min(hi, n))
-        if hi > n:
-            in_batch = in_batch | (F.col("idx") < hi - n)
-        size = min(batch, n)
-        flat = flatten(params)
-
-        def shard(batches, flat=flat, size=size):
-            p = unflatten(flat)
-            acc = np.zeros(N_PARAMS)
-            loss = 0.0
-            correct = 0
-            count = 0
-            for b in batches:
-                if b.num_rows == 0:
-                    continue
-                x = _pixels(b, "x")
-                y = b.column("y").to_numpy(zero_copy_only=False).astype(int)
-                g, l_sum, c = gradient(p, x, y, size)
-                acc += flatten(g)
-                loss += l_sum
-                correct += c
-                count += b.num_rows
-            if count:
-                yield pa.RecordBatch.from_pydict({
-                    "grad": [acc.tobytes()], "loss": [loss], "correct": [correct], "n": [count],
-                }, schema=GRAD_ARROW)
-
-        rows = ordered.where(in_batch).select("x", "y").mapInArrow(shard, GRAD_SCHEMA).collect()
-        grad = np.sum([np.frombuffer(r["grad"], dtype=np.float64) for r in rows], axis=0)
-        loss = sum(r["loss"] for r in rows) / (size * N_CLASSES)
-        seen += sum(r["n"] for r in rows)
-        correct_total += sum(r["correct"] for r in rows)
-        params = unflatten(flatten(params) - rate * grad)
+
+        def share(part, params=params):
+            found = list(part)
+            if found:
+                x = np.array([r["x"] for r in found], dtype=np.float64).reshape(-1, SIDE, SIDE, 1)
+                g, loss, correct = gradient(params, x, np.array([r["y"] for r in found]), size)
+                yield flatten(g), loss, correct, len(found)
+
+        # Only this step's partitions run; the shuffled images stay on the executors' disks.
+        grads, losses, corrects, counts = zip(*sc.runJob(rows, share, list(range(s * shares, (s + 1) * shares))))
+        loss = sum(losses) / (size * N_CLASSES)
+        seen += sum(counts)
+        correct_total += sum(corrects)
+        params = unflatten(flatten(params) - rate * np.sum(grads, axis=0))
         if (s + 1) % log_every == 0 or s == 0:
             log_rows.append((s + 1, float(loss), correct_total / max(seen, 1)))
             log.info("cnn step %d: loss %.5f, running accuracy %.4f", s + 1, loss, correct_total / max(seen, 1))
-    ordered.unpersist()
     return TrainResult(params=params, log_rows=log_rows)
 
 

@@ -104,3 +104,40 @@ def test_pagerank_needs_few_rounds(spark):
     want = np.linalg.solve(np.eye(300) - 0.85 * p.T, np.full(300, 0.15))
     got = {r["id"]: r["rank"] for r in result.ranks.collect()}
     assert np.allclose([got[i] for i in range(300)], want, atol=1e-8)
+
+
+def test_cnn_step_reads_its_own_images_only(spark):
+    from quarry.operators import cnn
+
+    images = spark.range(1000).selectExpr("id AS image_id", "array(float(id)) AS pixels", "int(id % 10) AS digit")
+    dealt, size = cnn.deal_batches(images, "pixels", "digit", "image_id", steps=3, batch=22, seed=42, shares=4)
+    shares = dealt.rdd.glom().collect()
+    assert size == 22
+    assert [len(s) for s in shares] == [6, 6, 5, 5] * 3
+    assert len({r["x"][0] for s in shares for r in s}) == 66
+    assert all(r["y"] == r["x"][0] % 10 for s in shares for r in s)
+
+
+@pytest.mark.parametrize("n", [25, 70])
+def test_cnn_training_equals_plain_loop(spark, n):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import cnn
+
+    rng = np.random.default_rng(5)
+    x, y = rng.random((n, 784)).astype(np.float32), rng.integers(0, 10, size=n)
+    rows = [(i, x[i].tolist(), int(y[i])) for i in range(n)]
+    images = spark.createDataFrame(rows, "image_id long, pixels array<float>, digit int")
+    got = cnn.train(images, steps=4, batch=40, rate=0.1, log_every=2)
+
+    order = [r["image_id"] for r in images.orderBy(F.xxhash64("image_id", F.lit(42)), "image_id").collect()]
+    p, size, correct, logged = cnn.init_params(42), min(40, n), 0, []
+    for s in range(4):
+        i = [order[(s * size + k) % n] for k in range(size)]
+        g, loss, right = cnn.gradient(p, x[i].astype(float).reshape(-1, 28, 28, 1), y[i], size)
+        p = {k: p[k] - 0.1 * g[k] for k in p}
+        correct += right
+        if s in (0, 1, 3):
+            logged.append((s + 1, loss / (size * 10), correct / ((s + 1) * size)))
+    assert np.allclose(cnn.flatten(got.params), cnn.flatten(p), rtol=0, atol=1e-9)
+    assert np.allclose(got.log_rows, logged)
