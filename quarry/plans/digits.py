@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry import kept
 from quarry.operators import features, neighbors
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -135,7 +136,7 @@ def digit_cnn(spark: SparkSession, root: str) -> DataFrame:
     from quarry.operators import cnn
 
     params, _ = _train_cnn(spark, root)
-    head = digit_eval_head(spark, root)
+    head = cut_lineage(digit_eval_head(spark, root))  # picked from the whole table once, then read three times
     scored = cnn.score(head, params)
     out = head.select("image_id", "digit").join(scored, "image_id").select("image_id", "digit", "scores", "prediction")
     log.info("CNN evaluation accuracy: %.4f", features.accuracy(out, "digit", "prediction"))

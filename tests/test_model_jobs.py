@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from quarry.operators import classify
+from quarry.operators import classify, cnn
 from quarry.plans import digits, specimens
 
 
@@ -87,3 +87,12 @@ def test_digit_confusion(spark, root):
         want[q.digit, digit if votes > 10 else None] += 1
         assert votes <= 10 or plurality[q.id] == digit
     assert {(r.digit, r.prediction): r.images for r in digits.digit_confusion(spark, root).collect()} == want
+
+
+def test_digit_cnn_picks_its_images_once(spark, root, monkeypatch):
+    monkeypatch.setattr(digits, "_train_cnn", lambda *_: (cnn.init_params(), None))
+    head = digits.digit_eval_head(spark, root)
+    scored = digits.digit_cnn(spark, root)
+    assert head.inputFiles() and not scored.inputFiles()
+    assert {(r.image_id, r.digit) for r in scored.collect()} == {(r.image_id, r.digit) for r in head.collect()}
+    assert all(len(r.scores) == 10 and r.prediction == r.scores.index(max(r.scores)) for r in scored.collect())
