room_day_scan: find payload fields by a fixed beginning

Symptom: Filling the chat table for room_day_scan spends more than half of its CPU time on reading fields out of payloads.
Evidence: Every field pattern began with "start of text or /", which the regex engine has to try at each character. Over 807,958 payloads the stage that parses them took 26 of 47 JVM CPU seconds.
Fix: A slash is put before the payload, so each pattern begins with "/key@=" and the engine skips ahead to it. Values found are the same.
Effect: at 1 GB of input CPU 1608 -> 1172 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 53 -> 42 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 9420 -> 6888 s, shuffle 5.97 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 290 -> 230 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1881 -> 1353 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 74 -> 58 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -17,9 +17,14 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def _field_pattern(key: str) -> str:
-    # The key at the payload start or right after '/', then '@=', then a value
-    # closed by '/'; a trailing field without its '/' never matches.
-    return rf"(?:^|/){re.escape(key)}@=([^/]*)/"
+    # '/', the key and '@=', then a value closed by '/'; a trailing field without its
+    # '/' never matches. With a fixed beginning the pattern skips over other fields quickly.
+    return rf"/{re.escape(key)}@=([^/]*)/"
+
+
+def _fields(payload: Column) -> Column:
+    """The payload with a ``/`` before its first field too, as every other field has one."""
+    return F.concat(F.lit("/"), payload)
 
 
 def field_text(payload: Column, key: str) -> Column:
@@ -29,12 +34,12 @@ def field_text(payload: Column, key: str) -> Column:
     ``/`` is always a field boundary and the leftmost match is the first
     occurrence.
     """
-    return F.regexp_extract(payload, _field_pattern(key), 1)
+    return F.regexp_extract(_fields(payload), _field_pattern(key), 1)
 
 
 def field_value(payload: Column, key: str) -> Column:
     """Value of the first complete field named ``key``; null when absent."""
-    return F.when(payload.rlike(_field_pattern(key)), field_text(payload, key))
+    return F.when(_fields(payload).rlike(_field_pattern(key)), field_text(payload, key))
 
 
 def strict_int(value: Column, data_type: str = "int") -> Column:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import date, datetime
 
 
+from quarry.functions import fields
 from quarry.operators import extract
 from quarry.plans import chat_logs
 from quarry.sources import growing_files, text_logs
@@ -38,6 +40,20 @@ def test_chat_fields(spark):
     assert got[0]["day"] == date(2026, 3, 2)
 
 
+def test_fields_are_found_by_a_fixed_beginning(spark):
+    """Every pattern starts with the key's text, so other fields are skipped; what is found stays the same."""
+    # Made-up payloads for the test: empty, unclosed, repeated and look-alike fields.
+    rows = [None, "", "/", "uid@=", "uid@=/", "uid@=1", "uid@=1/", "/uid@=2/", "//uid@=3/uid@=4/", "xuid@=5/", "x/uid@=6/7/",
+            "uid@=8/uid@=9/", "x@=uid@=1/", "uid@=a\nb/", "a\nuid@=1/", "UID@=1/", "uid@==é😀@S/", " uid@=1/"]
+    df = spark.createDataFrame([(p,) for p in rows], "payload string")
+    found = df.select("payload", fields.field_text(df.payload, "uid").alias("text"), fields.field_value(df.payload, "uid").alias("value"))
+    for r in found.collect():
+        want = r.payload and re.search(r"(?:^|/)uid@=([^/]*)/", r.payload)
+        assert (r.text, r.value) == (want[1] if want else None if r.payload is None else "", want[1] if want else None), r.payload
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "/uid@=" in plan and "^|/" not in plan
+
+
 def _log_lines(spark, name, lines):
     return spark.createDataFrame([(name, i + 1, l) for i, l in enumerate(lines)], "file_name string, line_no long, line binary")
 
