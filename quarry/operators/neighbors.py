@@ -129,13 +129,13 @@ def build_cells(train: DataFrame, cells: int | None = None, block_rows: int = 20
     return Cells(placed.withColumn("sub", F.pmod(F.xxhash64("id"), subs).cast("int")).drop("away"), centres, known)
 
 
-def _meet(queries: DataFrame, cells: Cells, k: int) -> DataFrame:
-    """Each query's best ``k`` rows of every sub-block of the cells it names in ``probe``."""
+def _meet(queries: DataFrame, cells: Cells, k: int, count: int) -> DataFrame:
+    """Each of ``count`` queries' best ``k`` rows of every sub-block of the cells it names in ``probe``."""
     subs = F.create_map(*(F.lit(int(v)) for c, f in cells.facts.items() for v in (c, f[1])))
     sent = queries.select("id", "x", F.explode("probe").alias("cell"))
     sent = sent.select("id", "x", "cell", F.explode(F.sequence(F.lit(0), F.element_at(subs, F.col("cell")) - 1)).alias("sub"))
     # Many queries may name one cell: they meet it in batches of their own.
-    turns = queries.count() // QUERIES + 1
+    turns = count // QUERIES + 1
     sent = sent.withColumn("turn", F.pmod(F.xxhash64("id"), F.lit(turns)).cast("int"))
     rows = cells.rows.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
     keys = ["cell", "sub", "turn"]
@@ -165,16 +165,16 @@ def _exact_candidates(cells: Cells, queries: DataFrame, k: int) -> DataFrame:
             found += [np.setdiff1d(known[n], s) for n, s in zip(near, seen[part])]
         return pd.Series(found, dtype=object)
 
-    begun = queries.select("id", "x", first_cells("x").alias("probe")).persist(StorageLevel.MEMORY_AND_DISK)
-    found, _ = materialize(_meet(begun, cells, k), "near_neighbours")
+    # Both are read again when the caller uses the result, so they are stored, not cached.
+    begun, _ = materialize(queries.select("id", "x", first_cells("x").alias("probe")), "begun_queries")
+    count = begun.count()
+    found, _ = materialize(_meet(begun, cells, k, count), "near_neighbours")
     nth = F.row_number().over(Window.partitionBy("qid").orderBy("dist", "tid"))
     reach = found.withColumn("nth", nth).where(F.col("nth") <= k).groupBy("qid").agg(
         F.sqrt(F.when(F.count("*") == k, F.max("dist")).otherwise(F.lit(float("inf")))).alias("reach")
     )
     further = begun.join(reach, begun["id"] == reach["qid"]).select("id", "x", cells_in_reach("x", "reach", "probe").alias("probe"))
-    more = _meet(further, cells, k)
-    begun.unpersist()
-    return found.unionByName(more)
+    return found.unionByName(_meet(further, cells, k, count))
 
 
 def knn_exact(train: DataFrame, queries: DataFrame, k: int = 20, cells: int | None = None) -> DataFrame:
@@ -213,4 +213,5 @@ def knn_ivf(
         furthest = place.groupBy("qid").agg(F.max(F.array_position("order", F.col("cell"))).alias("rank"))
         probes = furthest.agg(F.percentile("rank", recall)).first()[0]
     probes = math.ceil(probes or 1)
-    return vote(_meet(queries.select("id", "x", F.slice(by_distance("x"), 1, probes).alias("probe")), held, k), k)
+    probing = queries.select("id", "x", F.slice(by_distance("x"), 1, probes).alias("probe"))
+    return vote(_meet(probing, held, k, queries.count()), k)

@@ -81,7 +81,7 @@ def digit_confusion(spark: SparkSession, root: str) -> DataFrame:
     """How often each digit is taken for which, null where no digit holds a majority of the neighbours."""
     votes = _votes(spark, root, neighbors.knn_exact)
     majority = F.when(2 * F.col("votes") > F.col("neighbours"), F.col("prediction").cast("int"))
-    table = votes.groupBy("digit", majority.alias("prediction")).agg(F.count("*").alias("images"))
+    table = cut_lineage(votes.groupBy("digit", majority.alias("prediction")).agg(F.count("*").alias("images")))
     right = table.agg(F.sum(F.when(F.col("digit") == F.col("prediction"), F.col("images"))) / F.sum("images")).first()[0]
     log.info("k-NN majority accuracy: %.4f", right or 0.0)
     return table

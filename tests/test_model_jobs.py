@@ -86,7 +86,9 @@ def test_digit_confusion(spark, root):
         digit, votes = Counter(train[i].label for i in nearest).most_common(1)[0]
         want[q.digit, digit if votes > 10 else None] += 1
         assert votes <= 10 or plurality[q.id] == digit
-    assert {(r.digit, r.prediction): r.images for r in digits.digit_confusion(spark, root).collect()} == want
+    table = digits.digit_confusion(spark, root)
+    assert not table.inputFiles()  # counted once, for the reported accuracy and the caller
+    assert {(r.digit, r.prediction): r.images for r in table.collect()} == want
 
 
 def test_digit_cnn_picks_its_images_once(spark, root, monkeypatch):

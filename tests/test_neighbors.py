@@ -34,6 +34,23 @@ def test_exact_search_measures_few_distances(spark, tables, monkeypatch):
     assert len(found) < 7 * blocks * len(q) / 3
 
 
+def test_queries_are_read_once(spark, tables, scratch):
+    """The second look into cells goes on from what the first one stored."""
+    _, _, train, queries = tables
+    queries.write.parquet(f"{scratch}/queries")
+    found = neighbors._exact_candidates(neighbors.build_cells(train, 24), spark.read.parquet(f"{scratch}/queries"), 7)
+    assert found.inputFiles() and not [f for f in found.inputFiles() if f"{scratch}/queries" in f]
+
+
+def test_repeated_queries_and_none(spark, tables):
+    _, q, train, queries = tables
+    once = {r.qid: r.prediction for r in neighbors.knn_exact(train, queries, 7).collect()}
+    found = neighbors.knn_exact(train, queries.unionByName(queries.where("id = 3")), 7).collect()
+    assert len(found) == len(once) == len(q) and {r.neighbours for r in found} == {7}
+    assert all(once[r.qid] == r.prediction for r in found if r.qid != 3)
+    assert neighbors.knn_exact(train, queries.limit(0), 7).isEmpty()
+
+
 def test_more_neighbours_than_rows(spark, tables):
     _, _, train, queries = tables
     few = train.where("id < 5")
