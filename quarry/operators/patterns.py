project_tag_suggestions: leave baskets in place to prune them and apply rules

Symptom: For 1,000,000 tag rows, project_tag_suggestions wrote 140 MB of shuffle, far more than it reads.
Evidence: To drop rare tags, every tag was shuffled together with the whole basket it came from (57 MB). To apply the rules, baskets were shuffled by their content twice more (27 MB).
Fix: Baskets are intersected with one row that lists the frequent tags; the support threshold bounds its length at any data size. Each project looks up the rules itself. The rules are stored first, so that the planner knows their size and broadcasts them only while they are small.
Effect: at 1 GB of input CPU 469 -> 404 s, shuffle 2.13 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 294 -> 135 MB; at 6 GB of input CPU 1015 -> 680 s, shuffle 12.18 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 906 -> 185 MB; with hot keys, at 1 GB of input CPU 349 -> 307 s, shuffle 1.39 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -123,12 +123,15 @@ def extend_itemsets(itemsets: DataFrame, k: int, by: Sequence[str] = ()) -> Data
     return present.groupBy(*by, "items").count().where(F.col("count") == k).select(*by, "items")
 
 
-def _prune_to_frequent(weighted: DataFrame, singles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Remove infrequent items from weighted baskets and merge those that become equal."""
-    items = weighted.select(*by, F.col("items").alias("_all"), "w", F.explode("items").alias("item"))
-    kept = items.join(singles.select(*by, "item"), [*by, "item"], "left_semi")
-    pruned = kept.groupBy(*by, "_all", "w").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    return pruned.where(F.size("items") >= 2).groupBy(*by, "items").agg(F.sum("w").alias("w"))
+def _prune_to_frequent(weighted: DataFrame, singles: DataFrame) -> DataFrame:
+    """Remove infrequent items from weighted baskets and merge those that become equal.
+
+    The support threshold bounds how many items are frequent, however many baskets there
+    are. So the baskets stay where they are and meet one row that lists these items.
+    """
+    known = singles.agg(F.collect_list("item").alias("_known"))
+    pruned = weighted.crossJoin(known).select(F.array_intersect("items", "_known").alias("items"), "w")
+    return pruned.where(F.size("items") >= 2).groupBy("items").agg(F.sum("w").alias("w"))
 
 
 def frequent_itemsets(
@@ -196,7 +199,7 @@ def frequent_itemsets(
                 break
             levels.append(level)
     elif max_size >= 2:
-        weighted = _prune_to_frequent(merged, singles, by).persist(StorageLevel.MEMORY_AND_DISK)
+        weighted = _prune_to_frequent(merged, singles).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(weighted)
         # Each state row is a frequent (k-1)-set inside a basket, with the
         # basket's items that sort after the set's last item.
@@ -311,16 +314,18 @@ def suggest_items(baskets: DataFrame, key: str, rules: DataFrame) -> DataFrame:
     """Items that a basket lacks but that rules expect beside the items it has.
 
     A rule applies when the basket holds its whole antecedent; suggested items
-    make no further rule apply. Rules are looked up by their antecedent's first
-    item, once for each distinct basket. Returns ``key, item``, the largest
+    make no further rule apply. Each basket has a ``key`` of its own and looks up
+    the rules that start with one of its items. Returns ``key, item``, the largest
     ``confidence`` among the applying rules and their number, ``rules``.
     """
-    held = baskets.select("items").distinct().select("items", F.explode("items").alias("first"))
+    # Stored rules have a known size, so the planner needn't shuffle the baskets to find out that they are few.
+    rules, _ = materialize(rules, "rules")
+    held = baskets.select(key, "items", F.explode("items").alias("first"))
     by_first = rules.select("antecedent", "consequent", "confidence", F.col("antecedent")[0].alias("first"))
     applying = held.join(by_first, "first").where(F.size(F.array_except("antecedent", "items")) == 0)
-    missing = applying.select("items", "confidence", F.explode(F.array_except("consequent", "items")).alias("item"))
-    best = missing.groupBy("items", "item").agg(F.max("confidence").alias("confidence"), F.count("*").alias("rules"))
-    return baskets.join(best, "items").select(key, "item", "confidence", "rules")
+    missing = applying.select(key, "items", "confidence", F.explode(F.array_except("consequent", "items")).alias("item"))
+    best = missing.groupBy(key, "items", "item").agg(F.max("confidence").alias("confidence"), F.count("*").alias("rules"))
+    return best.select(key, "item", "confidence", "rules")
 
 
 def top_itemsets(itemsets: DataFrame, n: int = 20, by: Sequence[str] = ()) -> DataFrame:

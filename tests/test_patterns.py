@@ -144,3 +144,15 @@ def test_groups_shuffle_no_sets_of_single_baskets(spark, monkeypatch):
     for g in rows:
         assert {tuple(r["items"]): r["freq"] for r in found if r["room"] == g} == _brute(rows[g], 0.05, 4, 1.0)
     assert len(reported) == 3 and max(reported) <= 150 // 40 + 1
+
+
+def test_baskets_are_pruned_in_place(spark):
+    """Only pruned baskets are shuffled, not every item with the basket it comes from."""
+    # Made-up weighted baskets for the test.
+    rows = [(["a", "b", "x"], 2), (["a", "b"], 3), (["a", "x", "y"], 5), (["b", "c"], 1), ([], 7), (["x"], 1)]
+    weighted = spark.createDataFrame(rows, "items array<string>, w bigint")
+    singles = spark.createDataFrame([("c",), ("b",), ("a",)], "item string")
+    pruned = patterns._prune_to_frequent(weighted, singles)
+    assert sorted(map(tuple, pruned.collect())) == [(["a", "b"], 5), (["b", "c"], 1)]
+    assert "explode" not in pruned._jdf.queryExecution().optimizedPlan().toString()
+    assert patterns._prune_to_frequent(weighted, singles.limit(0)).isEmpty()

@@ -137,6 +137,17 @@ def test_suggestions_of_small_baskets(spark):
     assert got == [(1, "c", 0.9, 2), (1, "d", 0.9, 1), (2, "c", 0.7, 1), (4, "d", 0.9, 2)]
 
 
+def test_baskets_stay_in_place_for_suggestions(spark):
+    """Baskets meet the rules only, and are not matched with each other by their items."""
+    # Made-up pairs for the test: repeated rows, equal baskets, a null tag and a null key.
+    pairs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (3, None), (None, "a"), (4, "a"), (4, "b")], "id int, tag string")
+    rules = spark.createDataFrame([(["a"], ["b"], 0.7)], "antecedent array<string>, consequent array<string>, confidence double")
+    found = baskets.patterns.suggest_items(baskets.patterns.baskets_from_pairs(pairs, "id", "tag"), "id", rules)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan
+    assert sorted(map(tuple, found.collect())) == [(1, "b", 0.7, 1), (2, "b", 0.7, 1)]
+
+
 def test_numbering_over_many_parts(spark):
     rows = numbered(spark.range(1000).repartition(7), F.desc("id")).collect()
     assert sorted((r.position, r.id) for r in rows) == [(i + 1, 999 - i) for i in range(1000)]
